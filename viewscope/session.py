@@ -77,3 +77,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_by_value(module) -> None:
+    """Pickle the functions of ``module`` by value for Python workers.
+
+    Workers then need only pandas and pyarrow, not this package, which
+    keeps Arrow-batched steps working when the library is present on the
+    driver alone.
+    """
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
