@@ -87,3 +87,11 @@ def search_taste(spark: SparkSession, root: str) -> DataFrame:
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per known user with a lifecycle segment."""
     return model(spark, root).customer_360
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Full reload to bronze, cleaned layers, marts and checks; returns customer 360."""
+    from viewscope.plans.refresh import refresh_marts as run
+    from viewscope.session import scratch_dir
+    prepare(spark)
+    return run(spark, root, scratch_dir(spark, "refresh")).customer_360

@@ -330,22 +330,30 @@ def quality_report(checks: Sequence[tuple[str, DataFrame]], warn_if: str = "!= 0
                    store_to: str | None = None) -> DataFrame:
     """One verdict row per check: ``failures``, ``should_warn``, ``should_error``.
 
-    ``failures`` counts the violation rows of each check (capped at ``limit``
-    when given, as a stop rule for huge failures).  With ``store_to`` the
-    violation rows of each check are also written below that folder, one
-    Parquet folder per check, replacing earlier runs.
+    ``failures`` counts the violation rows of each check (counting stops at
+    ``limit`` when given).  All checks are counted in one job.  With
+    ``store_to`` the violation rows of every failing check are written below
+    that folder, one Parquet folder per check, replacing earlier runs; the
+    verdict table (one row per check) is small enough to read back first.
     """
     parts = []
     for name, violations in checks:
-        if store_to:
-            violations.write.mode("overwrite").parquet(f"{store_to.rstrip('/')}/{name}")
-            violations = violations.sparkSession.read.parquet(f"{store_to.rstrip('/')}/{name}")
         counted = violations.limit(limit) if limit else violations
         parts.append(counted.agg(F.count(F.lit(1)).alias("failures"))
                      .select(F.lit(name).alias("check_name"), "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("check_name", "failures",
-                      F.expr(f"failures {warn_if}").alias("should_warn"),
-                      F.expr(f"failures {error_if}").alias("should_error"))
+    report = out.select("check_name", "failures",
+                        F.expr(f"failures {warn_if}").alias("should_warn"),
+                        F.expr(f"failures {error_if}").alias("should_error"))
+    if store_to:
+        spark = report.sparkSession
+        rows = report.collect()
+        by_name = dict(checks)
+        for row in rows:
+            if row["failures"]:
+                by_name[row["check_name"]].write.mode("overwrite").parquet(
+                    f"{store_to.rstrip('/')}/{row['check_name']}")
+        report = spark.createDataFrame(rows, report.schema)
+    return report

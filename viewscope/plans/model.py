@@ -26,7 +26,6 @@ class AudienceModel:
         self.before = before
         self.after = after
         self.view_year = view_year
-        self._overrides: dict[str, DataFrame] = {}
 
     def use(self, name: str, df: DataFrame) -> "AudienceModel":
         """Replace a layer by a stored copy (see ``persist_layers``)."""
