@@ -13,9 +13,12 @@ RAW_TABLES = ["contracts", "keyword_mapping", "user_registrations", "monthly_vie
               "log_content", "log_search", "contract_updates", "pages"]
 
 
-def duck_rows(root: str, sql: str, tables=RAW_TABLES):
+def duck_rows(root: str, sql: str, tables=None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    if tables is None:
+        from pathlib import Path
+        tables = sorted(p.name[:-len(".parquet")] for p in Path(root).glob("*.parquet"))
     for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
@@ -45,7 +48,7 @@ def spark_rows(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, root: str, sql: str, tables=RAW_TABLES):
+def assert_same_rows(df, root: str, sql: str, tables=None):
     """Multiset equality of the Spark rows and the reference rows, by column name."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(root, sql, tables)

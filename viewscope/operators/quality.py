@@ -229,8 +229,11 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, by: Sequence[s
     next-row rule.  With ``open_upper`` a null upper bound means "no end";
     otherwise null bounds fail.
     """
-    nxt = with_neighbour(df, by, [lower, upper], [lower], "next", prefix="__next_",
-                         buckets=buckets)
+    # An open upper bound means "no end", so it sorts after any real bound.
+    keyed = df.withColumn("__open_end", F.col(upper).isNull().cast("int") if open_upper
+                          else F.lit(0))
+    nxt = with_neighbour(keyed, by, [lower, "__open_end", upper], [lower], "next",
+                         prefix="__next_", buckets=buckets).drop("__open_end")
     lo, hi, next_lo = F.col(lower), F.col(upper), F.col(f"__next_{lower}")
     is_last = next_lo.isNull()
     hi_open = hi.isNull() & F.lit(open_upper)

@@ -71,9 +71,11 @@ def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str],
     out = bucketed
     for v in values:
         out = out.withColumn(prefix + v, fn(v).over(inner))
-    edge_rank = (F.row_number().over(inner) if direction == "previous"
-                 else F.row_number().over(Window.partitionBy(*by, _BUCKET)
-                                          .orderBy(*[F.col(c).desc_nulls_last() for c in order])))
+    # The edge row is taken from the same ascending window as lag/lead, so
+    # rows with equal order values can never disagree about which is last.
+    position = F.row_number().over(inner)
+    edge_rank = (position if direction == "previous"
+                 else F.count(F.lit(1)).over(Window.partitionBy(*by, _BUCKET)) - position + 1)
     out = out.withColumn(_POS, edge_rank)
     # Per (group, bucket): the last row (for "previous") or first row (for
     # "next"), then shifted by one bucket within the group.
