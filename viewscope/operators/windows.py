@@ -94,4 +94,5 @@ def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str],
         joined = joined.withColumn(
             prefix + v,
             F.when(F.col(_POS) == 1, F.col(f"__other.v{i}")).otherwise(F.col(prefix + v)))
-    return joined.drop("__other", _POS, _BUCKET)
+    added = [prefix + v for v in values if prefix + v not in df.columns]
+    return joined.select(*df.columns, *added)
