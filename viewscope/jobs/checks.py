@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.functions import month_number
-from viewscope.jobs.core import model
+from viewscope.jobs.core import model, shared_model
 from viewscope.operators import quality as q
 from viewscope.operators.windows import with_neighbour
 from viewscope.plans.cleaning import flatten_content_logs
@@ -272,12 +272,12 @@ def declared_checks(m: AudienceModel) -> list[tuple[str, DataFrame]]:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per declared check: failures, should_warn, should_error."""
-    return q.quality_report(declared_checks(model(spark, root)))
+    return q.quality_report(declared_checks(shared_model(spark, root)))
 
 
 def publish_customer_360_checked(spark: SparkSession, root: str) -> DataFrame:
     """Write the customer 360 mart only if it meets its declared contract."""
-    m = model(spark, root)
+    m = shared_model(spark, root)
     dest = scratch_dir(spark, "customer_360")
     return catalog.publish_with_contract(m.customer_360, "customer_360_checked", dest,
                                          schemas.CUSTOMER_360, required=["user_id"])

@@ -14,6 +14,21 @@ def model(spark: SparkSession, root: str) -> AudienceModel:
     return AudienceModel(RawTables(spark, root))
 
 
+# Cleaned layers that are costly to rebuild (each holds a dedup shuffle of
+# a log table or of all user ids) and that several consumers of the
+# profile marts read, in dependency order.  Contracts, registrations and
+# views are cheap to rebuild and stay lazy.
+SHARED_LAYERS = ["search_clean", "content_clean", "spine"]
+
+
+def shared_model(spark: SparkSession, root: str, layers: list[str] | None = None
+                 ) -> AudienceModel:
+    """A model whose shared cleaned layers are stored once for this run."""
+    from viewscope.session import scratch_dir
+    m = model(spark, root)
+    return m.materialize(layers or SHARED_LAYERS, scratch_dir(spark, "layers"))
+
+
 def clean_contracts(spark: SparkSession, root: str) -> DataFrame:
     """One device row per contract with cleaned ids."""
     return model(spark, root).contracts_clean
@@ -61,7 +76,7 @@ def monthly_top_keyword(spark: SparkSession, root: str) -> DataFrame:
 
 def device_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per spine user: greatest contract MAC and latest search time."""
-    return model(spark, root).devices
+    return shared_model(spark, root, ["search_clean"]).devices
 
 
 def view_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +86,7 @@ def view_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def loyalty_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per active user: first/last day, active days, recency and tenure."""
-    return model(spark, root).loyalty
+    return shared_model(spark, root, ["search_clean"]).loyalty
 
 
 def content_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +101,7 @@ def search_taste(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per known user with a lifecycle segment."""
-    return model(spark, root).customer_360
+    return shared_model(spark, root).customer_360
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.functions import keyword_key, strict_date
-from viewscope.jobs.core import model
+from viewscope.jobs.core import model, shared_model
 from viewscope.operators import reshape as r
 from viewscope.operators.dedup import desc_all, keep_first
 from viewscope.plans.marts import DURATION_COLUMNS
@@ -192,7 +192,7 @@ def keyword_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Users and mean active days per lifecycle segment and subscriber flag."""
-    mart = model(spark, root).customer_360
+    mart = shared_model(spark, root).customer_360
     return mart.groupBy("customer_lifecycle_segment", "is_subscriber").agg(
         F.count(F.lit(1)).alias("users"),
         F.avg("total_active_days_count").alias("avg_active_days"))
@@ -207,7 +207,7 @@ def taste_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def registration_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Active users per registration-month cohort and activity month."""
-    m = model(spark, root)
+    m = shared_model(spark, root)
     cohorts = (m.spine.filter(F.col("user_id").isNotNull())
                .select("user_id", F.trunc(strict_date("created_date"), "month")
                        .alias("cohort_month"))

@@ -1,9 +1,8 @@
 """The audience model as one object of lazily built, shared DataFrames.
 
-Each layer is built once per ``AudienceModel`` and reused by every consumer,
-so a mart that reads the cleaned search logs four times plans one scan and
-Spark reuses the identical shuffle.  ``persist_layers`` writes the heavy
-layers to storage once, for jobs that build several marts.
+Each layer is defined once per ``AudienceModel`` and shared by every
+consumer.  ``materialize`` stores chosen layers once, for jobs in which
+several consumers read the same cleaned table.
 """
 
 from __future__ import annotations
@@ -28,10 +27,25 @@ class AudienceModel:
         self.view_year = view_year
 
     def use(self, name: str, df: DataFrame) -> "AudienceModel":
-        """Replace a layer by a stored copy (see ``persist_layers``)."""
+        """Replace a layer by a stored copy of it."""
         self.__dict__[name] = df
         return self
 
+    def materialize(self, layers: list[str], root: str) -> "AudienceModel":
+        """Write the given layers once as Parquet below ``root`` and read them back.
+
+        Consumers that prune different columns produce different plans, so
+        Spark cannot reuse one shuffle for them; a stored layer is computed
+        once, read column-pruned by each consumer, and survives the loss of
+        an executor.  Layers are written in dependency order.
+        """
+        spark = self.raw.spark
+        for layer in layers:
+            path = f"{root.rstrip('/')}/{layer}"
+            getattr(self, layer).write.mode("overwrite").parquet(path)
+            self.use(layer, spark.read.parquet(path))
+        return self
+
     # cleaned sources
     @cached_property
     def contracts_clean(self) -> DataFrame:
