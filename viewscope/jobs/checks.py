@@ -204,75 +204,88 @@ def source_freshness(spark: SparkSession, root: str, as_of: str = "2022-08-01 00
     return out
 
 
-def declared_checks(m: AudienceModel) -> list[tuple[str, DataFrame]]:
-    """The 48 declared checks of the cleaned tables and marts, by name."""
+def declared_checks(m: AudienceModel) -> list:
+    """The 48 declared checks of the cleaned tables and marts, by name.
+
+    Not-null, accepted-value and range checks are row checks, counted
+    together per table in one pass; uniqueness and relationship checks
+    carry their own violation queries.
+    """
     from viewscope.plans.cleaning import contract_bridge, content_facts, search_facts
     cc, sc, ct = m.contracts_clean, m.search_clean, m.content_clean
     uv, regs, kw = m.user_views, m.registrations_clean, m.raw.keyword_mapping()
     spine, bridge = m.spine, contract_bridge(m.contracts_clean)
     sf, cf, vf = search_facts(sc), content_facts(ct), m.view_facts
-    std, c360, stats, taste = m.keyword_mapping_std, m.customer_360, m.content_stats, \
-        m.search_taste
-    nn, un, rel = q.check_not_null, q.check_unique, q.check_relationships
+    std, c360, stats, taste = (m.keyword_mapping_std, m.customer_360, m.content_stats,
+                               m.search_taste)
+    un, rel = q.check_unique, q.check_relationships
+
+    def nn(name, df, col):
+        return q.not_null_check(name, df, col)
+
     return [
-        ("clean_contracts.not_null.contract", nn(cc, "contract")),
-        ("clean_contracts.not_null.user_id", nn(cc, "user_id")),
+        nn("clean_contracts.not_null.contract", cc, "contract"),
+        nn("clean_contracts.not_null.user_id", cc, "user_id"),
         ("clean_contracts.unique.contract", un(cc, "contract")),
-        ("clean_search_logs.not_null.event_id", nn(sc, "event_id")),
-        ("clean_search_logs.not_null.user_id", nn(sc, "user_id")),
-        ("clean_search_logs.not_null.datetime", nn(sc, "datetime")),
+        nn("clean_search_logs.not_null.event_id", sc, "event_id"),
+        nn("clean_search_logs.not_null.user_id", sc, "user_id"),
+        nn("clean_search_logs.not_null.datetime", sc, "datetime"),
         ("clean_search_logs.unique.event_id", un(sc, "event_id")),
-        ("clean_content_logs.not_null.log_id", nn(ct, "log_id")),
-        ("clean_content_logs.not_null.contract", nn(ct, "contract")),
-        ("clean_content_logs.not_null.log_date", nn(ct, "log_date")),
+        nn("clean_content_logs.not_null.log_id", ct, "log_id"),
+        nn("clean_content_logs.not_null.contract", ct, "contract"),
+        nn("clean_content_logs.not_null.log_date", ct, "log_date"),
         ("clean_content_logs.unique.log_id", un(ct, "log_id")),
-        ("user_views.not_null.user_id", nn(uv, "user_id")),
-        ("user_views.not_null.report_month", nn(uv, "report_month")),
-        ("user_views.accepted_values.report_month",
-         q.check_accepted_values(uv, "report_month", [4, 5, 6])),
-        ("clean_registrations.not_null.id", nn(regs, "id")),
-        ("clean_registrations.not_null.user_id", nn(regs, "user_id")),
+        nn("user_views.not_null.user_id", uv, "user_id"),
+        nn("user_views.not_null.report_month", uv, "report_month"),
+        q.accepted_values_check("user_views.accepted_values.report_month", uv, "report_month",
+                                [4, 5, 6]),
+        nn("clean_registrations.not_null.id", regs, "id"),
+        nn("clean_registrations.not_null.user_id", regs, "user_id"),
         ("clean_registrations.unique.id", un(regs, "id")),
         ("clean_registrations.unique.user_id", un(regs, "user_id")),
-        ("keyword_mapping.not_null.keyword", nn(kw, "keyword")),
-        ("keyword_mapping.not_null.category_std", nn(kw, "category_std")),
-        ("identity_spine.not_null.user_id", nn(spine, "user_id")),
+        nn("keyword_mapping.not_null.keyword", kw, "keyword"),
+        nn("keyword_mapping.not_null.category_std", kw, "category_std"),
+        nn("identity_spine.not_null.user_id", spine, "user_id"),
         ("identity_spine.unique.user_id", un(spine, "user_id")),
-        ("contract_bridge.not_null.contract", nn(bridge, "contract")),
-        ("contract_bridge.not_null.user_id", nn(bridge, "user_id")),
+        nn("contract_bridge.not_null.contract", bridge, "contract"),
+        nn("contract_bridge.not_null.user_id", bridge, "user_id"),
         ("contract_bridge.unique.contract", un(bridge, "contract")),
         ("contract_bridge.relationships.user_id", rel(bridge, "user_id", spine, "user_id")),
-        ("search_facts.not_null.event_id", nn(sf, "event_id")),
-        ("search_facts.not_null.user_id", nn(sf, "user_id")),
+        nn("search_facts.not_null.event_id", sf, "event_id"),
+        nn("search_facts.not_null.user_id", sf, "user_id"),
         ("search_facts.unique.event_id", un(sf, "event_id")),
         ("search_facts.relationships.user_id", rel(sf, "user_id", spine, "user_id")),
-        ("content_facts.not_null.log_id", nn(cf, "log_id")),
-        ("content_facts.not_null.contract", nn(cf, "contract")),
+        nn("content_facts.not_null.log_id", cf, "log_id"),
+        nn("content_facts.not_null.contract", cf, "contract"),
         ("content_facts.unique.log_id", un(cf, "log_id")),
         ("content_facts.relationships.contract", rel(cf, "contract", bridge, "contract")),
-        ("view_facts.not_null.user_id", nn(vf, "user_id")),
+        nn("view_facts.not_null.user_id", vf, "user_id"),
         ("view_facts.relationships.user_id", rel(vf, "user_id", spine, "user_id")),
-        ("standardized_mapping.not_null.keyword", nn(std, "keyword")),
+        nn("standardized_mapping.not_null.keyword", std, "keyword"),
         ("standardized_mapping.unique.keyword", un(std, "keyword")),
-        ("customer_360.not_null.user_id", nn(c360, "user_id")),
+        nn("customer_360.not_null.user_id", c360, "user_id"),
         ("customer_360.unique.user_id", un(c360, "user_id")),
-        ("customer_360.accepted_values.customer_lifecycle_segment",
-         q.check_accepted_values(c360, "customer_lifecycle_segment", SEGMENT_NAMES)),
-        ("content_stats.not_null.contract", nn(stats, "contract")),
+        q.accepted_values_check("customer_360.accepted_values.customer_lifecycle_segment", c360,
+                                "customer_lifecycle_segment", SEGMENT_NAMES),
+        nn("content_stats.not_null.contract", stats, "contract"),
         ("content_stats.unique.contract", un(stats, "contract")),
         ("content_stats.relationships.contract", rel(stats, "contract", bridge, "contract")),
-        ("content_stats.accepted_range.active_days",
-         q.check_accepted_range(stats, "active_days", 0, 31)),
-        ("search_taste.not_null.user_id", nn(taste, "user_id")),
+        q.accepted_range_check("content_stats.accepted_range.active_days", stats,
+                               "active_days", 0, 31),
+        nn("search_taste.not_null.user_id", taste, "user_id"),
         ("search_taste.relationships.user_id", rel(taste, "user_id", spine, "user_id")),
-        ("search_taste.accepted_values.taste_status",
-         q.check_accepted_values(taste, "taste_status", TASTE_STATUSES)),
+        q.accepted_values_check("search_taste.accepted_values.taste_status", taste,
+                                "taste_status", TASTE_STATUSES),
     ]
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per declared check: failures, should_warn, should_error."""
-    return q.quality_report(declared_checks(shared_model(spark, root)))
+    from viewscope.jobs.core import SHARED_LAYERS
+    # The marts feed several checks each, so they are stored once as well.
+    m = shared_model(spark, root, SHARED_LAYERS + ["content_stats", "search_taste",
+                                                   "customer_360"])
+    return q.quality_report(declared_checks(m))
 
 
 def publish_customer_360_checked(spark: SparkSession, root: str) -> DataFrame:

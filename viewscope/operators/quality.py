@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -328,35 +329,104 @@ def null_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     return {c: int(row[c]) for c in cols}
 
 
-def quality_report(checks: Sequence[tuple[str, DataFrame]], warn_if: str = "!= 0",
-                   error_if: str = "!= 0", limit: int | None = None,
-                   store_to: str | None = None) -> DataFrame:
-    """One verdict row per check: ``failures``, ``should_warn``, ``should_error``.
+@dataclass
+class RowCheck:
+    """A check whose violations are the rows of one table meeting a condition.
 
-    ``failures`` counts the violation rows of each check (counting stops at
-    ``limit`` when given).  All checks are counted in one job.  With
-    ``store_to`` the violation rows of every failing check are written below
-    that folder, one Parquet folder per check, replacing earlier runs; the
-    verdict table (one row per check) is small enough to read back first.
+    Row checks over the same table are counted together in one aggregation
+    pass by ``quality_report``.  With ``distinct_of`` the failures are the
+    distinct values of that column among the violating rows.
     """
+
+    name: str
+    frame: DataFrame
+    condition: Column
+    distinct_of: str | None = None
+
+    def violations(self) -> DataFrame:
+        bad = self.frame.filter(self.condition)
+        if self.distinct_of:
+            return (bad.groupBy(F.col(self.distinct_of).alias("value_field"))
+                    .agg(F.count(F.lit(1)).alias("n_records")))
+        return bad
+
+
+def not_null_check(name: str, df: DataFrame, col: str) -> RowCheck:
+    return RowCheck(name, df, F.col(col).isNull())
+
+
+def accepted_values_check(name: str, df: DataFrame, col: str, values: Iterable) -> RowCheck:
+    return RowCheck(name, df, F.col(col).isNotNull() & ~F.col(col).isin(list(values)),
+                    distinct_of=col)
+
+
+def accepted_range_check(name: str, df: DataFrame, col: str, min_value=None, max_value=None,
+                         inclusive: bool = True) -> RowCheck:
+    v = F.col(col)
+    ok = F.lit(True)
+    if min_value is not None:
+        ok = ok & ((v >= F.lit(min_value)) if inclusive else (v > F.lit(min_value)))
+    if max_value is not None:
+        ok = ok & ((v <= F.lit(max_value)) if inclusive else (v < F.lit(max_value)))
+    return RowCheck(name, df, ~ok)
+
+
+def _check_counts(checks) -> DataFrame:
+    """(check_name, failures) for every check; row checks fused per table."""
+    fused: dict[int, list[RowCheck]] = {}
     parts = []
-    for name, violations in checks:
-        counted = violations.limit(limit) if limit else violations
-        parts.append(counted.agg(F.count(F.lit(1)).alias("failures"))
-                     .select(F.lit(name).alias("check_name"), "failures"))
+    for check in checks:
+        if isinstance(check, RowCheck):
+            fused.setdefault(id(check.frame), []).append(check)
+        else:
+            name, violations = check
+            parts.append(violations.agg(F.count(F.lit(1)).alias("failures"))
+                         .select(F.lit(name).alias("check_name"), "failures"))
+    for group in fused.values():
+        aggs = []
+        for i, c in enumerate(group):
+            if c.distinct_of:
+                aggs.append(F.count_distinct(F.when(c.condition, F.col(c.distinct_of)))
+                            .alias(f"c{i}"))
+            else:
+                aggs.append(F.count_if(c.condition).alias(f"c{i}"))
+        row = group[0].frame.agg(*aggs)
+        pairs = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
+                                   F.col(f"c{i}").cast("bigint").alias("failures"))
+                          for i, c in enumerate(group)])
+        parts.append(row.select(F.explode(pairs).alias("p")).select("p.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    report = out.select("check_name", "failures",
-                        F.expr(f"failures {warn_if}").alias("should_warn"),
-                        F.expr(f"failures {error_if}").alias("should_error"))
+    return out
+
+
+def quality_report(checks: Sequence, warn_if: str = "!= 0", error_if: str = "!= 0",
+                   store_to: str | None = None) -> DataFrame:
+    """One verdict row per check: ``failures``, ``should_warn``, ``should_error``.
+
+    ``checks`` holds ``RowCheck`` objects and ``(name, violations)`` pairs.
+    Row checks over one table are counted in a single pass over it; every
+    other check is counted from its violation rows.  With ``store_to`` the
+    violation rows of every failing check are written below that folder,
+    one Parquet folder per check, replacing earlier runs; the verdict table
+    (one row per check) is read first to pick them.
+    """
+    names = [c.name if isinstance(c, RowCheck) else c[0] for c in checks]
+    order = {n: i for i, n in enumerate(names)}
+    counted = _check_counts(checks)
+    report = counted.select("check_name", "failures",
+                            F.expr(f"failures {warn_if}").alias("should_warn"),
+                            F.expr(f"failures {error_if}").alias("should_error"))
     if store_to:
         spark = report.sparkSession
-        rows = report.collect()
-        by_name = dict(checks)
+        rows = sorted(report.collect(), key=lambda r: order[r["check_name"]])
+        by_name = {(c.name if isinstance(c, RowCheck) else c[0]): c for c in checks}
         for row in rows:
             if row["failures"]:
-                by_name[row["check_name"]].write.mode("overwrite").parquet(
+                check = by_name[row["check_name"]]
+                frame = check.violations() if isinstance(check, RowCheck) else check[1]
+                frame.write.mode("overwrite").parquet(
                     f"{store_to.rstrip('/')}/{row['check_name']}")
         report = spark.createDataFrame(rows, report.schema)
     return report
