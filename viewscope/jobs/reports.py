@@ -229,3 +229,43 @@ def latest_contract_update(spark: SparkSession, root: str) -> DataFrame:
     updates = RawTables(spark, root).contract_updates()
     return keep_first(updates, ["contract"],
                       desc_all("updated_at", "load_date", "update_id"))
+
+
+def content_daily_watch_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per log day and content type: logs, contracts watching, and total watch time.
+
+    Applications outside the five content types count as ``Other``.
+    """
+    from viewscope.plans.marts import content_type
+    logs = model(spark, root).content_clean.select(
+        "log_date", "contract", "total_duration",
+        F.coalesce(content_type("app_name"), F.lit("Other")).alias("content_type"))
+    return logs.groupBy("log_date", "content_type").agg(
+        F.count(F.lit(1)).alias("n_logs"),
+        F.count_distinct("contract").alias("n_contracts"),
+        F.sum("total_duration").cast("bigint").alias("total_watch_time"))
+
+
+def contract_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a contract's status in the change feed, with the status before.
+
+    Versions are ordered by update time then feed sequence; statuses
+    compare after stripping and lower-casing, so ``Active`` equals
+    ``active``.  The previous version is found per contract in range
+    buckets of time, so a contract with a very long feed is still spread
+    over many tasks.
+    """
+    from viewscope.functions import strip_space
+    from viewscope.operators.windows import with_neighbour
+    prepare(spark)
+    feed = (RawTables(spark, root).contract_updates()
+            .filter(F.col("contract").isNotNull() & F.col("updated_at").isNotNull())
+            .select("contract", "updated_at", "update_id",
+                    F.lower(strip_space("status")).alias("status")))
+    # The previous update id is never null, so it also marks the first version.
+    prev = with_neighbour(feed, ["contract"], ["updated_at", "update_id"],
+                          ["status", "update_id"], "previous")
+    return (prev.filter(F.col("previous_update_id").isNotNull()
+                        & ~F.col("status").eqNullSafe(F.col("previous_status")))
+            .select("contract", F.col("updated_at").alias("changed_at"), "update_id",
+                    "previous_status", "status"))

@@ -178,3 +178,28 @@ STREAM_HOURLY_KEYWORD_COUNTS_SQL = with_clean() + f"""
 SELECT date_trunc('hour', "datetime") AS window_start, lower({strip_sql('keyword')}) AS keyword_key,
        count(*) AS searches
 FROM clean_search WHERE keyword IS NOT NULL GROUP BY 1, 2"""
+
+CONTENT_DAILY_WATCH_TIME_SQL = with_clean() + """
+SELECT log_date,
+       CASE WHEN app_name IN ('CHANNEL', 'DSHD', 'KPLUS', 'KPlus') THEN 'Truyen Hinh'
+            WHEN app_name IN ('VOD', 'FIMS_RES', 'BHD_RES', 'VOD_RES', 'FIMS', 'BHD', 'DANET')
+              THEN 'Phim Truyen'
+            WHEN app_name = 'SPORT' THEN 'The Thao'
+            WHEN app_name = 'CHILD' THEN 'Thieu Nhi'
+            WHEN app_name = 'RELAX' THEN 'Giai Tri'
+            ELSE 'Other' END AS content_type,
+       count(*) AS n_logs, count(DISTINCT contract) AS n_contracts,
+       CAST(sum(total_duration) AS BIGINT) AS total_watch_time
+FROM clean_content GROUP BY 1, 2"""
+
+CONTRACT_STATUS_CHANGES_SQL = f"""
+WITH feed AS (
+  SELECT contract, updated_at, update_id, lower({strip_sql('status')}) AS status,
+         lag(lower({strip_sql('status')})) OVER w AS previous_status,
+         lag(update_id) OVER w AS previous_update_id
+  FROM contract_updates
+  WHERE contract IS NOT NULL AND updated_at IS NOT NULL
+  WINDOW w AS (PARTITION BY contract ORDER BY updated_at, update_id)
+)
+SELECT contract, updated_at AS changed_at, update_id, previous_status, status FROM feed
+WHERE previous_update_id IS NOT NULL AND status IS DISTINCT FROM previous_status"""
