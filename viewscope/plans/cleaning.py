@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewscope.functions import (
-    clean_text, keyword_key, lenient_timestamp, month_number, path_log_date,
-    surrogate_key,
+    clean_text, keyword_key, lenient_timestamp, month_number, surrogate_key,
 )
 from viewscope.operators.dedup import desc_all, keep_first
+from viewscope.sources.bronze import flatten_content
 
 
 def clean_contracts(contracts: DataFrame) -> DataFrame:
@@ -35,15 +35,7 @@ def clean_contracts(contracts: DataFrame) -> DataFrame:
 
 def flatten_content_logs(log_content: DataFrame) -> DataFrame:
     """Flat content rows with the log day taken from the delivery path."""
-    return log_content.select(
-        F.col("_id"),
-        path_log_date("source_file").alias("log_date"),
-        F.col("_source.Contract").alias("contract"),
-        F.col("_source.Mac").alias("mac_address"),
-        F.col("_source.AppName").alias("app_name"),
-        F.col("_source.TotalDuration").cast("bigint").alias("total_duration"),
-        F.col("source_file"),
-    )
+    return flatten_content(log_content)
 
 
 def clean_content_logs(log_content: DataFrame) -> DataFrame:

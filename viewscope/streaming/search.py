@@ -38,6 +38,21 @@ RANK_COLUMNS = ["datetime", "user_id", "keyword", "source_file", "category", "pl
 RAW_COLUMNS = [f.name for f in SEARCH_STREAM_SCHEMA.fields]
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a stateful query with a chosen number of state partitions.
+
+    The number is fixed in the checkpoint on the first start; it defaults
+    to the cluster's cores rather than the session's shuffle setting.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _batch_writer(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
@@ -45,7 +60,8 @@ def _batch_writer(path: str):
 
 
 def start_search_dedup(spark: SparkSession, src: str, changes: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       state_partitions: int | None = None):
     """Start the dedup stream; winners that change are appended to ``changes``."""
     stream = file_stream(spark, src, "parquet", SEARCH_STREAM_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
@@ -55,7 +71,7 @@ def start_search_dedup(spark: SparkSession, src: str, changes: str, checkpoint:
     writer = (winners.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, spark, state_partitions)
 
 
 def current_search_events(spark: SparkSession, changes: str) -> DataFrame:
@@ -119,7 +135,8 @@ def _winner_changes(key, batches: Iterator[pd.DataFrame], state: GroupState
 
 def start_hourly_keyword_counts(spark: SparkSession, src: str, changes: str,
                                 checkpoint: str, max_files_per_trigger: int | None = None,
-                                available_now: bool = True):
+                                available_now: bool = True,
+                                state_partitions: int | None = None):
     """Start the stream of signed hourly count changes into ``changes``."""
     import sys
 
@@ -142,7 +159,7 @@ def start_hourly_keyword_counts(spark: SparkSession, src: str, changes: str,
     writer = (counted.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, spark, state_partitions)
 
 
 def hourly_keyword_counts(spark: SparkSession, changes: str) -> DataFrame:
