@@ -98,6 +98,21 @@ def test_neighbour_lookup_matches_python_for_groups(spark):
             assert got[(g, cur)] == prev
 
 
+def test_running_max_matches_python(spark):
+    from viewscope.operators.windows import running_max
+    rnd = random.Random(8)
+    data = [(rnd.choice("ab"), i, rnd.choice([None, rnd.randint(0, 99)])) for i in range(300)]
+    df = spark.createDataFrame(data, "g string, t int, v int")
+    got = {(g, t): m for g, t, v, m in running_max(df, ["g"], ["t"], "v", "m",
+                                                    buckets=6).collect()}
+    for g in "ab":
+        best = None
+        for gg, t, v in sorted(x for x in data if x[0] == g):
+            if v is not None:
+                best = v if best is None else max(best, v)
+            assert got[(g, t)] == best
+
+
 def test_exclusive_ranges(spark):
     def t(d):
         return dt.datetime(2022, 1, d)

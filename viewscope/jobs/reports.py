@@ -269,3 +269,33 @@ def contract_status_changes(spark: SparkSession, root: str) -> DataFrame:
                         & ~F.col("status").eqNullSafe(F.col("previous_status")))
             .select("contract", F.col("updated_at").alias("changed_at"), "update_id",
                     "previous_status", "status"))
+
+
+def search_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Search sessions per user, split after ``gap_minutes`` without a search.
+
+    One row per session: start, end, events, distinct keywords and length in
+    seconds.  Both the previous-event lookup and the carried session start
+    run in range buckets of time, so a user with a huge share of all
+    searches is spread over many tasks.
+    """
+    from viewscope.operators.windows import running_max, with_neighbour
+    # The bucket boundaries are sampled from the input, so the deduplicated
+    # events are stored once rather than recomputed for each sample.
+    events = shared_model(spark, root, ["search_clean"]).search_clean.select(
+        "user_id", "datetime", "event_id", "keyword")
+    prev = with_neighbour(events, ["user_id"], ["datetime", "event_id"], ["datetime"],
+                          "previous")
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    starts = prev.withColumn(
+        "_start", F.when(F.col("previous_datetime").isNull()
+                         | (F.col("datetime") > F.col("previous_datetime") + gap),
+                         F.col("datetime")))
+    carried = running_max(starts, ["user_id"], ["datetime", "event_id"], "_start",
+                          "session_start")
+    return (carried.groupBy("user_id", "session_start")
+            .agg(F.max("datetime").alias("session_end"),
+                 F.count(F.lit(1)).alias("n_events"),
+                 F.count_distinct("keyword").alias("n_keywords"))
+            .withColumn("duration_seconds",
+                        (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6))

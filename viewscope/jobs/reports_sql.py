@@ -203,3 +203,25 @@ WITH feed AS (
 )
 SELECT contract, updated_at AS changed_at, update_id, previous_status, status FROM feed
 WHERE previous_update_id IS NOT NULL AND status IS DISTINCT FROM previous_status"""
+
+SEARCH_SESSIONS_SQL = with_clean("""
+ordered AS (
+  SELECT user_id, "datetime", event_id, keyword,
+         lag("datetime") OVER (PARTITION BY user_id
+                               ORDER BY "datetime", event_id NULLS FIRST) AS prev
+  FROM clean_search
+)""", """
+starts AS (
+  SELECT *, CASE WHEN prev IS NULL OR "datetime" > prev + INTERVAL 30 MINUTE
+                 THEN "datetime" END AS start
+  FROM ordered
+)""", """
+carried AS (
+  SELECT *, max(start) OVER (PARTITION BY user_id ORDER BY "datetime", event_id NULLS FIRST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start
+  FROM starts
+)""") + """
+SELECT user_id, session_start, max("datetime") AS session_end, count(*) AS n_events,
+       count(DISTINCT keyword) AS n_keywords,
+       (epoch_us(max("datetime")) - epoch_us(session_start)) / 1e6 AS duration_seconds
+FROM carried GROUP BY 1, 2"""

@@ -96,3 +96,30 @@ def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str],
             F.when(F.col(_POS) == 1, F.col(f"__other.v{i}")).otherwise(F.col(prefix + v)))
     added = [prefix + v for v in values if prefix + v not in df.columns]
     return joined.select(*df.columns, *added)
+
+
+def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str,
+                name: str, buckets: int = 64) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over each row and all rows before it.
+
+    Rows are ordered by ``order`` within each ``by`` group.  The running
+    maximum is computed inside range buckets of the first order column, and
+    each bucket starts from the maximum of the buckets before it (a small
+    per-bucket summary), so a very large group is spread over many tasks.
+    """
+    by, order = list(by), list(order)
+    bucketed = add_range_bucket(df, order[0], buckets)
+    inner = (Window.partitionBy(*by, _BUCKET)
+             .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+             .rowsBetween(Window.unboundedPreceding, 0))
+    out = bucketed.withColumn("__inner", F.max(value).over(inner))
+    summary = bucketed.groupBy(*by, _BUCKET).agg(F.max(value).alias("__bmax"))
+    before = (Window.partitionBy(*by).orderBy(F.col(_BUCKET).asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn("__prior", F.max("__bmax").over(before)).drop("__bmax")
+    cond = [out[c].eqNullSafe(summary[c]) for c in by] + [out[_BUCKET].eqNullSafe(summary[_BUCKET])]
+    joined = out.join(summary, cond, "left")
+    for c in by + [_BUCKET]:
+        joined = joined.drop(summary[c])
+    joined = joined.withColumn(name, F.greatest("__inner", "__prior"))
+    return joined.select(*df.columns, name)
