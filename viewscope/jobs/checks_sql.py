@@ -1,6 +1,6 @@
 """Reference SQL of the data-quality jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import CONTENT_STATS, strip_sql, with_clean
+from viewscope.jobs.sql_common import CONTENT_STATS, UPDATES_UTC, strip_sql, with_clean
 
 SEARCH_DAYS = """
 search_days AS (SELECT *, CAST("datetime" AS DATE) AS search_date FROM clean_search)"""
@@ -67,9 +67,9 @@ UNION ALL
 SELECT 'b_minus_a' AS which_diff, * FROM (
   SELECT contract, user_id, mac FROM contracts EXCEPT SELECT contract, user_id, mac FROM contracts)"""
 
-CHECK_CONTRACT_HISTORY_RANGES_SQL = """
+CHECK_CONTRACT_HISTORY_RANGES_SQL = f"""
 WITH versions AS (
-  SELECT DISTINCT contract, updated_at, user_id, mac, plan, status FROM contract_updates
+  SELECT DISTINCT contract, updated_at, user_id, mac, plan, status FROM {UPDATES_UTC}
   WHERE contract IS NOT NULL AND updated_at IS NOT NULL
 ),
 ranged AS (
@@ -140,7 +140,7 @@ SELECT 'keyword', count(*) FILTER (WHERE keyword IS NULL), NULL FROM log_search
 UNION ALL
 SELECT 'platform', count(*) FILTER (WHERE platform IS NULL), NULL FROM log_search"""
 
-SOURCE_FRESHNESS_SQL = with_clean() + """
+SOURCE_FRESHNESS_SQL = with_clean() + f"""
 SELECT 'log_search' AS source_name, max("datetime") AS max_loaded_at,
        TIMESTAMP '2022-08-01 00:00:00' AS snapshotted_at FROM clean_search
 UNION ALL
@@ -148,5 +148,5 @@ SELECT 'log_content', CAST(max(log_date) AS TIMESTAMP), TIMESTAMP '2022-08-01 00
 FROM flat_content
 UNION ALL
 SELECT 'contract_updates', max(updated_at)::TIMESTAMP, TIMESTAMP '2022-08-01 00:00:00'
-FROM contract_updates"""
+FROM {UPDATES_UTC}"""
 

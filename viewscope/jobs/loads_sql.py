@@ -1,17 +1,19 @@
 """Reference SQL of the incremental-load and history jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import FLAT_CONTENT, LENIENT_TS, clean_search_cte, with_clean
+from viewscope.jobs.sql_common import (
+    FLAT_CONTENT, LENIENT_TS, UPDATES_UTC, clean_search_cte, with_clean,
+)
 
 COLS = "update_id, contract, user_id, mac, plan, status, updated_at, load_date"
 
-APPEND_CONTRACT_UPDATES_SQL = f"SELECT {COLS} FROM contract_updates WHERE load_date IS NOT NULL"
+APPEND_CONTRACT_UPDATES_SQL = f"SELECT {COLS} FROM {UPDATES_UTC} WHERE load_date IS NOT NULL"
 
 MERGE_CONTRACT_UPDATES_SQL = f"""
 WITH per_batch AS (
   SELECT {COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY load_date, contract
                                  ORDER BY updated_at DESC NULLS LAST, update_id DESC) AS rn
-    FROM contract_updates WHERE load_date IS NOT NULL) WHERE rn = 1
+    FROM {UPDATES_UTC} WHERE load_date IS NOT NULL) WHERE rn = 1
 ),
 latest AS (
   SELECT {COLS} FROM (
@@ -21,8 +23,8 @@ latest AS (
 SELECT * FROM latest UNION ALL SELECT * FROM per_batch WHERE contract IS NULL"""
 
 DELETE_INSERT_CONTRACT_UPDATES_SQL = f"""
-WITH target AS (SELECT {COLS} FROM contract_updates WHERE load_date < DATE '2022-06-01'),
-batch AS (SELECT {COLS} FROM contract_updates WHERE load_date >= DATE '2022-06-01')
+WITH target AS (SELECT {COLS} FROM {UPDATES_UTC} WHERE load_date < DATE '2022-06-01'),
+batch AS (SELECT {COLS} FROM {UPDATES_UTC} WHERE load_date >= DATE '2022-06-01')
 SELECT * FROM target
 WHERE contract IS NULL
    OR contract NOT IN (SELECT contract FROM batch WHERE contract IS NOT NULL)
@@ -57,14 +59,14 @@ RECONCILE_UPDATE_SCHEMA_SQL = f"""
 SELECT update_id, contract, user_id, mac,
        CASE WHEN load_date < DATE '2022-06-01' THEN NULL ELSE plan END AS plan,
        status, updated_at, load_date
-FROM contract_updates WHERE load_date IS NOT NULL"""
+FROM {UPDATES_UTC} WHERE load_date IS NOT NULL"""
 
 SNAPSHOTS = f"""
 day_best AS (
   SELECT {COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY contract, load_date
                                  ORDER BY updated_at DESC NULLS LAST, update_id DESC) AS rn
-    FROM contract_updates WHERE contract IS NOT NULL AND load_date IS NOT NULL) WHERE rn = 1
+    FROM {UPDATES_UTC} WHERE contract IS NOT NULL AND load_date IS NOT NULL) WHERE rn = 1
 ),
 snap AS (
   SELECT d.load_date AS day, x.update_id, x.contract, x.user_id, x.mac, x.plan, x.status,
@@ -90,7 +92,7 @@ flagged AS (
   FROM snap WINDOW w AS (PARTITION BY contract ORDER BY day)
 ),
 versions AS (
-  SELECT *, CAST(updated_at AS TIMESTAMPTZ) AS valid_from FROM flagged
+  SELECT *, updated_at AS valid_from FROM flagged
   WHERE is_first OR (coalesce(prev_time < updated_at, false) AND first_time IS NOT NULL)
 )""" + FINISH
 

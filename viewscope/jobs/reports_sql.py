@@ -1,7 +1,8 @@
 """Reference SQL of the report jobs (DuckDB dialect)."""
 
 from viewscope.jobs.sql_common import (
-    ACTIVITY, CONTENT_STATS, CUSTOMER_360, NULL_TOKEN, SEARCH_TASTE, strip_sql, with_clean,
+    ACTIVITY, CONTENT_STATS, CUSTOMER_360, NULL_TOKEN, SEARCH_TASTE, UPDATES_UTC, strip_sql,
+    with_clean,
 )
 
 CONTRACT_DEVICE_KEYS_SQL = f"""
@@ -168,11 +169,11 @@ SELECT a.cohort_month, a.activity_month, a.active_users, s.cohort_size FROM (
 JOIN (SELECT cohort_month, count(*) AS cohort_size FROM cohorts
       WHERE cohort_month IS NOT NULL GROUP BY 1) s ON a.cohort_month = s.cohort_month"""
 
-LATEST_CONTRACT_UPDATE_SQL = """
+LATEST_CONTRACT_UPDATE_SQL = f"""
 SELECT update_id, contract, user_id, mac, plan, status, updated_at, load_date FROM (
   SELECT *, row_number() OVER (PARTITION BY contract ORDER BY updated_at DESC NULLS LAST,
                                load_date DESC NULLS LAST, update_id DESC NULLS LAST) AS rn
-  FROM contract_updates) WHERE rn = 1"""
+  FROM {UPDATES_UTC}) WHERE rn = 1"""
 
 STREAM_HOURLY_KEYWORD_COUNTS_SQL = with_clean() + f"""
 SELECT date_trunc('hour', "datetime") AS window_start, lower({strip_sql('keyword')}) AS keyword_key,
@@ -197,7 +198,7 @@ WITH feed AS (
   SELECT contract, updated_at, update_id, lower({strip_sql('status')}) AS status,
          lag(lower({strip_sql('status')})) OVER w AS previous_status,
          lag(update_id) OVER w AS previous_update_id
-  FROM contract_updates
+  FROM {UPDATES_UTC}
   WHERE contract IS NOT NULL AND updated_at IS NOT NULL
   WINDOW w AS (PARTITION BY contract ORDER BY updated_at, update_id)
 )
