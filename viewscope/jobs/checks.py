@@ -281,10 +281,9 @@ def declared_checks(m: AudienceModel) -> list:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per declared check: failures, should_warn, should_error."""
-    from viewscope.jobs.core import SHARED_LAYERS
     # The marts feed several checks each, so they are stored once as well.
-    m = shared_model(spark, root, SHARED_LAYERS + ["content_stats", "search_taste",
-                                                   "customer_360"])
+    m = shared_model(spark, root, [["search_clean", "content_clean"],
+                                   ["spine", "content_stats"], "search_taste", "customer_360"])
     return q.quality_report(declared_checks(m))
 
 

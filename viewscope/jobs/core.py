@@ -18,12 +18,15 @@ def model(spark: SparkSession, root: str) -> AudienceModel:
 # a log table or of all user ids) and that several consumers of the
 # profile marts read, in dependency order.  Contracts, registrations and
 # views are cheap to rebuild and stay lazy.
-SHARED_LAYERS = ["search_clean", "content_clean", "spine"]
+SHARED_LAYERS = [["search_clean", "content_clean"], "spine"]
 
 
-def shared_model(spark: SparkSession, root: str, layers: list[str] | None = None
+def shared_model(spark: SparkSession, root: str, layers: list | None = None
                  ) -> AudienceModel:
-    """A model whose shared cleaned layers are stored once for this run."""
+    """A model whose shared cleaned layers are stored once for this run.
+
+    ``layers`` lists waves of independent layers (see ``materialize``).
+    """
     from viewscope.session import scratch_dir
     m = model(spark, root)
     return m.materialize(layers or SHARED_LAYERS, scratch_dir(spark, "layers"))

@@ -31,19 +31,35 @@ class AudienceModel:
         self.__dict__[name] = df
         return self
 
-    def materialize(self, layers: list[str], root: str) -> "AudienceModel":
+    def materialize(self, layers: list, root: str) -> "AudienceModel":
         """Write the given layers once as Parquet below ``root`` and read them back.
 
         Consumers that prune different columns produce different plans, so
         Spark cannot reuse one shuffle for them; a stored layer is computed
         once, read column-pruned by each consumer, and survives the loss of
-        an executor.  Layers are written in dependency order.
+        an executor.  ``layers`` is a list of waves (lists of layer names, or
+        single names): the layers of one wave do not depend on each other and
+        are written as concurrent Spark jobs; waves run in order.
         """
+        from concurrent.futures import ThreadPoolExecutor
         spark = self.raw.spark
-        for layer in layers:
+        waves = [[w] if isinstance(w, str) else list(w) for w in layers]
+
+        def store(layer: str) -> tuple[str, DataFrame]:
             path = f"{root.rstrip('/')}/{layer}"
             getattr(self, layer).write.mode("overwrite").parquet(path)
-            self.use(layer, spark.read.parquet(path))
+            return layer, spark.read.parquet(path)
+
+        for wave in waves:
+            for layer in wave:
+                getattr(self, layer)
+            if len(wave) == 1:
+                done = [store(wave[0])]
+            else:
+                with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+                    done = list(pool.map(store, wave))
+            for layer, df in done:
+                self.use(layer, df)
         return self
 
     # cleaned sources
