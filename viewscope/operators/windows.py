@@ -32,11 +32,13 @@ def _numeric_key(df: DataFrame, col: str) -> Column:
 
 
 def add_range_bucket(df: DataFrame, col: str, buckets: int = 64,
-                     rel_error: float = 0.001) -> DataFrame:
+                     rel_error: float = 0.01) -> DataFrame:
     """Add ``__bucket``: the range bucket of ``col`` at approximate quantiles.
 
     Equal values always share a bucket, and buckets follow the value order.
-    Non-numeric order columns, or ``buckets <= 1``, give one bucket.
+    The boundaries only balance work, never decide results, so a coarse
+    quantile sketch is enough.  Non-numeric order columns, or
+    ``buckets <= 1``, give one bucket.
     """
     key = _numeric_key(df, col)
     if key is None or buckets <= 1:
