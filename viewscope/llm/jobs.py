@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewscope.llm import exact_dedup, mixing, shards, token_lengths
+from viewscope.llm import exact_dedup, mixing, near_dedup, shards, token_lengths
+from viewscope.llm import personal_data as pii
 from viewscope.sources.raw import table_path
 
 
@@ -30,3 +31,13 @@ def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 24 shards along a curve through source, language and length."""
     return shards.hilbert_shards(documents(spark, root))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 3-word fingerprints differ in 3 bits or fewer."""
+    return near_dedup.find_near_copies(documents(spark, root))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and the words that reveal it, in every document."""
+    return pii.find_personal_data(documents(spark, root))
