@@ -39,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(centre).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (columns ``src``, ``dst``) to its component.
 
     Returns (``node``, ``component``) where ``component`` is the smallest
@@ -49,14 +49,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = (edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
                .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                .distinct().checkpoint())
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Converged when a round leaves the edge set unchanged (every
-        # component is a star around its smallest node).
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
+    # Done when every component is a star around its smallest node: then no
+    # centre points to another node, and no node points to two.
+    while not (current.select(F.col("dst").alias("src")).join(current, "src", "left_semi").isEmpty()
+               and current.groupBy("src").count().filter("count > 1").isEmpty()):
+        current = _small_star(_large_star(current)).checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(
         edges.select(F.col("dst").alias("node"))).distinct()
     return (nodes.join(current.select(F.col("src").alias("node"), F.col("dst").alias("c")),
