@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewscope.llm import exact_dedup, mixing, near_dedup, shards, token_lengths
+from viewscope.llm import (
+    credentials, decontamination, exact_dedup, mixing, near_dedup, quality, shards,
+    token_lengths, toxicity,
+)
 from viewscope.llm import personal_data as pii
 from viewscope.sources.raw import table_path
 
@@ -13,6 +16,14 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "labels"))
+
+
+def benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "benchmark"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's turn in a mix that lifts small sources (square-root weights)."""
     return mixing.mix_sources(documents(spark, root))
@@ -41,3 +52,23 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data and the words that reveal it, in every document."""
     return pii.find_personal_data(documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity.score_toxicity(documents(spark, root), labels(spark, root))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality.score_quality(documents(spark, root), labels(spark, root))
+
+
+def benchmark_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain items of the benchmark, re-parameterised ones included."""
+    return decontamination.find_benchmark_texts(documents(spark, root), benchmark(spark, root))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, by pattern and by a trained tagger."""
+    return credentials.find_secrets(documents(spark, root))

@@ -117,3 +117,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
         "doc_id", "source", (F.col("share") / turns).alias("weight"), "block",
         *[(F.col("passed") + F.col(c)).alias(c) for c in ("turn", "release", "deadline")],
         (F.col("nth_row") % block_rows).cast("int").alias("row"))
+
+
+def in_mixed_order(docs: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
+    """The rows of ``docs`` sorted into the order of the mix; ``settings`` as for ``mix_sources``.
+
+    Written as files, they read in that order.  Rows that share an id stand together.
+    """
+    places = mix_sources(docs, id_column=id_column, **settings).groupBy("doc_id").agg(
+        F.min(F.struct("turn", "row")).alias("_place")).withColumnRenamed("doc_id", "_id")
+    return (docs.join(places, docs[id_column].eqNullSafe(places["_id"]))
+            .orderBy("_place").select(*docs.columns))

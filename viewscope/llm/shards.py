@@ -87,15 +87,15 @@ def _as_number(docs: DataFrame, column: str) -> Column:
 def hilbert_shards(docs: DataFrame, shards: int = 24,
                    dimensions: tuple[str, ...] = ("source", "lang", "n_chars"), bits: int = 6,
                    id_column: str = "doc_id", text_column: str = "text",
-                   within: list[Column] | None = None) -> DataFrame:
+                   within: list[Column] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Deal all documents to ``shards`` runs of the Hilbert curve.
 
     Document counts of two shards differ by one at most.  Returns one row
     per input row: ``doc_id``, ``size`` (UTF-8 bytes and 8 more),
     ``text_crc32``, ``law`` (``rows``), ``shard``, ``slot`` (0, 1, ... in the
     shard), ``grown_shard`` (null: another shard count deals anew) and
-    ``curve``.  ``within`` orders the documents that share a cell; the
-    text's checksum and the id follow.  A null text has no bytes, a null
+    ``curve``, and the columns named in ``carry``.  ``within`` orders the
+    documents that share a cell; the text's checksum and the id follow.  A null text has no bytes, a null
     dimension takes the lowest step.  An empty table gives an empty result.
     """
     ship_by_value(sys.modules[__name__])
@@ -120,7 +120,7 @@ def hilbert_shards(docs: DataFrame, shards: int = 24,
     light = docs.select(
         F.col(id_column).alias("doc_id"), (F.octet_length(text) + F.lit(8).cast("long")).alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), curve(place).alias("curve"),
-        *[c.alias(f"_w{i}") for i, c in enumerate(within or [])])
+        *[c.alias(f"_w{i}") for i, c in enumerate(within or [])], *carry)
     order = ["curve", *[f"_w{i}" for i in range(len(within or []))], "text_crc32", "doc_id"]
     ordered = store_in_order(light, [F.col(c) for c in order], "curve")
     total = ordered.count()
@@ -129,4 +129,4 @@ def hilbert_shards(docs: DataFrame, shards: int = 24,
     return (with_positions(ordered, [], "position").withColumn("shard", shard)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                     (F.col("position") - first).alias("slot"),
-                    F.lit(None).cast("int").alias("grown_shard"), "curve"))
+                    F.lit(None).cast("int").alias("grown_shard"), "curve", *carry))
