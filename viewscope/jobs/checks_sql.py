@@ -1,6 +1,6 @@
 """Reference SQL of the data-quality jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import CONTENT_STATS, UPDATES_UTC, strip_sql, with_clean
+from viewscope.jobs.sql_common import UPDATES_UTC, strip_sql, with_clean
 
 SEARCH_DAYS = """
 search_days AS (SELECT *, CAST("datetime" AS DATE) AS search_date FROM clean_search)"""
@@ -23,8 +23,6 @@ SELECT log_id, contract FROM clean_content c
 WHERE contract IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM clean_contracts p WHERE p.contract = c.contract)"""
 
-CHECK_ACTIVE_DAYS_RANGE_SQL = with_clean(CONTENT_STATS) + """
-SELECT contract, active_days FROM content_stats WHERE NOT (active_days >= 0 AND active_days <= 31)"""
 
 CHECK_VIEW_COUNTS_NONNEGATIVE_SQL = with_clean() + """
 SELECT * FROM user_views WHERE NOT (total_view >= 0)"""
@@ -53,12 +51,6 @@ SELECT * FROM (
   FROM raw_counts a FULL JOIN stacked_counts b ON a.report_month IS NOT DISTINCT FROM b.report_month)
 WHERE diff <> 0"""
 
-CHECK_STATS_FEWER_THAN_LOGS_SQL = with_clean(CONTENT_STATS) + """
-SELECT count_a, count_b,
-       CASE WHEN count_a = count_b THEN 1 ELSE count_a - count_b END AS row_count_delta
-FROM (SELECT (SELECT count(*) FROM content_stats) AS count_a,
-             (SELECT count(*) FROM clean_content) AS count_b)
-WHERE count_a >= count_b"""
 
 CHECK_BRONZE_CONTRACTS_EQUAL_SQL = """
 SELECT 'a_minus_b' AS which_diff, * FROM (

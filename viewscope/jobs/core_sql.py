@@ -1,9 +1,6 @@
 """Reference SQL of the audience-model jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import (
-    CONTENT_STATS, CUSTOMER_360, DEVICES, LOYALTY, SEARCH_TASTE, TOP_KEYWORD, VIEW_SUMMARY,
-    with_clean,
-)
+from viewscope.jobs.sql_common import DEVICES, TOP_KEYWORD, VIEW_SUMMARY, with_clean
 
 CLEAN_CONTRACTS_SQL = with_clean() + "\nSELECT contract, user_id, mac FROM clean_contracts"
 CLEAN_CONTENT_LOGS_SQL = with_clean() + "\nSELECT * FROM clean_content"
@@ -16,9 +13,3 @@ IDENTITY_SPINE_SQL = with_clean() + "\nSELECT id, user_id, created_date FROM spi
 MONTHLY_TOP_KEYWORD_SQL = with_clean(TOP_KEYWORD) + "\nSELECT * FROM top_kw"
 DEVICE_SUMMARY_SQL = with_clean(DEVICES) + "\nSELECT * FROM devices"
 VIEW_SUMMARY_SQL = with_clean(VIEW_SUMMARY) + "\nSELECT * FROM view_summary"
-LOYALTY_METRICS_SQL = with_clean(LOYALTY) + """
-SELECT user_id, first_active_date, last_active_date, total_active_days, registration_date,
-       days_since_last_activity, tenure_days FROM loyalty"""
-CONTENT_STATS_SQL = with_clean(CONTENT_STATS) + "\nSELECT * FROM content_stats"
-SEARCH_TASTE_SQL = with_clean(SEARCH_TASTE) + "\nSELECT * FROM search_taste"
-CUSTOMER_360_SQL = with_clean(CUSTOMER_360) + "\nSELECT * FROM customer_360"

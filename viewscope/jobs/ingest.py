@@ -91,9 +91,8 @@ def load_keyword_seed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copy_view_months(spark: SparkSession, root: str) -> DataFrame:
-    """The three month slices of views copied into one table (replace mode)."""
+    """The monthly views copied into one table, whatever months they hold (replace mode)."""
     prepare(spark)
     views = RawTables(spark, root).monthly_views().select(
         "user_id", "contentName", "screenName", "TotalView", "month")
-    slices = [views.filter(F.col("month") == label) for label in ("thang4", "thang5", "thang6")]
-    return catalog.copy_tables(slices, scratch_dir(spark, "view_months"), mode="overwrite")
+    return catalog.copy_tables([views], scratch_dir(spark, "view_months"), mode="overwrite")

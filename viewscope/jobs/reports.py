@@ -13,8 +13,6 @@ from viewscope.plans.marts import DURATION_COLUMNS
 from viewscope.session import prepare
 from viewscope.sources.raw import RawTables
 
-VIEW_LABELS = ("thang4", "thang5", "thang6")
-
 
 def contract_device_keys(spark: SparkSession, root: str) -> DataFrame:
     """A surrogate key per distinct raw (contract, MAC) pair."""
@@ -40,11 +38,12 @@ def content_durations_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_view_months(spark: SparkSession, root: str) -> DataFrame:
-    """The three month slices stacked by column name, tagged with their label."""
+    """One slice per month label, stacked by column name and tagged with the label."""
     prepare(spark)
     views = RawTables(spark, root).monthly_views()
     cols = ["user_id", "contentName", "screenName", "TotalView"]
-    rels = {label: views.filter(F.col("month") == label).select(*cols) for label in VIEW_LABELS}
+    labels = sorted(r[0] for r in views.select("month").distinct().collect())
+    rels = {label: views.filter(F.col("month") == label).select(*cols) for label in labels}
     return r.union_relations(rels)
 
 

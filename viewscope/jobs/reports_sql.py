@@ -1,9 +1,6 @@
 """Reference SQL of the report jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import (
-    ACTIVITY, CONTENT_STATS, CUSTOMER_360, NULL_TOKEN, SEARCH_TASTE, UPDATES_UTC, strip_sql,
-    with_clean,
-)
+from viewscope.jobs.sql_common import ACTIVITY, NULL_TOKEN, UPDATES_UTC, strip_sql, with_clean
 
 CONTRACT_DEVICE_KEYS_SQL = f"""
 SELECT contract, mac,
@@ -17,13 +14,6 @@ SELECT user_id,
   CAST(sum(CASE WHEN report_month = 6 THEN coalesce(total_view, 0) ELSE 0 END) AS BIGINT) AS views_m6
 FROM view_facts GROUP BY 1"""
 
-CONTENT_DURATIONS_LONG_SQL = with_clean(CONTENT_STATS) + """
-SELECT contract, 'duration_truyen_hinh' AS field_name, CAST(duration_truyen_hinh AS VARCHAR) AS value
-FROM content_stats
-UNION ALL SELECT contract, 'duration_phim_truyen', CAST(duration_phim_truyen AS VARCHAR) FROM content_stats
-UNION ALL SELECT contract, 'duration_the_thao', CAST(duration_the_thao AS VARCHAR) FROM content_stats
-UNION ALL SELECT contract, 'duration_thieu_nhi', CAST(duration_thieu_nhi AS VARCHAR) FROM content_stats
-UNION ALL SELECT contract, 'duration_giai_tri', CAST(duration_giai_tri AS VARCHAR) FROM content_stats"""
 
 UNION_VIEW_MONTHS_SQL = """
 SELECT month AS _source_relation, user_id, contentName, screenName, TotalView
@@ -57,18 +47,6 @@ SELECT nullif(eventID, '') AS eventID, nullif("datetime", '') AS "datetime",
        nullif("action", '') AS "action", userPlansMap, nullif(source_file, '') AS source_file
 FROM log_search"""
 
-CONTRACT_WATCH_SHARES_SQL = with_clean(CONTENT_STATS) + """
-SELECT contract, total_duration, film_minus_tv,
-       CASE WHEN total_duration = 0 THEN NULL
-            ELSE duration_phim_truyen / total_duration END AS film_share
-FROM (
-  SELECT contract, duration_phim_truyen,
-         CAST(coalesce(duration_truyen_hinh, 0) + coalesce(duration_phim_truyen, 0)
-              + coalesce(duration_the_thao, 0) + coalesce(duration_thieu_nhi, 0)
-              + coalesce(duration_giai_tri, 0) AS BIGINT) AS total_duration,
-         CAST(coalesce(duration_phim_truyen, 0) - coalesce(duration_truyen_hinh, 0) AS BIGINT)
-           AS film_minus_tv
-  FROM content_stats)"""
 
 DURATION_HISTOGRAM_SQL = with_clean() + """
 SELECT bucket, count(*) AS n_records FROM (
@@ -145,14 +123,6 @@ FROM (SELECT CAST(date_trunc('month', "datetime") AS DATE) AS month_start,
 LEFT JOIN keys ON e.k = keys.k
 GROUP BY 1"""
 
-SEGMENT_COUNTS_SQL = with_clean(CUSTOMER_360) + """
-SELECT customer_lifecycle_segment, is_subscriber, count(*) AS users,
-       avg(total_active_days_count) AS avg_active_days
-FROM customer_360 GROUP BY 1, 2"""
-
-TASTE_TRANSITION_COUNTS_SQL = with_clean(SEARCH_TASTE) + """
-SELECT category_m6, category_m7, taste_status, count(*) AS users
-FROM search_taste GROUP BY 1, 2, 3"""
 
 REGISTRATION_COHORT_RETENTION_SQL = with_clean(ACTIVITY, r"""
 cohorts AS (

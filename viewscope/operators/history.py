@@ -26,6 +26,11 @@ def scd_id(key: str, at: str) -> Column:
                              F.coalesce(F.col(at).cast("string"), F.lit(""))))
 
 
+def tombstone_id(key: str, at: str) -> Column:
+    """The id of a version that only says that its key had gone."""
+    return F.md5(F.concat_ws("|", F.col(key).cast("string"), F.col(at).cast("string"), F.lit("gone")))
+
+
 def _open_and_closed(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history.filter(F.col(VALID_TO).isNull()), history.filter(F.col(VALID_TO).isNotNull())
 
@@ -37,9 +42,11 @@ def _apply(history: DataFrame, source: DataFrame, key: str, changed: Column,
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns])
     j = h.join(s, F.col(f"h_{key}") == F.col(f"s_{key}"), "full")
     has_h, has_s = F.col(f"h_{key}").isNotNull(), F.col(f"s_{key}").isNotNull()
-    is_changed = has_h & has_s & F.coalesce(changed, F.lit(False))
-    as_of_ts = F.lit(str(as_of)).cast("timestamp")
-    keep_h = j.filter(has_h & ~is_changed & (has_s | F.lit(hard_deletes == "ignore")))
+    was_gone = F.coalesce(F.col(f"h_{SCD_ID}") == tombstone_id(f"h_{key}", f"h_{VALID_FROM}"), F.lit(False))
+    is_changed = has_h & has_s & (F.coalesce(changed, F.lit(False)) | was_gone)
+    as_of_ts = F.lit(None if as_of is None else str(as_of)).cast("timestamp")
+    new_from = F.when(was_gone, F.greatest(new_from, as_of_ts)).otherwise(new_from)
+    keep_h = j.filter(has_h & ~is_changed & (has_s | was_gone | F.lit(hard_deletes == "ignore")))
     kept = keep_h.select(*[F.col(f"h_{c}").alias(c) for c in open_rows.columns])
     closed_now = j.filter(is_changed).select(
         *[F.col(f"h_{c}").alias(c) for c in open_rows.columns if c != VALID_TO],
@@ -49,7 +56,7 @@ def _apply(history: DataFrame, source: DataFrame, key: str, changed: Column,
         new_from.alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
     out = closed.unionByName(kept).unionByName(closed_now.select(*open_rows.columns))
     if hard_deletes in ("invalidate", "new_record"):
-        gone = j.filter(has_h & ~has_s)
+        gone = j.filter(has_h & ~has_s & ~was_gone)
         out = out.unionByName(gone.select(
             *[F.col(f"h_{c}").alias(c) for c in open_rows.columns if c != VALID_TO],
             as_of_ts.alias(VALID_TO)).select(*open_rows.columns))
@@ -57,7 +64,8 @@ def _apply(history: DataFrame, source: DataFrame, key: str, changed: Column,
             tomb = gone.select(*[F.col(f"h_{c}").alias(c) for c in columns],
                                as_of_ts.alias(VALID_FROM),
                                F.lit(None).cast("timestamp").alias(VALID_TO))
-            inserted = inserted.unionByName(tomb)
+            tomb = tomb.withColumn(SCD_ID, tombstone_id(key, VALID_FROM))
+            out = out.unionByName(tomb.select(*open_rows.columns))
     inserted = inserted.withColumn(SCD_ID, scd_id(key, VALID_FROM))
     return out.unionByName(inserted.select(*open_rows.columns))
 
@@ -89,10 +97,16 @@ def snapshot_by_check(history: DataFrame, source: DataFrame, key: str,
                       ) -> DataFrame:
     """Apply one source snapshot, detecting change in the checked columns.
 
-    Nulls compare equal.  New versions start at ``as_of``.
+    Nulls compare equal.  New versions start at ``as_of``.  A checked column
+    that the history lacks is added to it and counts as a change.
     """
+    added = False
+    for field in source.schema:
+        if field.name not in history.columns:
+            history = history.withColumn(field.name, F.lit(None).cast(field.dataType))
+            added |= check_cols == "all" or field.name in check_cols
     cols = [c for c in source.columns if c != key] if check_cols == "all" else list(check_cols)
-    changed = None
+    changed = F.lit(True) if added else None
     for c in cols:
         diff = ~F.col(f"h_{c}").eqNullSafe(F.col(f"s_{c}"))
         changed = diff if changed is None else changed | diff

@@ -8,6 +8,7 @@ partitioned Parquet table.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,13 +105,18 @@ def collapse_batches(batches: DataFrame, key, batch_col: str,
 
 def delete_insert(target: DataFrame, batch: DataFrame, key,
                   predicates: Sequence[Column] = ()) -> DataFrame:
-    """Drop target rows whose key appears in the batch, then add the whole batch."""
+    """Drop target rows whose key appears in the batch, then add the whole batch.
+
+    With ``predicates`` a row is dropped only if every one of them is true.
+    """
     keys = _key_list(key)
     batch_keys = batch.select(*keys).filter(_all_present(keys)).distinct()
     cond = [target[k] == batch_keys[k] for k in keys]
     kept = target.join(batch_keys, cond, "left_anti")
-    for p in predicates:
-        kept = kept.unionByName(target.join(batch_keys, cond, "left_semi").filter(~p))
+    if predicates:
+        dropped = functools.reduce(lambda a, b: a & b, predicates)
+        kept = kept.unionByName(target.join(batch_keys, cond, "left_semi")
+                                .filter(~F.coalesce(dropped, F.lit(False))))
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -163,25 +169,31 @@ def overwrite_partitions_on_disk(batch: DataFrame, path: str, partition: str,
                                  cluster: Sequence[str] = ()) -> None:
     """Rewrite only the partition folders the batch replaces.
 
-    With ``partitions`` listed, those folders are removed and the batch is
-    appended, so a listed partition with no batch rows ends empty and every
-    batch row is inserted.  Without a list, dynamic partition overwrite
-    replaces exactly the partitions present in the batch.  Other partitions
-    keep their files.  The table at ``path`` must be one the caller's job
+    Dynamic partition overwrite replaces the partitions present in the batch.
+    With ``partitions`` listed, only those are replaced: batch rows of others
+    are appended, and a listed partition with no batch rows is removed at the
+    end, so a failed write loses no partition.  Others keep their files.  The table at ``path`` must be one the caller's job
     wrote.
     """
     spark = batch.sparkSession
+    replaced = batch
     if partitions is not None:
-        for value in partitions:
-            _hadoop_delete(spark, _partition_folder(path, partition, value))
-        write_partitioned(batch, path, partition, mode="append", cluster=cluster)
-        return
+        listed = F.coalesce(F.col(partition).isin([p for p in partitions if p is not None]),
+                            F.lit(None in partitions))
+        replaced = batch.filter(listed)
+        held = {r[0] for r in replaced.select(partition).distinct().collect()}
+        others = batch.filter(~listed)
+        if not others.isEmpty():
+            write_partitioned(others, path, partition, mode="append", cluster=cluster)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        write_partitioned(batch, path, partition, mode="overwrite", cluster=cluster)
+        write_partitioned(replaced, path, partition, mode="overwrite", cluster=cluster)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if partitions is not None:
+        for value in {str(p) for p in partitions} - {str(h) for h in held}:
+            _hadoop_delete(spark, _partition_folder(path, partition, None if value == "None" else value))
 
 
 def microbatch_slices(start: str, end: str, grain: str = "day") -> list[tuple[str, str]]:

@@ -371,11 +371,8 @@ def accepted_range_check(name: str, df: DataFrame, col: str, min_value=None, max
     return RowCheck(name, df, ~ok)
 
 
-def _check_counts(checks, limit: int | None = None) -> DataFrame:
+def _check_counts(checks: Sequence) -> DataFrame:
     """(check_name, failures) for every check; row checks fused per table.
-
-    With ``limit`` counting stops there (a cap on the reported failures,
-    not on the rows checked).
     """
     fused: dict[int, list[RowCheck]] = {}
     parts = []
@@ -384,8 +381,6 @@ def _check_counts(checks, limit: int | None = None) -> DataFrame:
             fused.setdefault(id(check.frame), []).append(check)
         else:
             name, violations = check
-            if limit:
-                violations = violations.limit(limit)
             parts.append(violations.agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(name).alias("check_name"), "failures"))
     for group in fused.values():
@@ -397,11 +392,8 @@ def _check_counts(checks, limit: int | None = None) -> DataFrame:
             else:
                 aggs.append(F.count_if(c.condition).alias(f"c{i}"))
         row = group[0].frame.agg(*aggs)
-        def capped(i):
-            value = F.col(f"c{i}").cast("bigint")
-            return F.least(value, F.lit(limit).cast("bigint")) if limit else value
         pairs = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
-                                   capped(i).alias("failures"))
+                                   F.col(f"c{i}").cast("bigint").alias("failures"))
                           for i, c in enumerate(group)])
         parts.append(row.select(F.explode(pairs).alias("p")).select("p.*"))
     out = parts[0]
@@ -411,20 +403,20 @@ def _check_counts(checks, limit: int | None = None) -> DataFrame:
 
 
 def quality_report(checks: Sequence, warn_if: str = "!= 0", error_if: str = "!= 0",
-                   limit: int | None = None, store_to: str | None = None) -> DataFrame:
+                   store_to: str | None = None) -> DataFrame:
     """One verdict row per check: ``failures``, ``should_warn``, ``should_error``.
 
     ``checks`` holds ``RowCheck`` objects and ``(name, violations)`` pairs.
     Row checks over one table are counted in a single pass over it; every
     other check is counted from its violation rows.  ``warn_if`` and
-    ``error_if`` are conditions on ``failures``; ``limit`` caps the count.  With ``store_to`` the
+    ``error_if`` are conditions on ``failures``.  With ``store_to`` the
     violation rows of every failing check are written below that folder,
     one Parquet folder per check, replacing earlier runs; the verdict table
     (one row per check) is read first to pick them.
     """
     names = [c.name if isinstance(c, RowCheck) else c[0] for c in checks]
     order = {n: i for i, n in enumerate(names)}
-    counted = _check_counts(checks, limit)
+    counted = _check_counts(checks)
     report = counted.select("check_name", "failures",
                             F.expr(f"failures {warn_if}").alias("should_warn"),
                             F.expr(f"failures {error_if}").alias("should_error"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import operator
 import re
 from collections.abc import Mapping, Sequence
 
@@ -46,7 +47,7 @@ def pivot_values(df: DataFrame, by: Sequence[str], col: str, values: Sequence,
     other = otherwise if isinstance(otherwise, Column) else F.lit(otherwise)
     aggs = []
     for i, v in enumerate(values):
-        cond = F.expr(f"`{col}` {cmp} {repr(v) if isinstance(v, str) else v}")
+        cond = COMPARISONS[cmp](F.col(col), F.lit(v))
         expr = F.when(cond, then_col).otherwise(other)
         label = names[i] if names else prefix + (slugify(v) if slug else str(v)) + suffix
         aggs.append((F.count_distinct(expr) if distinct else fn(expr)).alias(label))
@@ -234,6 +235,11 @@ def add_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
 
 
+#: Comparisons that a pivot may use.
+COMPARISONS = {"=": operator.eq, "==": operator.eq, "!=": operator.ne, "<>": operator.ne,
+               "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+
+
 def url_host(url) -> Column:
     """Host (with port) after an optional scheme, up to ``/``, ``?`` or ``#``."""
     return F.regexp_extract(F.regexp_replace(_c(url), _SCHEME, ""), r"^([^/?#]*)", 1)
@@ -243,21 +249,18 @@ def url_path(url) -> Column:
     """Path after the host without the leading ``/`` and without the query.
 
     A ``#fragment`` stays when no ``?`` precedes it; a URL without ``/``
-    after the host gives the host itself (or ``''`` when a query follows).
+    after the host gives the host itself.
     """
-    rest = F.regexp_replace(_c(url), _SCHEME, "")
-    slash = F.instr(rest, "/")
-    quest = F.instr(rest, "?")
-    after = F.substring(rest, slash + 1, 1 << 30)
-    return (F.when(slash > 0, F.split_part(after, F.lit("?"), F.lit(1)))
-            .when(quest > 0, F.lit(""))
-            .otherwise(rest))
+    place = F.split_part(F.regexp_replace(_c(url), _SCHEME, ""), F.lit("?"), F.lit(1))
+    slash = F.instr(place, "/")
+    return F.when(slash > 0, F.substring(place, slash + 1, F.length(place))).otherwise(place)
 
 
 def url_parameter(url, param: str) -> Column:
     """Value after ``<param>=`` up to the next ``&``, undecoded; null if absent."""
-    after = F.split_part(_c(url), F.lit(f"{param}="), F.lit(2))
-    return F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit(""))
+    at = F.instr(_c(url), f"{param}=")
+    after = F.substring(_c(url), at + len(param) + 1, F.length(_c(url)))
+    return F.when(at > 0, F.split_part(after, F.lit("&"), F.lit(1)))
 
 
 def add_url_parts(df: DataFrame, col: str, params: Sequence[str] = (),

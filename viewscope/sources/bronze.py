@@ -30,8 +30,21 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def _fit(col: Column, dtype: T.DataType) -> Column:
-    return col.try_cast(dtype) if not isinstance(dtype, T.StructType) else col.cast(dtype)
+def _fit(col: Column, dtype: T.DataType, stored: T.DataType | None = None) -> Column:
+    """``col`` in the declared type, null where it does not fit.
+
+    Numbers stored as floating point keep their digits when they are whole
+    (ids exported with nulls often are); a fraction does not fit an integer.
+    """
+    if isinstance(dtype, T.StructType):
+        return col.cast(dtype)
+    if isinstance(stored, T.FractionalType) and not isinstance(stored, T.DecimalType):
+        whole = F.when(col == F.floor(col), col.try_cast("decimal(38,0)"))
+        if isinstance(dtype, T.StringType):
+            return F.coalesce(whole.cast("string"), col.cast("string"))
+        if isinstance(dtype, T.IntegralType):
+            return whole.try_cast(dtype)
+    return col.try_cast(dtype)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
@@ -57,7 +70,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     for field in schema.fields:
         name = present.get(field.name.lower())
         src = F.col(f"`{name}`") if name else F.lit(None)
-        cols.append(_fit(src, field.dataType).alias(field.name))
+        held = stored.schema[name].dataType if name else None
+        cols.append(_fit(src, field.dataType, held).alias(field.name))
     cols += [F.col(k) for k in keep if k in stored.columns]
     return stored.select(*cols, F.col("_metadata.file_path").alias("_source_file"))
 
