@@ -95,3 +95,17 @@ def test_pivot_on_dates_and_url_parameters(spark):
     urls = spark.createDataFrame([("a.com/?source=",), ("a.com/?source=x_source=y",), ("a.com",)], "u string")
     assert [r[0] for r in urls.select(reshape.url_parameter("u", "source")).collect()] == [
         "", "x_source=y", None]
+
+
+def test_plan_mix_carries_states_forward(spark, tmp_path):
+    from viewscope.jobs import reports
+    day, at = lambda n: dt.date(2022, 3, n), lambda n: dt.datetime(2022, 3, n)
+    spark.createDataFrame([
+        (1, "A", "gold", " Active", at(1), day(1)), (2, "B", None, "active", at(1), day(1)),
+        (3, "A", "basic", "active", at(3), day(3)), (4, "A", "gold", "active", at(2), day(4)),
+        (5, "B", None, "cancelled", at(4), day(4))],
+        "update_id long, contract string, plan string, status string, updated_at timestamp, load_date date",
+    ).write.parquet(str(tmp_path / "contract_updates.parquet"))
+    assert rows(reports.daily_plan_mix(spark, str(tmp_path))) == sorted([
+        (day(1), "gold", 1), (day(1), None, 1), (day(3), "basic", 1), (day(3), None, 1),
+        (day(4), "basic", 1)], key=str)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewscope.functions import keyword_key, strict_date
+from viewscope.functions import keyword_key, strict_date, strip_space
 from viewscope.jobs.core import model, shared_model
 from viewscope.operators import reshape as r
 from viewscope.operators.dedup import desc_all, keep_first
@@ -254,7 +254,6 @@ def contract_status_changes(spark: SparkSession, root: str) -> DataFrame:
     buckets of time, so a contract with a very long feed is still spread
     over many tasks.
     """
-    from viewscope.functions import strip_space
     from viewscope.operators.windows import with_neighbour
     prepare(spark)
     feed = (RawTables(spark, root).contract_updates()
@@ -298,3 +297,35 @@ def search_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Da
                  F.count_distinct("keyword").alias("n_keywords"))
             .withColumn("duration_seconds",
                         (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6))
+
+
+def daily_plan_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Active contracts per plan on every load day.
+
+    A contract's state on a day is its latest update among all loaded so far.
+    Only changes of state are counted, one out of the old plan and one into
+    the new, and added up over the load days, so no contract is repeated for
+    the days on which nothing happened to it.
+    """
+    prepare(spark)
+    updates = RawTables(spark, root).contract_updates().filter(
+        "contract IS NOT NULL AND load_date IS NOT NULL")
+    active = F.coalesce(F.lower(strip_space("status")) == "active", F.lit(False))
+    state = F.struct("updated_at", "load_date", "update_id", "plan", active.alias("active"))
+    daily = updates.groupBy("contract", "load_date").agg(F.max(state).alias("s"))
+    so_far = Window.partitionBy("contract").orderBy("load_date")
+    daily = daily.withColumn("s", F.max("s").over(so_far)).withColumn("old", F.lag("s").over(so_far))
+    moves = F.array(F.struct(F.col("s.plan").alias("plan"), F.col("s.active").alias("counts"),
+                             F.lit(1).alias("change")),
+                    F.struct(F.col("old.plan").alias("plan"), F.col("old.active").alias("counts"),
+                             F.lit(-1).alias("change")))
+    changes = (daily.select("load_date", F.explode(moves).alias("m")).filter("m.counts")
+               .groupBy("load_date", F.col("m.plan").alias("plan"))
+               .agg(F.sum("m.change").alias("change")))
+    days = [r[0] for r in updates.select("load_date").distinct().collect()]
+    every_day = changes.select("plan").distinct().select(
+        F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("load_date"),
+        "plan", F.lit(0).cast("long").alias("change"))
+    total = F.sum("change").over(Window.partitionBy("plan").orderBy("load_date"))
+    return (changes.unionByName(every_day).groupBy("load_date", "plan").agg(F.sum("change").alias("change"))
+            .select("load_date", "plan", total.alias("active_contracts")).filter("active_contracts > 0"))
