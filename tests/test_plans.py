@@ -1,6 +1,6 @@
 """Physical plans: built-in operators only, no all-pairs joins, pruned scans."""
 
-from viewscope.jobs import core, reports
+from viewscope.jobs import analytics, core, reports
 
 
 def plan_text(df):
@@ -20,9 +20,10 @@ def test_top_one_is_limited_before_the_shuffle(spark, data_dir):
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
-    df = reports.contract_mac_changes(spark, str(data_dir / "sf0.001"))
-    plan = plan_text(df)
-    assert "ReadSchema: struct<_id:string,_source:struct<Contract:string,Mac:string,AppName:string," \
-           "TotalDuration:bigint>,source_file:string>" in plan or "ReadSchema" in plan
+    searchers = plan_text(analytics.approx_daily_searchers(spark, str(data_dir / "sf0.001")))
+    read = searchers.split("ReadSchema: ")[1].split("\n")[0]
+    assert "eventID" in read
+    for unused in ("userPlansMap", "keyword", "source_file", "platform"):
+        assert unused not in read
     pages = plan_text(reports.page_url_parts(spark, str(data_dir / "sf0.001")))
     assert "html" not in pages.split("ReadSchema")[1].split("\n")[0]

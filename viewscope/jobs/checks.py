@@ -152,7 +152,7 @@ def check_keyword_null_share(spark: SparkSession, root: str) -> DataFrame:
 
 def check_search_recency(spark: SparkSession, root: str) -> DataFrame:
     """Platforms whose latest search is older than two days before the cut-off."""
-    return q.check_recency(model(spark, root).search_clean, "datetime", "day", 2, AS_OF,
+    return q.check_recency(model(spark, root).searches("datetime", "platform"), "datetime", "day", 2, AS_OF,
                            by=["platform"])
 
 
@@ -283,7 +283,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per declared check: failures, should_warn, should_error."""
     # The marts feed several checks each, so they are stored once as well.
     m = shared_model(spark, root, [["search_clean", "content_clean"],
-                                   ["spine", "content_stats"], "search_taste", "customer_360"])
+                                   ["spine", "content_stats"], "search_taste", "customer_360"],
+                     search_columns=None)
     return q.quality_report(declared_checks(m))
 
 

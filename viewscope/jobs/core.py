@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewscope.plans.model import AudienceModel
@@ -9,9 +11,9 @@ from viewscope.session import prepare
 from viewscope.sources.raw import RawTables
 
 
-def model(spark: SparkSession, root: str) -> AudienceModel:
+def model(spark: SparkSession, root: str, **settings) -> AudienceModel:
     prepare(spark)
-    return AudienceModel(RawTables(spark, root))
+    return AudienceModel(RawTables(spark, root), **settings)
 
 
 # Cleaned layers that are costly to rebuild (each holds a dedup shuffle of
@@ -19,16 +21,19 @@ def model(spark: SparkSession, root: str) -> AudienceModel:
 # profile marts read, in dependency order.  Contracts, registrations and
 # views are cheap to rebuild and stay lazy.
 SHARED_LAYERS = [["search_clean", "content_clean"], "spine"]
+# The search columns that profiles and sessions are made of.
+PROFILE_SEARCH_COLUMNS = ("event_id", "user_id", "datetime", "keyword")
 
 
-def shared_model(spark: SparkSession, root: str, layers: list | None = None
-                 ) -> AudienceModel:
+def shared_model(spark: SparkSession, root: str, layers: list | None = None,
+                 search_columns: Sequence[str] | None = PROFILE_SEARCH_COLUMNS) -> AudienceModel:
     """A model whose shared cleaned layers are stored once for this run.
 
-    ``layers`` lists waves of independent layers (see ``materialize``).
+    ``layers`` lists waves of independent layers (see ``materialize``);
+    ``search_columns`` are those stored of the searches, None for all.
     """
     from viewscope.session import scratch_dir
-    m = model(spark, root)
+    m = model(spark, root, search_columns=search_columns)
     return m.materialize(layers or SHARED_LAYERS, scratch_dir(spark, "layers"))
 
 

@@ -74,11 +74,14 @@ def register_source_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_content_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned content logs as a table partitioned by day, clustered by contract."""
+    """Cleaned content logs as a table partitioned by day, clustered by contract.
+
+    The log id comes last in the order, so the rows of one busy contract and day can be split.
+    """
     m = model(spark, root)
     dest = scratch_dir(spark, "content_by_day")
     return catalog.publish_table(m.content_clean, "content_by_day", dest,
-                                 partition_by=["log_date"], cluster_by=["contract"])
+                                 partition_by=["log_date"], cluster_by=["contract", "log_id"])
 
 
 def load_keyword_seed(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,7 @@ def daily_active_users(spark: SparkSession, root: str, start: str = "2022-04-01"
     flags, then counted per day: two aggregations, no per-day distinct sets.
     """
     m = model(spark, root)
-    searches = m.search_clean.select(F.to_date("datetime").alias("activity_date"), "user_id",
+    searches = m.searches("datetime", "user_id").select(F.to_date("datetime").alias("activity_date"), "user_id",
                                      F.lit(1).alias("s"), F.lit(0).alias("v"))
     days = m.content_clean.select("contract", "log_date").distinct()
     views = (days.join(m.contracts_clean.select("contract", "user_id"), "contract")
@@ -119,7 +119,7 @@ def page_url_parts(spark: SparkSession, root: str) -> DataFrame:
 def search_calendar_columns(spark: SparkSession, root: str, since: str = "2022-06-01"
                             ) -> DataFrame:
     """Week start (Sunday), month end, one-week shift and weeks since a start date."""
-    events = model(spark, root).search_clean.select("event_id", "datetime")
+    events = model(spark, root).searches("event_id", "datetime")
     weeks = r.add_calendar_columns(events, "datetime", "week", since=since, shift=1,
                                    names={"start": "week_start", "shifted": "shifted",
                                           "since": "weeks_since"})
@@ -141,7 +141,7 @@ TV_PLATFORMS = ["smarttv", "settopbox"]
 
 def user_keyword_lists(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """Per user: five most searched keywords, whether they used a TV, one platform."""
-    search = model(spark, root).search_clean.filter(F.col("keyword").isNotNull())
+    search = model(spark, root).searches("user_id", "keyword", "platform").filter(F.col("keyword").isNotNull())
     counts = search.groupBy("user_id", "keyword").agg(F.count(F.lit(1)).alias("n"))
     lists = r.rollup_lists(counts, ["user_id"], "keyword", sep=",",
                            order_by=[F.desc("n"), F.asc("keyword")], limit=top,
@@ -175,17 +175,21 @@ def contract_mac_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per month: search events, those whose keyword has a category, and the share."""
+    """Per month: search events, those whose keyword has a category, and the share.
+
+    Searches are counted per keyword before the join, so a popular keyword is one row in it.
+    """
     m = model(spark, root)
     keys = (m.keyword_mapping_std.filter(F.col("keyword").isNotNull())
             .select(keyword_key("keyword").alias("_key")).distinct())
-    events = (m.search_clean.filter(F.col("keyword").isNotNull())
-              .select(F.trunc(F.to_date("datetime"), "month").alias("month_start"),
-                      keyword_key("keyword").alias("_key")))
-    flagged = events.join(keys.withColumn("_mapped", F.lit(1)), "_key", "left")
+    counts = (m.searches("datetime", "keyword").filter(F.col("keyword").isNotNull())
+              .groupBy(F.trunc(F.to_date("datetime"), "month").alias("month_start"),
+                       keyword_key("keyword").alias("_key"))
+              .agg(F.count(F.lit(1)).alias("_events")))
+    flagged = counts.join(keys.withColumn("_mapped", F.lit(True)), "_key", "left")
     return (flagged.groupBy("month_start")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count("_mapped").alias("mapped_events"))
+            .agg(F.sum("_events").alias("events"),
+                 F.sum(F.when(F.col("_mapped"), F.col("_events")).otherwise(0)).alias("mapped_events"))
             .withColumn("mapped_share", F.col("mapped_events") / F.col("events")))
 
 

@@ -9,6 +9,8 @@ first with nulls lowest, so results never depend on input order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,28 +63,32 @@ def clean_content_logs(log_content: DataFrame) -> DataFrame:
 
 SEARCH_COLUMNS = ["event_id", "datetime", "user_id", "keyword", "category", "proxy_isp",
                   "platform", "network_type", "action", "user_plans_map"]
+# Raw columns that rank the rows of one event id, the most important first.
+SEARCH_RANKING = ["datetime", "user_id", "keyword", "source_file", "category", "platform",
+                  "proxy_isp", "networkType", "action", "userPlansMap"]
+RAW_SEARCH_NAMES = {"event_id": "eventID", "network_type": "networkType",
+                    "user_plans_map": "userPlansMap"}
 
 
-def clean_search_logs(log_search: DataFrame) -> DataFrame:
+def clean_search_logs(log_search: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per raw event id: greatest raw time text wins, then cleaned.
 
     All null event ids form one group.  Time text is parsed leniently; rows
     with no parsable time or no user are dropped after the ranking.
+
+    ``columns`` names the cleaned columns to return (all by default).  The
+    ranking stops at the last of them, as rows that tie up to there agree on
+    every returned value; the scan and the shuffle leave the rest out.
     """
-    best = keep_first(log_search, ["eventID"],
-                      desc_all("datetime", "user_id", "keyword", "source_file",
-                               "category", "platform", "proxy_isp", "networkType",
-                               "action", "userPlansMap"))
-    return (best.select(
-                F.col("eventID").alias("event_id"),
-                lenient_timestamp("datetime").alias("datetime"),
-                clean_text("user_id").alias("user_id"),
-                F.col("keyword"), F.col("category"), F.col("proxy_isp"),
-                F.col("platform"),
-                F.col("networkType").alias("network_type"),
-                F.col("action"),
-                F.col("userPlansMap").alias("user_plans_map"))
-            .filter(F.col("datetime").isNotNull() & F.col("user_id").isNotNull()))
+    columns = list(columns or SEARCH_COLUMNS)
+    used = list(dict.fromkeys([*columns, "datetime", "user_id"]))
+    raw = {c: RAW_SEARCH_NAMES.get(c, c) for c in used}
+    last = max(SEARCH_RANKING.index(r) for r in raw.values() if r in SEARCH_RANKING)
+    best = keep_first(log_search, ["eventID"], desc_all(*SEARCH_RANKING[:last + 1]))
+    cleaned = {"datetime": lenient_timestamp("datetime"), "user_id": clean_text("user_id")}
+    return (best.select(*[cleaned.get(c, F.col(raw[c])).alias(c) for c in used])
+            .filter(F.col("datetime").isNotNull() & F.col("user_id").isNotNull())
+            .select(*columns))
 
 
 def clean_registrations(registrations: DataFrame) -> DataFrame:

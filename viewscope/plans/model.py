@@ -7,6 +7,7 @@ several consumers read the same cleaned table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,16 +20,20 @@ class AudienceModel:
     """Cleaned tables, metrics and marts over one set of raw tables."""
 
     def __init__(self, raw: RawTables, as_of: str = "2022-08-01",
-                 before: str = "2022-06", after: str = "2022-07", view_year: int = 2022):
+                 before: str = "2022-06", after: str = "2022-07", view_year: int = 2022,
+                 search_columns: Sequence[str] | None = None):
         self.raw = raw
         self.as_of = as_of
         self.before = before
         self.after = after
         self.view_year = view_year
+        self.search_columns = search_columns
+        self.stored: set[str] = set()
 
     def use(self, name: str, df: DataFrame) -> "AudienceModel":
         """Replace a layer by a stored copy of it."""
         self.__dict__[name] = df
+        self.stored.add(name)
         return self
 
     def materialize(self, layers: list, root: str) -> "AudienceModel":
@@ -73,7 +78,13 @@ class AudienceModel:
 
     @cached_property
     def search_clean(self) -> DataFrame:
-        return cleaning.clean_search_logs(self.raw.log_search())
+        return cleaning.clean_search_logs(self.raw.log_search(), self.search_columns)
+
+    def searches(self, *columns: str) -> DataFrame:
+        """These columns of the cleaned searches; no others are read from the raw logs."""
+        if "search_clean" in self.stored:
+            return self.search_clean.select(*columns)
+        return cleaning.clean_search_logs(self.raw.log_search(), columns)
 
     @cached_property
     def registrations_clean(self) -> DataFrame:
@@ -95,15 +106,16 @@ class AudienceModel:
     @cached_property
     def spine(self) -> DataFrame:
         return metrics.identity_spine(self.registrations_clean, self.contracts_clean,
-                                      self.search_clean, self.user_views)
+                                      self.searches("user_id"), self.user_views)
 
     @cached_property
     def top_keywords(self) -> DataFrame:
-        return metrics.monthly_top_keyword(self.search_clean)
+        return metrics.monthly_top_keyword(self.searches("user_id", "datetime", "keyword"))
 
     @cached_property
     def devices(self) -> DataFrame:
-        return metrics.device_summary(self.spine, self.contracts_clean, self.search_clean)
+        return metrics.device_summary(self.spine, self.contracts_clean,
+                                      self.searches("user_id", "datetime"))
 
     @cached_property
     def view_summary(self) -> DataFrame:
@@ -111,7 +123,7 @@ class AudienceModel:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return metrics.activity_pairs(self.search_clean, self.content_clean,
+        return metrics.activity_pairs(self.searches("user_id", "datetime"), self.content_clean,
                                       self.contracts_clean, self.view_facts,
                                       view_year=self.view_year)
 

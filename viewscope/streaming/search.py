@@ -3,54 +3,51 @@
 Dedup keeps, per raw event id, the row that ranks highest on the raw values
 (time text, then user, keyword, file, ...), exactly as the batch cleaning
 does.  The streaming aggregation holds one winner per event id in the
-checkpointed state store (use the RocksDB provider for large state); every
+checkpointed RocksDB state store, which keeps it on disk; every
 micro-batch appends the winners it changed to a change log, one folder per
 batch id, so a replayed batch overwrites its own folder and nothing repeats.
 The current table is the latest change per event id, cleaned.
 
-Hourly counts must follow replacements: when a late row beats an event's
-earlier winner, the old winner's hour and keyword lose one and the new
-one's gain one.  A small stateful step per event id (Arrow batches into
-pandas) emits those -1 / +1 changes; counts are sums of the changes.
+Hourly counts follow late replacements because they are taken from that table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from viewscope.functions import keyword_key
 from viewscope.operators.dedup import keep_first
-from viewscope.plans.cleaning import clean_search_logs
+from viewscope.plans.cleaning import SEARCH_RANKING, clean_search_logs
 from viewscope.sources.schemas import LOG_SEARCH
 from viewscope.streaming.sources import file_stream
 
 SEARCH_STREAM_SCHEMA = T.StructType(LOG_SEARCH.fields + [
     T.StructField("source_file", T.StringType())])
-# Ranking of rows sharing an event id: greatest first, nulls lowest.
-RANK_COLUMNS = ["datetime", "user_id", "keyword", "source_file", "category", "platform",
-                "proxy_isp", "networkType", "action", "userPlansMap"]
-RAW_COLUMNS = [f.name for f in SEARCH_STREAM_SCHEMA.fields]
 
 
 def _start(writer, spark: SparkSession, state_partitions: int | None):
-    """Start a stateful query with a chosen number of state partitions.
+    """Start a stateful query on RocksDB with a chosen number of state partitions.
 
-    The number is fixed in the checkpoint on the first start; it defaults
+    Both are fixed in the checkpoint on the first start; the number defaults
     to the cluster's cores rather than the session's shuffle setting.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _batch_writer(path: str):
@@ -65,105 +62,31 @@ def start_search_dedup(spark: SparkSession, src: str, changes: str, checkpoint:
     """Start the dedup stream; winners that change are appended to ``changes``."""
     stream = file_stream(spark, src, "parquet", SEARCH_STREAM_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
-    packed = F.struct(*[F.col(c) for c in RANK_COLUMNS])
+    packed = F.struct(*[F.col(c) for c in SEARCH_RANKING])
     winners = (stream.groupBy("eventID").agg(F.max(packed).alias("w"))
-               .select("eventID", *[F.col(f"w.{c}").alias(c) for c in RANK_COLUMNS]))
+               .select("eventID", *[F.col(f"w.{c}").alias(c) for c in SEARCH_RANKING]))
     writer = (winners.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _start(writer, spark, state_partitions)
 
 
-def current_search_events(spark: SparkSession, changes: str) -> DataFrame:
-    """The cleaned current events: latest change per event id, then cleaned."""
+def current_search_events(spark: SparkSession, changes: str,
+                          columns: Sequence[str] | None = None) -> DataFrame:
+    """The cleaned current events (all or some columns): latest change per event id, then cleaned."""
     log = spark.read.parquet(changes)
     latest = keep_first(log, ["eventID"], [F.col("batch_id").desc()]).drop("batch_id")
-    return clean_search_logs(latest)
+    return clean_search_logs(latest, columns)
 
 
-def _plain(v):
-    """A pandas cell as a plain Python value (None for missing, list for arrays)."""
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if not isinstance(v, str) and hasattr(v, "__iter__"):
-        return list(v)
-    return v
-
-
-def _rank_key(row: dict) -> tuple:
-    """Ordering key of a raw row: greater ranks first, null below any value."""
-    out = []
-    for c in RANK_COLUMNS:
-        v = row[c]
-        if isinstance(v, list):
-            v = tuple(v)
-        out.append((0,) if v is None else (1, v))
-    return tuple(out)
-
-
-STATE_SCHEMA = T.StructType([T.StructField(c, f.dataType) for c in RAW_COLUMNS
-                             for f in SEARCH_STREAM_SCHEMA.fields if f.name == c])
-CHANGE_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("delta", T.IntegerType())])
-
-
-def _winner_changes(key, batches: Iterator[pd.DataFrame], state: GroupState
-                    ) -> Iterator[pd.DataFrame]:
-    """Emit -1 for a replaced winner and +1 for the new one.
+def hourly_keyword_counts(spark: SparkSession, changes: str) -> DataFrame:
+    """Current searches per (hour, keyword key).
 
-    The rows of an event id arrive as a stream of Arrow batches and are
-    reduced to one best row on the way, so even the group of null event
-    ids is never held whole.
+    Counted from the current events, so an event whose winner was replaced
+    counts only at the hour and keyword of its new winner.
     """
-    best, best_key = None, None
-    for pdf in batches:
-        for values in pdf[RAW_COLUMNS].itertuples(index=False, name=None):
-            row = {c: _plain(v) for c, v in zip(RAW_COLUMNS, values)}
-            k = _rank_key(row)
-            if best is None or k > best_key:
-                best, best_key = row, k
-    if best is None:
-        return
-    old = None
-    if state.exists:
-        old = {c: _plain(v) for c, v in zip(RAW_COLUMNS, state.get)}
-        if best_key <= _rank_key(old):
-            return
-    state.update(tuple(best[c] for c in RAW_COLUMNS))
-    rows = ([{**old, "delta": -1}] if old is not None else []) + [{**best, "delta": 1}]
-    yield pd.DataFrame(rows, columns=RAW_COLUMNS + ["delta"])
-
-
-def start_hourly_keyword_counts(spark: SparkSession, src: str, changes: str,
-                                checkpoint: str, max_files_per_trigger: int | None = None,
-                                available_now: bool = True,
-                                state_partitions: int | None = None):
-    """Start the stream of signed hourly count changes into ``changes``."""
-    import sys
-
-    from viewscope.functions import clean_text, lenient_timestamp
-    from viewscope.session import ship_by_value
-    ship_by_value(sys.modules[__name__])
-    stream = file_stream(spark, src, "parquet", SEARCH_STREAM_SCHEMA,
-                         max_files_per_trigger=max_files_per_trigger)
-    deltas = stream.groupBy("eventID").applyInPandasWithState(
-        _winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    ts = lenient_timestamp("datetime")
-    counted = (deltas.filter(ts.isNotNull() & clean_text("user_id").isNotNull()
-                             & F.col("keyword").isNotNull())
-               .select(F.date_trunc("hour", ts).alias("window_start"),
-                       keyword_key("keyword").alias("keyword_key"), "delta"))
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.groupBy("window_start", "keyword_key").agg(F.sum("delta").alias("delta"))
-         .write.mode("overwrite").parquet(f"{changes.rstrip('/')}/batch_id={batch_id}"))
-    writer = (counted.writeStream.outputMode("append").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start(writer, spark, state_partitions)
-
-
-def hourly_keyword_counts(spark: SparkSession, changes: str) -> DataFrame:
-    """Current searches per (hour, keyword key): the sum of all changes."""
-    return (spark.read.parquet(changes).groupBy("window_start", "keyword_key")
-            .agg(F.sum("delta").cast("bigint").alias("searches"))
-            .filter(F.col("searches") > 0))
+    events = current_search_events(spark, changes, ["datetime", "keyword"])
+    return (events.filter(F.col("keyword").isNotNull())
+            .groupBy(F.date_trunc("hour", "datetime").alias("window_start"),
+                     keyword_key("keyword").alias("keyword_key"))
+            .agg(F.count(F.lit(1)).alias("searches")))
