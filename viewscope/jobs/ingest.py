@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.jobs.core import model
+from viewscope.jobs.core import model, shared_model
 from viewscope.session import prepare, scratch_dir
 from viewscope.sources import bronze, catalog
 from viewscope.sources.raw import RAW_TABLES, RawTables, table_path
@@ -84,6 +84,19 @@ def publish_content_by_day(spark: SparkSession, root: str) -> DataFrame:
                                  partition_by=["log_date"], cluster_by=["contract", "log_id"])
 
 
+def publish_profiles_by_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profiles as a table partitioned by 30-day ranges of days since last activity.
+
+    ``recency_from`` is the first day of the range; users without activity in
+    the last 120 days share the null partition.
+    """
+    profiles = shared_model(spark, root).customer_360
+    return catalog.publish_table(
+        profiles, "profiles_by_recency", scratch_dir(spark, "profiles_by_recency"),
+        partition_by=["recency_from"], cluster_by=["user_id"],
+        partition_ranges={"recency_from": ("days_since_last_activity", 0, 120, 30)})
+
+
 def load_keyword_seed(spark: SparkSession, root: str) -> DataFrame:
     """The keyword map written as delimited text, loaded back as a typed seed table."""
     prepare(spark)

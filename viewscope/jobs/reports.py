@@ -333,3 +333,69 @@ def daily_plan_mix(spark: SparkSession, root: str) -> DataFrame:
     total = F.sum("change").over(Window.partitionBy("plan").orderBy("load_date"))
     return (changes.unionByName(every_day).groupBy("load_date", "plan").agg(F.sum("change").alias("change"))
             .select("load_date", "plan", total.alias("active_contracts")).filter("active_contracts > 0"))
+
+
+def registrations_by_quarter(spark: SparkSession, root: str, start: str = "2019-01-01",
+                             end: str = "2022-07-01") -> DataFrame:
+    """Newly registered users per quarter and their running total.
+
+    Quarters without registrations are listed too; registration texts that
+    are no valid date count nowhere.
+    """
+    users = model(spark, root).registrations_clean.filter(F.col("user_id").isNotNull())
+    new = (users.groupBy(F.trunc(strict_date("created_date"), "quarter").alias("quarter_start"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    quarters = r.date_spine(spark, "quarter", start, end).withColumnRenamed(
+        "date_quarter", "quarter_start")
+    return (quarters.join(new, "quarter_start", "left")
+            .select("quarter_start", F.coalesce("n", F.lit(0)).alias("new_users"))
+            .withColumn("total_users", F.sum("new_users").over(Window.orderBy("quarter_start"))))
+
+
+def monthly_title_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Titles ranked by their number of viewers in each month, with the rank of the month before.
+
+    Ranks come from the number of titles at each audience size, a short list,
+    so a month's titles are never sorted in one task.
+    """
+    titles = (model(spark, root).view_facts.groupBy("report_month", "content_name")
+              .agg(F.count_distinct("user_id").alias("viewers"),
+                   F.sum(F.coalesce("total_view", F.lit(0))).alias("total_views")))
+    above = (Window.partitionBy("report_month").orderBy(F.desc("viewers"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = titles.groupBy("report_month", "viewers").agg(F.count(F.lit(1)).alias("n")).select(
+        "report_month", "viewers",
+        (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    months = Window.partitionBy("content_name").orderBy("report_month")
+    followed = F.lag("report_month").over(months) == F.col("report_month") - 1
+    return titles.join(ranks, ["report_month", "viewers"]).select(
+        "report_month", "content_name", "viewers", "total_views", "rank",
+        F.when(followed, F.lag("rank").over(months)).alias("previous_rank"))
+
+
+def monthly_subscriber_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts gained and lost per month, and the churn rate.
+
+    A contract's state at the end of a month is its latest update so far.
+    Only changes of state are counted and added up over the months.
+    """
+    prepare(spark)
+    updates = RawTables(spark, root).contract_updates().filter(
+        "contract IS NOT NULL AND updated_at IS NOT NULL")
+    active = F.coalesce(F.lower(strip_space("status")) == "active", F.lit(False)).alias("active")
+    month = F.trunc("updated_at", "month").alias("month_start")
+    ends = updates.groupBy("contract", month).agg(
+        F.max(F.struct("updated_at", "load_date", "update_id", active))["active"].alias("active"))
+    before = F.lag("active", 1, False).over(Window.partitionBy("contract").orderBy("month_start"))
+    moves = ends.withColumn("before", before).groupBy("month_start").agg(
+        F.count_if(F.expr("active AND NOT before")).alias("gained"),
+        F.count_if(F.expr("before AND NOT active")).alias("lost"))
+    every_month = (moves.agg(F.min("month_start").alias("a"), F.max("month_start").alias("b"))
+                   .filter("a IS NOT NULL")
+                   .select(F.explode(F.expr("sequence(a, b, INTERVAL 1 MONTH)")).alias("month_start")))
+    at_end = F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("month_start"))
+    return (every_month.join(moves, "month_start", "left").na.fill(0, ["gained", "lost"])
+            .withColumn("active_end", at_end)
+            .withColumn("active_start", F.expr("active_end - gained + lost"))
+            .select("month_start", "active_start", "gained", "lost", "active_end",
+                    F.expr("lost / nullif(active_start, 0)").alias("churn_rate")))

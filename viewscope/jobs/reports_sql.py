@@ -1,6 +1,8 @@
 """Reference SQL of the report jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import ACTIVITY, NULL_TOKEN, UPDATES_UTC, strip_sql, with_clean
+from viewscope.jobs.sql_common import (
+    ACTIVITY, NULL_TOKEN, STRICT_DATE_CREATED, UPDATES_UTC, strip_sql, with_clean,
+)
 
 CONTRACT_DEVICE_KEYS_SQL = f"""
 SELECT contract, mac,
@@ -196,3 +198,50 @@ SELECT user_id, session_start, max("datetime") AS session_end, count(*) AS n_eve
        count(DISTINCT keyword) AS n_keywords,
        (epoch_us(max("datetime")) - epoch_us(session_start)) / 1e6 AS duration_seconds
 FROM carried GROUP BY 1, 2"""
+
+REGISTRATIONS_BY_QUARTER_SQL = with_clean(f"""
+dated AS (SELECT {STRICT_DATE_CREATED} AS d FROM clean_regs u WHERE user_id IS NOT NULL)""") + """
+SELECT CAST(q AS DATE) AS quarter_start,
+       (SELECT count(*) FROM dated WHERE d >= q AND d < q + INTERVAL 3 MONTH) AS new_users,
+       (SELECT count(*) FROM dated WHERE d >= DATE '2019-01-01' AND d < q + INTERVAL 3 MONTH) AS total_users
+FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2022-07-01', INTERVAL 3 MONTH) AS quarters(q)"""
+
+MONTHLY_TITLE_RANKING_SQL = with_clean("""
+titles AS (
+  SELECT report_month, content_name, count(DISTINCT user_id) AS viewers,
+         CAST(sum(coalesce(total_view, 0)) AS BIGINT) AS total_views
+  FROM view_facts GROUP BY 1, 2
+)""", """
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY report_month ORDER BY viewers DESC) AS INTEGER) AS rank
+  FROM titles
+)""") + """
+SELECT r.*, p.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked p
+  ON p.content_name = r.content_name AND p.report_month = r.report_month - 1"""
+
+MONTHLY_SUBSCRIBER_CHURN_SQL = f"""
+WITH feed AS (SELECT * FROM {UPDATES_UTC} WHERE contract IS NOT NULL AND updated_at IS NOT NULL),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(updated_at)), max(updated_at),
+                                INTERVAL 1 MONTH)) AS m FROM feed
+),
+instants AS (SELECT m AS t FROM months UNION SELECT m + INTERVAL 1 MONTH FROM months),
+subscribed AS (
+  SELECT t, contract FROM (
+    SELECT t, contract, status, row_number() OVER (
+             PARTITION BY t, contract ORDER BY updated_at DESC, load_date DESC, update_id DESC) AS rn
+    FROM instants JOIN feed ON updated_at < t)
+  WHERE rn = 1 AND lower({strip_sql('status')}) = 'active'
+),
+counted AS (
+  SELECT m, count(a.contract) AS active_start, count(b.contract) AS active_end,
+         count(*) FILTER (WHERE a.contract IS NULL AND b.contract IS NOT NULL) AS gained,
+         count(*) FILTER (WHERE b.contract IS NULL AND a.contract IS NOT NULL) AS lost
+  FROM months CROSS JOIN (SELECT DISTINCT contract FROM feed) c
+  LEFT JOIN subscribed a ON a.t = m AND a.contract = c.contract
+  LEFT JOIN subscribed b ON b.t = m + INTERVAL 1 MONTH AND b.contract = c.contract
+  GROUP BY m
+)
+SELECT CAST(m AS DATE) AS month_start, active_start, gained, lost, active_end,
+       lost / nullif(active_start, 0) AS churn_rate FROM counted"""

@@ -211,8 +211,14 @@ def microbatch_slices(start: str, end: str, grain: str = "day") -> list[tuple[st
 
 
 def microbatch_load(target: DataFrame, source: DataFrame, event_time: str, start: str,
-                    end: str, grain: str = "day") -> DataFrame:
-    """Reload the time slices in [start, end): target rows outside, source rows inside."""
+                    end: str, grain: str = "day", partition_grain: str | None = None) -> DataFrame:
+    """Reload the time slices in [start, end): target rows outside, source rows inside.
+
+    A target partitioned by time names its ``partition_grain``; slices of
+    another size would replace parts of partitions and are refused.
+    """
+    if partition_grain not in (None, grain):
+        raise ValueError(f"slices of one {grain} do not fit partitions of one {partition_grain}")
     lo = F.lit(start).cast("timestamp")
     hi = F.lit(end).cast("timestamp")
     inside = (F.col(event_time) >= lo) & (F.col(event_time) < hi)

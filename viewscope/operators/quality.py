@@ -201,7 +201,7 @@ def check_recency(df: DataFrame, col: str, unit: str, n: int,
 
 
 def check_sequential(df: DataFrame, col: str, step: int = 1, unit: str | None = None,
-                     by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+                     by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Rows whose ``col`` is not the previous value plus ``step``.
 
     The previous value is the preceding row in ``col`` order within each
@@ -221,7 +221,7 @@ def check_sequential(df: DataFrame, col: str, step: int = 1, unit: str | None =
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, by: Sequence[str] = (),
                            gaps: str = "allowed", zero_length: bool = False,
-                           open_upper: bool = False, buckets: int = 64) -> DataFrame:
+                           open_upper: bool = False, buckets: int | None = None) -> DataFrame:
     """Ranges that are inverted, empty (unless allowed) or badly joined to the next.
 
     Rows are ordered by (lower, upper) per group.  ``gaps``: ``allowed``
@@ -335,40 +335,48 @@ class RowCheck:
 
     Row checks over the same table are counted together in one aggregation
     pass by ``quality_report``.  With ``distinct_of`` the failures are the
-    distinct values of that column among the violating rows.
+    distinct values of that column among the violating rows.  With ``where``
+    only the rows that meet it are checked.
     """
 
     name: str
     frame: DataFrame
     condition: Column
     distinct_of: str | None = None
+    where: Column | str | None = None
+
+    def fails(self) -> Column:
+        if self.where is None:
+            return self.condition
+        return self.condition & (F.expr(self.where) if isinstance(self.where, str) else self.where)
 
     def violations(self) -> DataFrame:
-        bad = self.frame.filter(self.condition)
+        bad = self.frame.filter(self.fails())
         if self.distinct_of:
             return (bad.groupBy(F.col(self.distinct_of).alias("value_field"))
                     .agg(F.count(F.lit(1)).alias("n_records")))
         return bad
 
 
-def not_null_check(name: str, df: DataFrame, col: str) -> RowCheck:
-    return RowCheck(name, df, F.col(col).isNull())
+def not_null_check(name: str, df: DataFrame, col: str, where: Column | str | None = None) -> RowCheck:
+    return RowCheck(name, df, F.col(col).isNull(), where=where)
 
 
-def accepted_values_check(name: str, df: DataFrame, col: str, values: Iterable) -> RowCheck:
+def accepted_values_check(name: str, df: DataFrame, col: str, values: Iterable,
+                          where: Column | str | None = None) -> RowCheck:
     return RowCheck(name, df, F.col(col).isNotNull() & ~F.col(col).isin(list(values)),
-                    distinct_of=col)
+                    distinct_of=col, where=where)
 
 
 def accepted_range_check(name: str, df: DataFrame, col: str, min_value=None, max_value=None,
-                         inclusive: bool = True) -> RowCheck:
+                         inclusive: bool = True, where: Column | str | None = None) -> RowCheck:
     v = F.col(col)
     ok = F.lit(True)
     if min_value is not None:
         ok = ok & ((v >= F.lit(min_value)) if inclusive else (v > F.lit(min_value)))
     if max_value is not None:
         ok = ok & ((v <= F.lit(max_value)) if inclusive else (v < F.lit(max_value)))
-    return RowCheck(name, df, ~ok)
+    return RowCheck(name, df, ~ok, where=where)
 
 
 def _check_counts(checks: Sequence) -> DataFrame:
@@ -387,10 +395,10 @@ def _check_counts(checks: Sequence) -> DataFrame:
         aggs = []
         for i, c in enumerate(group):
             if c.distinct_of:
-                aggs.append(F.count_distinct(F.when(c.condition, F.col(c.distinct_of)))
+                aggs.append(F.count_distinct(F.when(c.fails(), F.col(c.distinct_of)))
                             .alias(f"c{i}"))
             else:
-                aggs.append(F.count_if(c.condition).alias(f"c{i}"))
+                aggs.append(F.count_if(c.fails()).alias(f"c{i}"))
         row = group[0].frame.agg(*aggs)
         pairs = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
                                    F.col(f"c{i}").cast("bigint").alias("failures"))

@@ -105,20 +105,28 @@ def union_relations(relations: Mapping[str, DataFrame], include: Sequence[str] =
     return out
 
 
-def union_by_pattern(spark: SparkSession, table_like: str, database: str | None = None,
+def _like(pattern: str) -> re.Pattern:
+    """A case-insensitive LIKE pattern as a regular expression."""
+    return re.compile(re.escape(pattern).replace("%", ".*").replace("_", "."), re.IGNORECASE)
+
+
+def union_by_pattern(spark: SparkSession, table_like: str, database_like: str | None = None,
                      exclude: str = "", source_column: str = "_source_relation") -> DataFrame:
-    """Stack every catalog table whose name matches a LIKE pattern (case-insensitive)."""
-    like = re.compile("^" + re.escape(table_like.lower()).replace("%", ".*").replace("_", ".")
-                      + "$")
-    skip = (re.compile("^" + re.escape(exclude.lower()).replace("%", ".*").replace("_", ".")
-                       + "$") if exclude else None)
-    names = sorted(t.name for t in spark.catalog.listTables(database)
-                   if like.match(t.name.lower()) and not (skip and skip.match(t.name.lower())))
+    """Stack every catalog table whose name matches a LIKE pattern (case-insensitive).
+
+    ``database_like`` is such a pattern for the tables' databases; without it
+    the current database is searched.  ``exclude`` leaves out matching tables.
+    """
+    databases = ([None] if database_like is None else
+                 sorted(d.name for d in spark.catalog.listDatabases()
+                        if _like(database_like).fullmatch(d.name)))
+    names = [f"{d}.{t.name}" if d else t.name for d in databases
+             for t in sorted(spark.catalog.listTables(d), key=lambda t: t.name)
+             if _like(table_like).fullmatch(t.name) and not _like(exclude).fullmatch(t.name)
+             and not (d and t.isTemporary)]
     if not names:
         raise ValueError(f"no table matches {table_like!r}")
-    prefix = f"{database}." if database else ""
-    return union_relations({n: spark.table(prefix + n) for n in names},
-                           source_column=source_column)
+    return union_relations({n: spark.table(n) for n in names}, source_column=source_column)
 
 
 def select_star(df: DataFrame, exclude: Sequence[str] = (), prefix: str = "",
@@ -151,29 +159,32 @@ def column_values(df: DataFrame, col: str, limit: int | None = None,
     return out
 
 
+MONTHS = {"month": 1, "quarter": 3, "year": 12}
+DAYS = {"day": 1, "week": 7}
+
+
 def date_spine(spark: SparkSession, unit: str, start, end) -> DataFrame:
-    """One row per period from ``start`` up to ``end`` (excluded), column ``date_<unit>``."""
-    start_d = _dt.date.fromisoformat(str(start)[:10])
-    end_d = _dt.date.fromisoformat(str(end)[:10])
+    """One row per period from ``start`` up to ``end`` (excluded), column ``date_<unit>``.
+
+    Units are hour (timestamps), day, week, month, quarter and year (dates).
+    """
     unit = unit.lower()
-    if unit == "day":
-        n, days, months = (end_d - start_d).days, 1, 0
-    elif unit == "week":
-        n, days, months = -(-(end_d - start_d).days // 7), 7, 0
-    elif unit == "month":
-        n, days, months = (end_d.year - start_d.year) * 12 + end_d.month - start_d.month + 1, 0, 1
-    elif unit == "year":
-        n, days, months = end_d.year - start_d.year + 1, 0, 12
+    name = f"date_{unit}"
+    if unit == "hour":
+        first, last = (_dt.datetime.fromisoformat(str(d)) for d in (start, end))
+        hours = -(-(last - first) // _dt.timedelta(hours=1))
+        step = F.timestamp_add("HOUR", F.col("id").cast("int"), F.lit(str(first)).cast("timestamp"))
+        return spark.range(max(hours, 0)).select(step.alias(name))
+    first, last = (_dt.date.fromisoformat(str(d)[:10]) for d in (start, end))
+    if unit in DAYS:
+        n = -(-(last - first).days // DAYS[unit])
+        step = F.date_add(F.lit(first), (F.col("id") * DAYS[unit]).cast("int"))
+    elif unit in MONTHS:
+        n = ((last.year - first.year) * 12 + last.month - first.month) // MONTHS[unit] + 1
+        step = F.add_months(F.lit(first), (F.col("id") * MONTHS[unit]).cast("int"))
     else:
         raise ValueError(f"unsupported unit {unit}")
-
-    def step(i: Column) -> Column:
-        if months:
-            return F.add_months(F.lit(start_d), (i * months).cast("int"))
-        return F.date_add(F.lit(start_d), (i * days).cast("int"))
-
-    out = spark.range(max(n, 0)).select(step(F.col("id")).alias(f"date_{unit}"))
-    return out.filter(F.col(f"date_{unit}") < F.lit(end_d))
+    return spark.range(max(n, 0)).select(step.alias(name)).filter(F.col(name) < F.lit(last))
 
 
 def number_series(spark: SparkSession, n: int) -> DataFrame:

@@ -10,53 +10,69 @@ the neighbouring bucket through a small per-bucket summary.
 
 from __future__ import annotations
 
+import math
+import os
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BUCKET = "__bucket"
+_KEY = "__key"
 _POS = "__pos"
+# Bytes of a text that take part in the choice of its bucket.
+TEXT_BYTES = 6
 
 
 def _numeric_key(df: DataFrame, col: str) -> Column:
+    """A number that never falls while ``col`` rises; null for null.
+
+    Texts are read as a number from the bytes after their common prefix.
+    """
     dtype = df.schema[col].dataType
     if isinstance(dtype, T.DateType):
         return F.unix_date(F.col(col)).cast("double")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(F.col(col).cast("timestamp")).cast("double")
-    if isinstance(dtype, T.NumericType):
+    if isinstance(dtype, (T.NumericType, T.BooleanType)):
         return F.col(col).cast("double")
-    return None
+    if isinstance(dtype, T.StringType):
+        low, high = df.agg(F.min(col), F.max(col)).first()
+        shared = len(os.path.commonprefix([(low or "").encode(), (high or "").encode()]))
+        rest = F.hex(F.substring(F.col(col).cast("binary"), shared + 1, TEXT_BYTES))
+        return F.conv(F.rpad(rest, 2 * TEXT_BYTES, "0"), 16, 10).cast("double")
+    raise TypeError(f"cannot order by column {col} of type {dtype.simpleString()}")
 
 
-def add_range_bucket(df: DataFrame, col: str, buckets: int = 64,
-                     rel_error: float = 0.01) -> DataFrame:
+def add_range_bucket(df: DataFrame, col: str, buckets: int | None = None) -> DataFrame:
     """Add ``__bucket``: the range bucket of ``col`` at approximate quantiles.
 
     Equal values always share a bucket, and buckets follow the value order.
-    The boundaries only balance work, never decide results, so a coarse
-    quantile sketch is enough.  Non-numeric order columns, or
-    ``buckets <= 1``, give one bucket.
+    The boundaries only balance work, never decide results, so an approximate
+    quantile sketch is enough.  There are as many ``buckets`` as shuffle
+    partitions unless their number is given.
     """
-    key = _numeric_key(df, col)
-    if key is None or buckets <= 1:
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if buckets == 1:
         return df.withColumn(_BUCKET, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("__key", key)
-    bounds = sorted({b for b in keyed.approxQuantile("__key", probs, rel_error)
-                     if b is not None})
+    keyed = df.withColumn(_KEY, _numeric_key(df, col))
+    bounds = sorted(b for b in set(keyed.approxQuantile(_KEY, probs, 0.5 / buckets))
+                    if math.isfinite(b))
     if not bounds:
-        return keyed.drop("__key").withColumn(_BUCKET, F.lit(0))
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    bucket = F.size(F.filter(arr, lambda b: b <= F.col("__key")))
-    return keyed.withColumn(_BUCKET, F.when(F.col("__key").isNotNull(), bucket)).drop("__key")
+        return keyed.drop(_KEY).withColumn(_BUCKET, F.lit(0))
+    cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=_KEY, outputCol=_BUCKET,
+                     handleInvalid="keep")
+    return (cut.transform(keyed)
+            .withColumn(_BUCKET, F.when(F.col(_KEY).isNotNull(), F.col(_BUCKET).cast("int")))
+            .drop(_KEY))
 
 
 def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str],
                    values: Sequence[str], direction: str = "previous",
-                   prefix: str | None = None, buckets: int = 64) -> DataFrame:
+                   prefix: str | None = None, buckets: int | None = None) -> DataFrame:
     """Add the previous (``lag``) or next (``lead``) row's ``values``.
 
     Rows are ordered by ``order`` (ascending, nulls first) within each ``by``
@@ -101,7 +117,7 @@ def with_neighbour(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
 
 def running_max(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str,
-                name: str, buckets: int = 64) -> DataFrame:
+                name: str, buckets: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` over each row and all rows before it.
 
     Rows are ordered by ``order`` within each ``by`` group.  The running
