@@ -66,3 +66,16 @@ def test_refresh_marts_matches_direct_build(spark, golden_root, tmp_path):
     again = refresh_marts(spark, golden_root, str(tmp_path / "out"))
     assert _rows(again.customer_360) == _expected(golden.CUSTOMER_360)
     assert again.quality.count() == 48
+
+
+def test_search_conversion_counts_episodes_watched_in_june(spark, tmp_path):
+    from viewscope.jobs import reports
+    root = golden.write_golden_tables(spark, str(tmp_path))
+    # Made-up titles: an episode watched in June, the title itself in May, a longer word.
+    spark.createDataFrame(
+        [("u1", "NARUTO - Tap 1 - B", "home", 1, "thang6"), ("u6", " naruto", "home", 1, "thang5"),
+         ("u5", "xyzw", "home", 1, "thang6")],
+        "user_id string, contentName string, screenName string, TotalView bigint, month string",
+    ).write.mode("overwrite").parquet(f"{root}/monthly_views.parquet")
+    assert _rows(reports.search_conversion(spark, root)) == [
+        ("bong da", 1, False, 0), ("naruto", 2, True, 1), ("xyz", 1, False, 0)]

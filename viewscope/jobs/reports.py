@@ -399,3 +399,30 @@ def monthly_subscriber_churn(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("active_start", F.expr("active_end - gained + lost"))
             .select("month_start", "active_start", "gained", "lost", "active_end",
                     F.expr("lost / nullif(active_start, 0)").alias("churn_rate")))
+
+
+def search_conversion(spark: SparkSession, root: str, month: str = "2022-06-01") -> DataFrame:
+    """Which keywords of a month name a title, and how many searchers then watched it.
+
+    A keyword names a title that equals it or that goes on after it with
+    `` - ``, as episodes do.  Every title therefore lists the few keywords
+    that could name it, and all comparisons are joins on equal values.
+    """
+    m = model(spark, root)
+    first = F.lit(month).cast("date")
+    searched = (m.searches("datetime", "user_id", "keyword")
+                .filter(F.trunc("datetime", "month") == first)
+                .select(keyword_key("keyword").alias("keyword_key"), "user_id")
+                .filter(F.col("keyword_key") != "").distinct())
+    views = m.view_facts.select("user_id", "report_month", keyword_key("content_name").alias("title"))
+    names = F.explode(F.expr(
+        "array_append(transform(filter(sequence(1, length(title)), i -> substr(title, i, 3) = ' - '),"
+        " i -> left(title, i - 1)), title)")).alias("keyword_key")
+    catalogue = (views.select("title").distinct().select(names).distinct()
+                 .withColumn("_named", F.lit(True)))
+    watched = (views.filter(F.col("report_month") == F.month(first)).select("user_id", "title")
+               .distinct().select("user_id", names).distinct().withColumn("_watched", F.lit(True)))
+    keywords = searched.join(watched, ["keyword_key", "user_id"], "left").groupBy("keyword_key").agg(
+        F.count(F.lit(1)).alias("searchers"), F.count("_watched").alias("watchers"))
+    return keywords.join(catalogue, "keyword_key", "left").select(
+        "keyword_key", "searchers", F.coalesce("_named", F.lit(False)).alias("in_catalogue"), "watchers")

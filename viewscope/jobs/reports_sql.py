@@ -245,3 +245,25 @@ counted AS (
 )
 SELECT CAST(m AS DATE) AS month_start, active_start, gained, lost, active_end,
        lost / nullif(active_start, 0) AS churn_rate FROM counted"""
+
+SEARCH_CONVERSION_SQL = with_clean(f"""
+searched AS (
+  SELECT DISTINCT lower({strip_sql('keyword')}) AS keyword_key, user_id FROM clean_search
+  WHERE date_trunc('month', "datetime") = DATE '2022-06-01' AND {strip_sql('keyword')} <> ''
+)""", f"""
+seen AS (
+  SELECT DISTINCT lower({strip_sql('content_name')}) AS title, user_id, report_month FROM view_facts
+)""", """
+named AS (
+  SELECT keyword_key, title FROM (SELECT DISTINCT keyword_key FROM searched)
+  JOIN (SELECT DISTINCT title FROM seen)
+    ON title = keyword_key OR starts_with(title, keyword_key || ' - ')
+)""", """
+watched AS (
+  SELECT DISTINCT keyword_key, user_id FROM named JOIN seen USING (title) WHERE report_month = 6
+)""") + """
+SELECT s.keyword_key, count(*) AS searchers,
+       s.keyword_key IN (SELECT keyword_key FROM named) AS in_catalogue,
+       count(w.user_id) AS watchers
+FROM searched s LEFT JOIN watched w ON w.keyword_key = s.keyword_key AND w.user_id = s.user_id
+GROUP BY s.keyword_key"""
