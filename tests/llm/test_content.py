@@ -55,6 +55,16 @@ def test_exchanged_values_are_recognised_and_mixed_ones_not(spark):
     assert decontamination.drop_benchmark_texts(docs, benchmark).count() == 4
 
 
+def test_copies_in_other_letter_case_are_recognised(spark):
+    item = "Tom meets Ann and Eve in Rome where Tom buys 12 apples for Ann and 30 pears for Eve"
+    docs = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item.title()),
+                                  (4, item.upper().replace("12", "75"))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r["doc_id"]: (r["share"], r["altered"])
+           for r in decontamination.find_benchmark_texts(docs, benchmark).collect()}
+    assert got == {1: (1.0, False), 2: (1.0, False), 3: (1.0, False), 4: (1.0, True)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     random = np.random.default_rng(2)

@@ -5,7 +5,9 @@ scheme away.  So texts are compared as templates: numbers, names and units
 are replaced by placeholders of their type.  Windows of template words are
 hash-joined with those of the benchmark.  A window then counts only if its
 slots were filled consistently: where the benchmark repeats a value, the
-document has to repeat its own.
+document has to repeat its own.  Names are told by their capital, which a copy
+in other letter case lacks; so windows are also compared with names spelled
+out and letter case ignored.
 
 The tasks that read the documents know the hashes of the benchmark's windows,
 in blocks of bounded size, and pass on only windows that occur there, so the
@@ -34,7 +36,7 @@ UNITS = frozenset("""
     kilometer kilometers kilometre kilometres percent dollar dollars cent cents euro euros
     % $ € £ °""".split())
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-#: Words whose hash is remembered, and the factor that chains hashes to a window's.
+#: Words whose hashes are remembered, and the factor that chains hashes to a window's.
 REMEMBERED = 1 << 19
 FACTOR = 0x9E3779B97F4A7C15
 WINDOW_TYPE = "place int, hash long, template array<string>, filled array<string>"
@@ -44,44 +46,63 @@ def template_word(word: str) -> str:
     """The placeholder of a number, unit or capitalised word; other words in lower case."""
     if word[0].isdigit():
         return NUMBER
-    low = word.lower()
-    if low in UNITS:
+    if word.lower() in UNITS:
         return UNIT
-    return NAME if len(word) > 1 and word[0].isupper() and word[1:].islower() else low
+    return NAME if len(word) > 1 and word[0].isupper() and word[1:].islower() else word.casefold()
 
 
-class TemplateHashes(dict):
-    """The hash of each word's template; forgets all when it gets large."""
+def spelled_word(word: str) -> str:
+    """As ``template_word``, but a name stays a word like others."""
+    template = template_word(word)
+    return word.casefold() if template == NAME else template
 
-    def __missing__(self, word: str) -> int:
-        from xxhash import xxh64_intdigest
-        if len(self) > REMEMBERED:
-            self.clear()
-        found = self[word] = xxh64_intdigest(template_word(word).encode("utf-8", "replace"))
-        return found
 
+class WordHashes(dict):
+    """The column of each word in ``hashes``: of its template, and with names spelled out."""
 
-def window_hashes(words: list[str], known: TemplateHashes, size: int) -> np.ndarray:
-    """One hash per window of ``size`` template words."""
-    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-    total = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    def __init__(self) -> None:
+        super().__init__()
+        self.hashes = np.zeros((2, 1 << 12), np.uint64)
+
+    def __missing__(self, word: str) -> int:
+        from xxhash import xxh64_intdigest
+        column = len(self)
+        if column == self.hashes.shape[1]:
+            self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)], axis=1)
+        for form, read in enumerate((template_word, spelled_word)):
+            self.hashes[form, column] = xxh64_intdigest(read(word).encode("utf-8", "replace"))
+        self[word] = column
+        return column
+
+
+def window_hashes(words: list[str], known: WordHashes, size: int) -> np.ndarray:
+    """Two hashes per window of ``size`` words: of its template, and with names spelled out."""
+    if len(known) > REMEMBERED:
+        known.clear()
+    columns = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+    hashes = known.hashes[:, columns]
+    total = np.zeros((2, max(0, len(words) - size + 1)), dtype=np.uint64)
     for i in range(size):
-        total = total * np.uint64(FACTOR) + hashes[i:len(total) + i]
+        total = total * np.uint64(FACTOR) + hashes[:, i:total.shape[1] + i]
     return total.view(np.int64)
 
 
-def windows(text: str | None, known: TemplateHashes, size: int,
+def windows(text: str | None, known: WordHashes, size: int,
             wanted: np.ndarray | None = None) -> Iterator[tuple]:
-    """Windows of a text (only those with a wanted hash): place, hash, template, words."""
+    """Windows of a text (only those with a wanted hash): place, hash, template, words.
+
+    A window with names comes in both forms.
+    """
     words = WORD.findall(text) if text else []
     hashes = window_hashes(words, known, size)
-    places = range(len(hashes))
+    chosen = np.ones(hashes.shape, bool)
     if wanted is not None:
-        at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-        places = np.flatnonzero(wanted[at] == hashes)
-    for i in places:
+        chosen = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+    chosen[1] &= hashes[0] != hashes[1]
+    for form, i in zip(*np.nonzero(chosen)):
         own = words[i:i + size]
-        yield int(i), int(hashes[i]), [template_word(w) for w in own], [w.lower() for w in own]
+        read = spelled_word if form else template_word
+        yield int(i), int(hashes[form, i]), [read(w) for w in own], [w.casefold() for w in own]
 
 
 def find_windows(table: DataFrame, keys: list[str], size: int,
@@ -90,7 +111,7 @@ def find_windows(table: DataFrame, keys: list[str], size: int,
     kinds = dict(table.dtypes)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = TemplateHashes()
+        known = WordHashes()
         for batch in batches:
             found = [(*key, *w) for *key, text in zip(*[batch[k] for k in keys], batch["text"])
                      for w in windows(text, known, size, wanted)]
@@ -101,11 +122,12 @@ def find_windows(table: DataFrame, keys: list[str], size: int,
 
 
 def _consistent(pairs: Column) -> Column:
-    """How many matched windows fill no slot value in two ways."""
+    """The matched windows that fill no slot value in two ways, or hold the benchmark's own values."""
     slots = F.array_distinct(F.flatten(F.transform(pairs, lambda w: w["slots"])))
     double = F.transform(F.filter(slots, lambda s: F.exists(slots, lambda t: (
         t["was"] == s["was"]) & (t["now"] != s["now"]))), lambda s: s["was"])
-    return F.filter(pairs, lambda w: ~F.exists(w["slots"], lambda s: F.array_contains(double, s["was"])))
+    return F.filter(pairs, lambda w: F.forall(w["slots"], lambda s: s["was"] == s["now"])
+                    | ~F.exists(w["slots"], lambda s: F.array_contains(double, s["was"])))
 
 
 def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8,
@@ -114,7 +136,7 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 5,
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
     A document contains an item if it has at least ``share`` of the item's
-    windows, filled consistently.  Returns one row per such pair: ``doc_id``,
+    windows, word for word in any letter case or filled consistently.  Returns one row per such pair: ``doc_id``,
     ``item_id``, ``share``, ``altered`` (some value was exchanged) and
     ``text_key`` (a hash of the text, to tell rows with one id apart).  Items
     of fewer than ``window`` words are too short to be recognised.  Null and
@@ -125,7 +147,7 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     ship_by_value(sys.modules[__name__])
     items = benchmark.select("item_id", "text").filter("item_id IS NOT NULL").dropDuplicates(["item_id"])
     known = store(find_windows(items, ["item_id"], window), "benchmark-windows")
-    sizes = known.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
+    sizes = known.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
     hashes = known.select("hash").distinct()
     blocks = -(-hashes.count() // block)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
