@@ -21,6 +21,18 @@ def test_patterns_and_revealing_words(spark):
     assert masked == "then  rang [PHONE] again"
 
 
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    far = " and plain words again" * 20
+    rows = [(1, "Zephyrine wrote" + far + " +1 555 010 9999"), (2, "+1 555 010 9999" + far + " ZEPHYRINE"),
+            (3, "so zephyrine, not Zephyrines, was here")]
+    rows += [(i, f"plain words and again at {i}") for i in range(4, 80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame).collect()}
+    end = len(rows[1][1])
+    assert got[1].endswith(",word:0:9") and got[2].endswith(f",word:{end - 9}:{end}")
+    assert got[3] == "word:3:12" and got[4] == ""
+
+
 def test_tagger_finds_planted_secrets_and_its_cut_is_exact():
     random = np.random.default_rng(1)
     plain = [" ".join(random.choice(["the", "River", "over", "it.", "stone,", "1987", "walks", "and"], 80))

@@ -2,16 +2,17 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  Removing those alone may not protect a person: a rare word that
-stands next to one phone number in document after document identifies it.
-So the corpus is asked how much each word near an entity reveals: the share
-of the documents containing the word that hold the entity, and the bits of
+shares document after document with one phone number identifies it.  So the
+corpus is asked how much each word reveals about an entity: the share of the
+documents containing the word that hold the entity, and the bits of
 information (pointwise mutual information) the word gives about it.  Words
-beyond the disclosure thresholds are marked as well; a word that nearly
-always means the entity is to be removed, others are to be generalised.
+beyond the disclosure thresholds are marked wherever they stand, in documents
+without the entity too; a word that nearly always means the entity is to be
+removed, others are to be generalised.
 
-Only words within a fixed distance of an entity are candidates, so the work
-grows with the number of entities, and the counts of words over the whole
-corpus are pre-aggregated in each task.
+Words and pairs are counted in each task before they are shuffled.  Entities
+and words too rare or too common to pass the thresholds are left out first,
+which changes no result.
 """
 
 from __future__ import annotations
@@ -29,29 +30,28 @@ IP = AT_RUN_START.format("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-WORD = r"\p{L}{3,}"
+NO_LETTERS = r"[^\p{L}]+"
+#: Shortest word that may reveal an entity.
+LEAST_LETTERS = 3
 KINDS = ("email", "ip", "card", "phone")
+#: Tables of up to so many rows are sent to every task, larger ones are joined by a shuffle.
+SENT_ROWS = 1 << 18
 
 
-def spans_of(text: Column, pattern: str, context: int = 0) -> Column:
-    """All matches of a Java pattern: ``start``, ``end`` (code points), ``value``, ``left``, ``right``.
+def spans_of(text: Column, pattern: Column) -> Column:
+    """All matches of a Java pattern: ``start``, ``end`` (code points) and ``value``.
 
     The matches and the pieces between them are read in turn, adding up
-    their lengths.  ``left`` and ``right`` hold the nearest ``context``
-    characters of the pieces next to a match.
+    their lengths.
     """
-    pieces = F.split(text, pattern, -1)
-    rows = F.arrays_zip(pieces.alias("before"),
-                        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
-                        F.slice(pieces, F.lit(2), F.size(pieces)).alias("after"))
-    kind = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
+    rows = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
+                        F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+    kind = "array<struct<start:int,end:int,value:string>>"
 
     def add(done: Column, row: Column) -> Column:
         start = done["at"] + F.length(row["before"])
         end = start + F.coalesce(F.length(row["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), row["value"].alias("value"),
-                        F.right(row["before"], F.lit(context)).alias("left"),
-                        F.left(row["after"], F.lit(context)).alias("right"))
+        span = F.struct(start.alias("start"), end.alias("end"), row["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(row["value"].isNull(), done["spans"])
                         .otherwise(F.concat(done["spans"], F.array(span)).cast(kind)).alias("spans"))
 
@@ -69,7 +69,7 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def entities(text: Column, context: int) -> Column:
+def entities(text: Column) -> Column:
     """The personal data of a text: spans with ``kind``, in the order of ``KINDS``."""
     digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
     card = lambda s: F.when(F.length(digits(s)).between(16, 19), passes_luhn(digits(s))).otherwise(False)
@@ -83,49 +83,47 @@ def entities(text: Column, context: int) -> Column:
     found = []
     for kind in KINDS:
         pattern, possible, valid = rules[kind]
-        spans = F.transform(F.filter(spans_of(text, pattern, context), valid), lambda s: F.struct(
-            F.lit(kind).alias("kind"), *[s[c].alias(c) for c in ("start", "end", "value", "left", "right")]))
+        spans = F.transform(F.filter(spans_of(text, F.lit(pattern)), valid), lambda s: F.struct(
+            F.lit(kind).alias("kind"), *[s[c].alias(c) for c in ("start", "end", "value")]))
         found.append(F.when(possible, spans).otherwise(F.array().cast(
-            "array<struct<kind:string,start:int,end:int,value:string,left:string,right:string>>")))
+            "array<struct<kind:string,start:int,end:int,value:string>>")))
     return F.concat(*found)
 
 
-def nearby_words(read: DataFrame) -> DataFrame:
-    """Every whole word in the context of an entity, with its place in the document."""
-    each = read.select("row", F.explode("entities").alias("e"))
-    sides = each.select("row", F.col("e.value").alias("entity"), F.explode(F.array(
-        F.struct((F.col("e.start") - F.length("e.left")).alias("at"), F.col("e.left").alias("text"),
-                 F.lit(True).alias("left")),
-        F.struct(F.col("e.end").alias("at"), F.col("e.right").alias("text"),
-                 F.lit(False).alias("left")))).alias("s")).select("row", "entity", "s.*")
-    words = sides.select("row", "entity", "at", "left", F.length("text").alias("size"),
-                         F.explode(spans_of(F.col("text"), WORD)).alias("w"))
-    # A word at the far end of a context may have been cut.
-    whole = F.when(F.col("left"), F.col("w.start") > 0).otherwise(F.col("w.end") < F.col("size"))
-    return words.filter(whole).select(
-        "row", "entity", F.lower("w.value").alias("word"), (F.col("at") + F.col("w.start")).alias("start"),
-        (F.col("at") + F.col("w.end")).alias("end"))
-
-
-def revealing_words(near: DataFrame, texts: DataFrame, documents: int, reveal_share: float,
-                    reveal_bits: float, least_documents: int) -> DataFrame:
-    """Pairs of ``word`` and ``entity`` beyond the disclosure thresholds, with ``share``.
-
-    ``texts`` holds all texts of the corpus in ``text``.
+def words_of(text: Column) -> Column:
+    """The distinct words of a text as they are written."""
+    return F.filter(F.array_distinct(F.split(text, NO_LETTERS)), lambda w: F.length(w) >= LEAST_LETTERS)
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
+def revealing_words(read: DataFrame, documents: int, reveal_share: float, reveal_bits: float,
+                    least_documents: int) -> DataFrame:
+    """Each ``word`` beyond the disclosure thresholds for some entity, with its highest ``share``.
+
+    ``read`` has the ``text`` and ``entities`` of all documents.  Neither a word
+    nor an entity gives ``reveal_bits`` if more than ``most`` documents have it.
     """
-    together = near.select("row", "entity", "word").distinct()
-    pairs = together.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("both"))
-    holding = (together.select("row", "entity").distinct().groupBy("entity")
-               .agg(F.count(F.lit(1)).alias("holding")))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    spread = (texts.select(F.explode(words).alias("word")).filter(F.length("word") >= 3)
-              .groupBy("word").agg(F.count(F.lit(1)).alias("containing")))
+    most = documents / 2 ** reveal_bits
+    words = F.array_distinct(F.transform(words_of(F.col("text")), F.lower))
+    spread = store(read.select(F.explode(words).alias("word")).groupBy("word")
+                   .agg(F.count(F.lit(1)).alias("containing")), "word-documents")
+    held = read.filter(F.size("entities") > 0).select(
+        "text", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("entity"))
+    holding = store(held.groupBy("entity").agg(F.count(F.lit(1)).alias("holding"))
+                    .filter(F.col("holding").between(least_documents, most)), "entity-documents")
+    common = spread.filter(F.col("containing") > most).select("word")
+    pairs = (held.join(_sent(holding.select("entity")), "entity")
+             .select("entity", F.explode(words).alias("word")).join(_sent(common), "word", "left_anti")
+             .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("both"))
+             .filter(F.col("both") >= least_documents))
     share = F.col("both") / F.col("containing")
-    return (pairs.filter(F.col("both") >= least_documents).join(holding, "entity").join(spread, "word")
-            .withColumn("share", share)
+    return (pairs.join(holding, "entity").join(spread, "word").withColumn("share", share)
             .filter((share >= reveal_share)
                     & (F.log2(share * documents / F.col("holding")) >= reveal_bits))
-            .select("word", "entity", "share"))
+            .groupBy("word").agg(F.max("share").alias("share")))
 
 
 def _listed(spans: Column) -> Column:
@@ -134,15 +132,15 @@ def _listed(spans: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                       context: int = 80, reveal_share: float = 0.5, reveal_bits: float = 4.0,
+                       reveal_share: float = 0.5, reveal_bits: float = 4.0,
                        remove_share: float = 0.9, least_documents: int = 2) -> DataFrame:
     """Find personal data and revealing words in every text.
 
-    A word is marked next to an entity if it stands near it in
-    ``least_documents`` documents or more, at least ``reveal_share`` of all
-    documents with the word are among those, and it gives ``reveal_bits`` of
-    information about the entity; from ``remove_share`` on it is to be removed
-    (``remove``), below to be generalised (``word``).
+    A word is marked in all documents if it shares ``least_documents`` or more
+    with an entity, at least ``reveal_share`` of all documents with the word are
+    among those, and it gives ``reveal_bits`` of information about the entity;
+    from ``remove_share`` on it is to be removed (``remove``), below to be
+    generalised (``word``).
 
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``, ``base_sha256`` (of the list of pattern spans), ``spans`` (all
@@ -152,15 +150,20 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     texts = docs.select(F.col(id_column).alias("doc_id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    read = store(texts.select("doc_id", entities(F.col("text"), context).alias("entities"))
+    read = store(texts.select("doc_id", "text", entities(F.col("text")).alias("entities"))
                  .withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    near = store(nearby_words(read), "nearby-words")
-    revealing = revealing_words(near, texts, read.count(), reveal_share, reveal_bits, least_documents)
-    marked = near.join(revealing, ["word", "entity"]).groupBy("row", "start", "end").agg(
-        F.max("share").alias("share"))
-    kind = F.when(F.col("share") >= remove_share, "remove").otherwise("word")
-    words = marked.groupBy("row").agg(F.array_sort(F.collect_list(
-        F.struct(kind.alias("kind"), "start", "end"))).alias("words"))
+    revealing = store(revealing_words(read, read.count(), reveal_share, reveal_bits, least_documents),
+                      "revealing-words")
+    forms = (read.select("row", F.explode(words_of(F.col("text"))).alias("form"))
+             .withColumn("word", F.lower("form")).join(_sent(revealing), "word"))
+    removed = F.when(F.col("share") >= remove_share, F.col("form"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})"))
+    marked = store(forms.groupBy("row").agg(F.collect_list("form").alias("forms"),
+                                            F.collect_list(removed).alias("removed")), "marked-documents")
+    words = (read.select("row", "text").join(_sent(marked), "row")
+             .select("row", F.transform(spans_of(F.col("text"), pattern), lambda w: F.struct(
+                 F.when(F.array_contains("removed", w["value"]), "remove").otherwise("word").alias("kind"),
+                 w["start"].alias("start"), w["end"].alias("end"))).alias("words")))
     base = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"),
                                                       e["end"].alias("end")))
     apart = F.filter(F.coalesce("words", F.array().cast("array<struct<kind:string,start:int,end:int>>")),
@@ -169,7 +172,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     counts = [F.size(F.array_remove(kinds, k)) for k in KINDS]
     counts = [(F.size("base") - n).cast("long").alias(f"n_{k}") for k, n in zip(KINDS, counts)]
     found = F.concat("base", apart)
-    return (read.withColumn("base", base).join(words, "row", "left")
+    return (read.drop("text").withColumn("base", base).join(words, "row", "left")
             .select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                     _listed(found).alias("spans"), found.alias("found")))
 
