@@ -33,6 +33,14 @@ def test_revealing_words_are_marked_wherever_they_stand(spark):
     assert got[3] == "word:3:12" and got[4] == ""
 
 
+def test_words_at_the_ends_of_a_text_are_marked(spark):
+    rows = [(1, "Zephyrine +1 555 010 9999"), (2, "Zephyrine +1 555 010 9999"), (3, "+1 555 010 8888 Quillon"),
+            (4, "+1 555 010 8888 Quillon")] + [(i, f"plain words at {i}") for i in range(5, 80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame).collect()}
+    assert got[1] == "phone:10:25,remove:0:9" and got[3] == "phone:0:15,remove:16:23"
+
+
 def test_tagger_finds_planted_secrets_and_its_cut_is_exact():
     random = np.random.default_rng(1)
     plain = [" ".join(random.choice(["the", "River", "over", "it.", "stone,", "1987", "walks", "and"], 80))
