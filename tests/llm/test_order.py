@@ -30,6 +30,15 @@ def test_every_stretch_of_a_cycle_is_fair():
     assert seen == shares
 
 
+def test_turns_follow_the_weights():
+    assert mixing.whole_shares({"a": 0.9, "b": 0.1}, 1000) == {"a": 900, "b": 100}
+    weights = {"large": 0.5} | {f"small{i}": 0.001 for i in range(500)}
+    turns = mixing.cycle_turns(weights, 1000)
+    shares = mixing.whole_shares(weights, turns)
+    assert abs(shares["large"] / turns - 0.5) < 0.001 and min(shares.values()) >= 1
+    assert sum(shares.values()) == turns
+
+
 def test_mix_places_every_document_once(docs):
     got = mixing.mix_sources(docs, {"=s0": 2.0, "=s1": 1.0}, block_rows=2, turns=10)
     assert got.count() == 67 and got.select("turn", "row").distinct().count() == 67

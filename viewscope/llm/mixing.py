@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +53,16 @@ def tempered_weights(docs: DataFrame, source_column: str = "source", exponent: f
     return weights | ({OTHER: float(rest) ** exponent} if rest else {})
 
 
+def cycle_turns(weights: dict[str, float], least: int) -> int:
+    """Length of a cycle in which the smallest weight comes to two turns or more."""
+    return max(least, math.ceil(2 * sum(weights.values()) / min(weights.values())))
+
+
 def whole_shares(weights: dict[str, float], turns: int) -> dict[str, int]:
-    """Turns of each source in a cycle: its weight rounded by largest remainder, 1 at least."""
+    """Turns of each source in a cycle (see ``cycle_turns``): its weight rounded by largest remainder."""
     total = sum(weights.values())
-    exact = {k: w / total * (turns - len(weights)) for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
+    exact = {k: w / total * turns for k, w in weights.items()}
+    shares = {k: int(x) for k, x in exact.items()}
     spare = turns - sum(shares.values())
     for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[:spare]:
         shares[k] += 1
@@ -99,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     if OTHER not in weights and not docs.filter(
             ~source_key(source_column).isin(list(weights))).isEmpty():
         weights[OTHER] = min(weights.values())
-    turns = max(turns, 2 * len(weights))
+    turns = cycle_turns(weights, turns)
     shares = whole_shares(weights, turns)
     kind = "array<struct<key:string,nth:int,turn:int,release:int,deadline:int>>"
     cycle = (docs.sparkSession.range(1)
