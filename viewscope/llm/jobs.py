@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewscope.llm import (
-    credentials, decontamination, exact_dedup, mixing, near_dedup, quality, shards,
-    token_lengths, toxicity,
+    credentials, decontamination, exact_dedup, language_model, lexical_search, mixing, near_dedup,
+    phrases, quality, shards, token_lengths, toxicity,
 )
 from viewscope.llm import personal_data as pii
 from viewscope.sources.raw import table_path
@@ -72,3 +72,18 @@ def benchmark_texts(spark: SparkSession, root: str) -> DataFrame:
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, by pattern and by a trained tagger."""
     return credentials.find_secrets(documents(spark, root))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return phrases.mine_phrases(documents(spark, root))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How well a context tree and plain word counts predict every document."""
+    return language_model.score_texts(documents(spark, root))
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(documents(spark, root), benchmark(spark, root))
