@@ -10,11 +10,11 @@ operations for a whole batch of documents.
    to one occurrence; the shuffle adds the counts up.
 2. Longer runs are counted in a second pass, and only where every pair of
    neighbours may be frequent, which a bit map of fixed size tells.
-3. Only for frequent fingerprints the words are read, at their pointers.  A
-   text whose fingerprint differs from its pointer's is no occurrence.
+3. Only for frequent fingerprints the words are read, in the text that their
+   pointer names, where the run is found again by its fingerprint.
 
 Two polynomials make up a fingerprint.  Runs that agree in one differ in the
-other and keep counts of their own.
+other, so they keep counts of their own.
 """
 
 from __future__ import annotations
@@ -36,85 +36,91 @@ BREAK = 0xFF
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS,
                         b"abcdefghijklmnopqrstuvwxyz " + bytes([BREAK]) * len(BREAKS))
+WORD = r"[^ \t.,;:!?\n\x0B\f\r]++"
 #: Bits (as a power of two) of the map of frequent pairs.
 MAP_BITS = 27
-COUNTED = "fingerprint long, other long, words int, occurrences long, text_key long, place long, size long"
+#: Runs merged in a task before they are shuffled.
+MERGED = 1 << 22
+COUNTED = "fingerprint long, other long, occurrences long, text_key long"
 
 
 class Runs:
-    """The words of a text in which ``BREAK`` ends a piece, and the runs they form."""
+    """The words of plain texts and the runs they form within a piece."""
 
-    def __init__(self, plain: bytes, polynomials: list[Polynomial]) -> None:
-        letters = np.frombuffer(plain, np.uint8)
-        inside = (letters != 32) & (letters != BREAK)
-        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    def __init__(self, texts: list[bytes], lang_keys: np.ndarray, polynomials: list[Polynomial]) -> None:
+        self.plain = bytes([BREAK]).join(texts)
+        letters = np.frombuffer(self.plain, np.uint8)
+        edges = np.flatnonzero(np.diff((letters != 32) & (letters != BREAK), prepend=False, append=False))
         self.starts, self.ends = edges[::2], edges[1::2]
-        breaks = np.flatnonzero(letters == BREAK)
-        self.pieces = np.searchsorted(breaks, self.starts)
+        self.pieces = np.searchsorted(np.flatnonzero(letters == BREAK), self.starts)
+        firsts = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
+        self.text = np.searchsorted(firsts, self.starts, side="right") - 1
+        self.lang = lang_keys[self.text].view(np.uint64)
         values = letters.astype(np.uint64) + np.uint64(1)
         self.polynomials = polynomials
         self.words = [p.hashes(values, self.starts, self.ends) for p in polynomials]
 
-    def of(self, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Runs of ``size`` words within a piece: their first words and both fingerprints."""
+    def of(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of ``size`` words: their first words and both fingerprints, one with the language."""
         last = max(0, len(self.starts) - size + 1)
         first = np.flatnonzero(self.pieces[:last] == self.pieces[size - 1:][:last])
-        return first, [p.hashes(w, first, first + size) for p, w in zip(self.polynomials, self.words)]
+        one, other = (p.hashes(w, first, first + size) for p, w in zip(self.polynomials, self.words))
+        return first, one ^ self.lang[first], other
+
+
+def merged(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Runs of equal fingerprints counted together, with the greatest ``text_key``."""
+    one, other, key = (np.concatenate(columns) for columns in zip(*parts))
+    order = np.argsort(one)
+    one, other, key = one[order], other[order], key[order]
+    new = np.flatnonzero((one[1:] != one[:-1]) | (other[1:] != other[:-1])) + 1
+    new = np.concatenate([[0], new])[:len(one)]
+    return pd.DataFrame({"fingerprint": one[new].view(np.int64), "other": other[new].view(np.int64),
+                         "occurrences": np.diff(np.append(new, len(one))),
+                         "text_key": np.maximum.reduceat(key, new) if len(key) else key})
 
 
 def count_runs(texts: DataFrame, sizes: range, pairs: np.ndarray | None = None) -> DataFrame:
     """Occurrences of every run of ``sizes`` words per language, by fingerprint.
 
-    ``texts`` has ``text`` (bytes), ``text_key`` and ``lang_key``.  With ``pairs``
-    only runs whose neighbours are all in that bit map are counted.  The run
-    of no words stands for the language and occurs once for every word.
+    ``texts`` has ``text`` (bytes), ``text_key`` and ``lang_key``; the greatest key of
+    a text with the run points to it.  With ``pairs`` only runs whose neighbours
+    are all in that bit map are counted.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         polynomials = [Polynomial(b) for b in BASES]
+        parts, held = [], 0
         for batch in batches:
             plain = [t.translate(PLAIN) for t in batch["text"]]
             keys, langs = batch["text_key"].to_numpy(), batch["lang_key"].to_numpy()
             for part in stretches(plain):
-                offsets = np.cumsum([0] + [len(t) + 1 for t in plain[part]])
-                runs = Runs(bytes([BREAK]).join(plain[part]), polynomials)
-                owner = np.searchsorted(offsets, runs.starts, side="right") - 1
-                lang = langs[part][owner].view(np.uint64)
-                kept = np.zeros(len(lang) + 1, np.int64)
+                runs = Runs(plain[part], langs[part], polynomials)
                 if pairs is not None:
-                    first, (pair, _) = runs.of(2)
-                    slot = (pair ^ lang[first]) >> np.uint64(64 - MAP_BITS)
-                    known = pairs[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
-                    kept[first + 1] = known
-                    kept = np.cumsum(kept)
-                elif sizes.start == 1:
-                    found, words = np.unique(langs[part][owner], return_counts=True)
-                    yield pd.DataFrame({"fingerprint": found, "other": 0, "words": 0, "occurrences": words,
-                                        "text_key": 0, "place": 0, "size": 0})
+                    first, pair, _ = runs.of(2)
+                    slot = pair >> np.uint64(64 - MAP_BITS)
+                    known = np.zeros(len(runs.starts) + 1, np.int64)
+                    known[first + 1] = pairs[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+                    known = np.cumsum(known)
                 for size in sizes:
-                    first, hashes = runs.of(size)
+                    first, one, other = runs.of(size)
                     if pairs is not None:
-                        frequent = kept[first + size - 1] - kept[first] == size - 1
-                        first, hashes = first[frequent], [h[frequent] for h in hashes]
-                    own = hashes[0] ^ lang[first]
-                    order = np.argsort(own)
-                    own, other, first = own[order], hashes[1][order], first[order]
-                    new = np.flatnonzero(np.concatenate([
-                        [True] * (len(own) > 0), (own[1:] != own[:-1]) | (other[1:] != other[:-1])]))
-                    times, first = np.diff(np.append(new, len(own))), first[new]
-                    yield pd.DataFrame({
-                        "fingerprint": own[new].view(np.int64), "other": other[new].view(np.int64),
-                        "words": size, "occurrences": times, "text_key": keys[part][owner[first]],
-                        "place": runs.starts[first] - offsets[owner[first]],
-                        "size": runs.ends[first + size - 1] - runs.starts[first]})
-
-    return (texts.mapInPandas(count, COUNTED).groupBy("fingerprint", "other", "words")
-            .agg(F.sum("occurrences").alias("occurrences"),
-                 *[F.first(c).alias(c) for c in ("text_key", "place", "size")]))
+                        kept = known[first + size - 1] - known[first] == size - 1
+                        first, one, other = first[kept], one[kept], other[kept]
+                    parts.append((one, other, keys[part][runs.text[first]]))
+                    held += len(first)
+                if held >= MERGED:
+                    yield merged(parts)
+                    parts, held = [], 0
+        if parts:
+            yield merged(parts)
+
+    return (texts.mapInPandas(count, COUNTED).groupBy("fingerprint", "other")
+            .agg(F.sum("occurrences").alias("occurrences"), F.max("text_key").alias("text_key")))
 
 
 def pair_map(counted: DataFrame) -> np.ndarray:
-    """A bit map of the fingerprints of pairs; its size does not depend on their number."""
-    slots = counted.filter("words = 2").select(F.shiftrightunsigned("fingerprint", 64 - MAP_BITS).alias("slot"))
+    """A bit map of frequent fingerprints; its size does not depend on their number."""
+    slots = counted.select(F.shiftrightunsigned("fingerprint", 64 - MAP_BITS).alias("slot"))
     filled = (slots.groupBy(F.shiftright("slot", 5).alias("at"))
               .agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 31 AS INT)))").alias("bits")).toPandas())
     bits = np.zeros(1 << (MAP_BITS - 5), "<u4")
@@ -122,27 +128,31 @@ def pair_map(counted: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def read_runs(texts: DataFrame, counted: DataFrame) -> DataFrame:
-    """The words of counted runs, read at their pointers: ``lang``, ``phrase``, ``words``, ``occurrences``."""
-    columns = ["fingerprint", "other", "words", "occurrences", "place", "size"]
-    pointers = counted.groupBy("text_key").agg(F.collect_list(F.struct(*columns)).alias("runs"))
-    wanted = texts.join(pointers, "text_key").select("lang", "lang_key", "text", "runs")
+def read_runs(texts: DataFrame, counted: DataFrame, longest: int) -> DataFrame:
+    """The words of counted runs, read where their keys point: ``lang``, ``phrase``, ``words``, ``occurrences``."""
+    columns = ["fingerprint", "other", "occurrences"]
+    pointers = counted.groupBy("text_key").agg(*[F.collect_list(c).alias(c) for c in columns])
+    wanted = texts.join(pointers, "text_key").select("lang", "lang_key", "text", *columns)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         polynomials = [Polynomial(b) for b in BASES]
         for batch in batches:
-            for lang, key, text, runs in zip(*[batch[c] for c in ("lang", "lang_key", "text", "runs")]):
-                plain, table = text.translate(PLAIN), pd.DataFrame(list(runs), columns=columns)
-                for size, own in table.groupby("words"):
-                    phrases = [plain[p:p + n].split(b" ") for p, n in zip(own["place"], own["size"])]
-                    phrases = [b" ".join(filter(None, p)) for p in phrases]
-                    first, hashes = Runs(bytes([BREAK]).join(phrases), polynomials).of(size)
-                    if len(first) != len(phrases):
-                        continue
-                    same = ((hashes[0].view(np.int64) ^ key == own["fingerprint"])
-                            & (hashes[1].view(np.int64) == own["other"]))
-                    yield pd.DataFrame({"lang": lang, "phrase": [p.decode("utf-8", "replace") for p in phrases],
-                                        "words": size, "occurrences": own["occurrences"]})[same.to_numpy()]
+            plain = [t.translate(PLAIN) for t in batch["text"]]
+            for part in stretches(plain):
+                runs = Runs(plain[part], batch["lang_key"].to_numpy()[part], polynomials)
+                known, check, times = (np.concatenate(list(batch[c][part])) for c in columns)
+                order = np.argsort(known.view(np.uint64))
+                known, check, times = known[order].view(np.uint64), check[order].view(np.uint64), times[order]
+                for size in range(1, longest + 1):
+                    first, one, other = runs.of(size)
+                    at = np.minimum(np.searchsorted(known, one), len(known) - 1)
+                    hit = np.flatnonzero((known[at] == one) & (check[at] == other))
+                    found, place = np.unique(at[hit], return_index=True)
+                    first = first[hit[place]]
+                    phrases = [b" ".join(filter(None, runs.plain[a:b].split(b" "))).decode("utf-8", "replace")
+                               for a, b in zip(runs.starts[first], runs.ends[first + size - 1])]
+                    yield pd.DataFrame({"lang": batch["lang"].to_numpy()[part][runs.text[first]], "phrase": phrases,
+                                        "words": size, "occurrences": times[found]})
 
     return wanted.mapInPandas(read, "lang string, phrase string, words int, occurrences long").distinct()
 
@@ -196,17 +206,14 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_per
     lang, text = F.coalesce(lang_column, F.lit("und")), F.coalesce(text_column, F.lit(""))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"),
                         F.encode(text, "UTF-8").alias("text"), F.xxhash64(lang, text).alias("text_key"))
-    light = texts.drop("lang")
-    frequent = (F.col("occurrences") >= least) | (F.col("words") == 0)
-    counted = store(count_runs(light, range(1, 3)).filter(frequent), "frequent-pairs")
-    runs = counted.filter("words > 0")
+    light, frequent = texts.drop("lang"), F.col("occurrences") >= least
+    runs = store(count_runs(light, range(1, 3)).filter(frequent), "frequent-pairs")
     if longest > 2:
-        runs = runs.unionByName(store(count_runs(light, range(3, longest + 1), pair_map(counted))
+        runs = runs.unionByName(store(count_runs(light, range(3, longest + 1), pair_map(runs))
                                       .filter(frequent), "frequent-runs"))
-    phrases = scored_phrases(store(read_runs(texts, runs), "frequent-phrases"), covered_percent)
-    words = counted.filter("words = 0").select(F.col("fingerprint").alias("lang_key"),
-                                               F.col("occurrences").alias("n"))
+    phrases = scored_phrases(store(read_runs(texts, runs, longest), "frequent-phrases"), covered_percent)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = phrases.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= best)
-    return (ranked.withColumn("lang_key", F.xxhash64("lang")).join(words, "lang_key")
+    words = docs.select(lang.alias("lang"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n"))
+    return (ranked.join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
