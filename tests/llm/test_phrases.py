@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from viewscope.llm import fingerprints, phrases
 
@@ -48,7 +49,7 @@ def test_phrases_equal_a_count_of_all_runs(spark):
              str(random.choice(["en", "de"])), "x") for _ in range(300)]
     rows += [(None, "en", "x"), ("", None, "x"), ("lone words", None, None), (" \t ", "fr", "x")]
     rows += [("New York of the old bank " * 40, None, "x")] * 3
-    docs = spark.createDataFrame(rows, "text string, lang string, phrase string")
+    docs = spark.createDataFrame(rows, "text string, lang string, phrase string").withColumn("doc_id", F.lit(None))
     got = phrases.mine_phrases(docs, least=6, covered_percent=60, best=40)
     want = all_phrases(rows, 4, 6, 60, 40)
     assert len(want) > 80 and rows_of(got) == want
@@ -57,7 +58,8 @@ def test_phrases_equal_a_count_of_all_runs(spark):
 
 def test_texts_longer_than_a_stretch_are_read_whole(spark):
     rows = [("x y z. " * 200_000, "en"), ("w" * 1_500_000 + " x y", "en"), (" " * 1_200_000, "en")]
-    got = phrases.mine_phrases(spark.createDataFrame(rows, "text string, lang string"))
+    got = phrases.mine_phrases(spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, lang string"))
     assert rows_of(got) == [("en", 1, "x y z", 200_000, 200_001, 200_000, 600_003, 999_997)]
 
 

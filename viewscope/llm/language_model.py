@@ -25,6 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,14 @@ BUNDLE = 1 << 24
 SEQUENCE, WORD = 0, 1
 
 
+def added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of ``times`` for each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[new], np.add.reduceat(times[order], new, dtype=np.int64) if len(new) else times.astype(np.int64)
+
+
 class Read:
     """The words and byte sequences of some texts, each with the number of its text."""
 
@@ -63,6 +73,23 @@ class Read:
             self.sequences = self.sequences << 8 | letters[places - back]
 
 
+def bundled(texts: DataFrame) -> DataFrame:
+    """Add the ``bundle`` of every text: neighbours of about ``BUNDLE`` bytes, named by the first one's ``row``."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundle, size = None, 0
+        for batch in batches:
+            names = []
+            for row, length in zip(batch["row"].to_pylist(), pc.binary_length(batch["text"]).to_pylist()):
+                if bundle is None or size + length > BUNDLE:
+                    bundle, size = row, 0
+                size += length
+                names.append(bundle)
+            yield batch.set_column(batch.schema.get_field_index("row"), "bundle", pa.array(names, pa.int64()))
+
+    kinds = ", ".join(f"{'bundle' if c == 'row' else c} {kind}" for c, kind in texts.dtypes)
+    return texts.mapInArrow(name, kinds)
+
+
 def count_by_bundle(texts: DataFrame, depth: int) -> DataFrame:
     """Every ``key`` of each ``bundle`` and how often its training texts hold it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,14 +97,15 @@ def count_by_bundle(texts: DataFrame, depth: int) -> DataFrame:
         for batch in batches:
             for bundle, rows in batch.groupby("bundle"):
                 own, learns = list(rows["text"]), ~rows["held_out"].to_numpy(bool)
+                parts = {SEQUENCE: [], WORD: []}
                 for part in stretches(own):
                     read = Read(own[part], depth, polynomial)
                     for kind, keys, text in ((SEQUENCE, read.sequences, read.text),
                                              (WORD, read.words, read.word_text)):
-                        found, at = np.unique(keys, return_inverse=True)
-                        times = np.bincount(at, learns[part][text], len(found))
-                        yield pd.DataFrame({"bundle": bundle, "kind": kind, "key": found,
-                                            "seen": times.astype(np.int64)})
+                        parts[kind].append(added_up(keys, learns[part][text]))
+                for kind, found in parts.items():
+                    keys, times = added_up(*map(np.concatenate, zip(*found)))
+                    yield pd.DataFrame({"bundle": bundle, "kind": kind, "key": keys, "seen": times})
 
     return (texts.select("bundle", "held_out", "text")
             .mapInPandas(count, "bundle long, kind int, key long, seen long")
@@ -216,10 +244,10 @@ def score_texts(docs: DataFrame, depth: int = 4, folds: int = 7, fold: int = 2,
     ship_by_value(sys.modules[__name__])
     ship_by_value(fingerprints)
     whole = F.encode(F.coalesce(text_column, F.lit("")), "UTF-8")
-    texts = store(docs.select(F.col(id_column).alias("doc_id"), held_out(F.col(id_column), folds, fold).alias("held_out"),
-                              whole.alias("text"), F.xxhash64(F.monotonically_increasing_id()).alias("spot")), "model-texts")
-    size, ends = texts.agg(F.sum(F.octet_length("text") + 1), F.count_if(~F.col("held_out"))).first()
-    texts = texts.withColumn("bundle", F.pmod("spot", F.lit(-(-(size or 1) // BUNDLE))))
+    learnt = ~held_out(F.col(id_column), folds, fold)
+    texts = store(bundled(docs.select(F.col(id_column).alias("doc_id"), (~learnt).alias("held_out"), whole.alias("text"),
+                                      F.monotonically_increasing_id().alias("row"))), "model-texts")
+    ends = docs.filter(learnt).count()
     counts = store(count_by_bundle(texts, depth), "bundle-counts")
     totals = store(counts.groupBy("kind", "key").agg(F.sum("seen").alias("seen")), "corpus-counts")
     words = totals.filter(F.col("kind") == WORD)

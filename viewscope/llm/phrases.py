@@ -151,7 +151,8 @@ def read_runs(texts: DataFrame, counted: DataFrame, longest: int) -> DataFrame:
                     first = first[hit[place]]
                     phrases = [b" ".join(filter(None, runs.plain[a:b].split(b" "))).decode("utf-8", "replace")
                                for a, b in zip(runs.starts[first], runs.ends[first + size - 1])]
-                    yield pd.DataFrame({"lang": batch["lang"].to_numpy()[part][runs.text[first]], "phrase": phrases,
+                    langs = [batch["lang"].iloc[part.start + i] for i in runs.text[first]]
+                    yield pd.DataFrame({"lang": pd.Series(langs, dtype=object), "phrase": pd.Series(phrases, dtype=object),
                                         "words": size, "occurrences": times[found]})
 
     return wanted.mapInPandas(read, "lang string, phrase string, words int, occurrences long").distinct()
@@ -187,7 +188,8 @@ def scored_phrases(counts: DataFrame, covered_percent: int) -> DataFrame:
 
 
 def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_percent: int = 80,
-                 best: int = 2000, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+                 best: int = 2000, id_column: str = "doc_id", text_column: str = "text",
+                 lang_column: str = "lang") -> DataFrame:
     """The ``best`` phrases of every language by how much their words stick together.
 
     Texts are lower-cased (A-Z), cut at ``.,;:!?`` and line ends, and split at
@@ -196,6 +198,7 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_per
     times, it scores 2,000,000 * a / (l + r), rounded down; its weakest cut
     counts.  Phrases that lie in a longer one with ``covered_percent`` of their
     occurrences are left out.  Ties go to more occurrences, then to the phrase.
+    Ids only spread copies of a text over the tasks; null and repeated ones do no harm.
 
     Returns ``lang``, ``rank`` (from 1), ``phrase``, ``a``, ``l``, ``r``, ``n`` (words
     of the language) and ``score``.  A null language is ``und``, a null text is
@@ -205,7 +208,7 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_per
     ship_by_value(fingerprints)
     lang, text = F.coalesce(lang_column, F.lit("und")), F.coalesce(text_column, F.lit(""))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"),
-                        F.encode(text, "UTF-8").alias("text"), F.xxhash64(lang, text).alias("text_key"))
+                        F.encode(text, "UTF-8").alias("text"), F.xxhash64(F.col(id_column), lang, text).alias("text_key"))
     light, frequent = texts.drop("lang"), F.col("occurrences") >= least
     runs = store(count_runs(light, range(1, 3)).filter(frequent), "frequent-pairs")
     if longest > 2:
