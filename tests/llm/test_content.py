@@ -112,5 +112,7 @@ def test_scores_hold_on_documents_not_learnt_from(labelled, label):
 
 def test_disguised_words_stay_close():
     near = toxicity.similarities(["blorgface", "bloorgface", "blorxgface", "river"], ["blorgfa"])[:, 0]
-    assert near[0] > 0.999 and near[1] > 0.9 and near[2] > 0.3 and near[3] == 0
+    assert near[0] > 0.999 and near[1] > 0.9 and near[2] > 0.4 and near[3] == 0
+    apart = toxicity.similarities(["ixdixot", "idoit", "idot", "lxosxer"], ["idiot", "loser"]).max(axis=1)
+    assert (apart > 0.1).all() and apart[0] > 0.25 and apart[3] > 0.25
     assert toxicity.words_of("B.l.o.r.g! 1d10t b l o r g") [:2] == ["blorg", "idiot"]

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -55,3 +57,18 @@ def test_length_histogram_answers_every_limit(docs):
         assert r["longer_documents"] == sum(n > r["length"] for n in lengths)
     limits = {r[0]: r["truncated_tokens"] for r in token_lengths.truncated_totals(table, [1, 50, 10 ** 6]).collect()}
     assert limits == {k: sum(min(n, k) for n in lengths) for k in (1, 50, 10 ** 6)}
+
+
+def test_long_white_space_is_counted_like_short(spark, monkeypatch):
+    def lengths(texts):
+        frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+        return [r[1] for r in frame.select("i", token_lengths.encoded_length(F.col("text"))).orderBy("i").collect()]
+
+    random = np.random.default_rng(10)
+    texts = ["".join(random.choice(list("ab1. \n\t\x1c\u3000é'"), random.integers(0, 40))) for _ in range(2000)]
+    whole = lengths(texts)
+    monkeypatch.setattr(token_lengths, "LONG_SPACE", re.compile(token_lengths.LONG_SPACE.pattern.replace("10000", "2")))
+    assert lengths(texts) == whole
+    monkeypatch.undo()
+    one, spaces, both = lengths(["a", " " * 999_999, "a" + " " * 1_000_000 + "a"])
+    assert both == one + spaces + lengths([" a"])[0]

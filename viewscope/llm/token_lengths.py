@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import sys
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 from viewscope.session import ship_by_value
 
 #: How the public byte-level vocabularies split a text before merging bytes.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
+#: White space too long for the pattern's own search, with a character after it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+(?!$)")
 
 
 @lru_cache(maxsize=2)
@@ -31,6 +35,16 @@ def _encoder(ranks: bytes):
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
+def parts(text: str) -> Iterator[str]:
+    """Cut a text where its tokens are cut anyway: around all but the last character of long white space."""
+    start = 0
+    for space in LONG_SPACE.finditer(text):
+        yield text[start:space.start()]
+        yield text[space.start():space.end() - 1]
+        start = space.end() - 1
+    yield text[start:]
+
+
 def encoded_length(text: Column, ranks_path: str | None = None) -> Column:
     """Tokens of a text under a byte-level BPE; 0 for a null or empty one.
 
@@ -46,7 +60,7 @@ def encoded_length(text: Column, ranks_path: str | None = None) -> Column:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encode = _encoder(ranks).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([sum(len(encode(p)) for p in parts(t)) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 

@@ -15,8 +15,7 @@ which makes a shared beginning count more than a shared middle.
    margin is mapped to a probability.
 
 A word is compared with a landmark only if it has all its letters, which a
-bit mask tells for all words at once; otherwise it counts as unlike, as do
-words of little similarity.
+bit mask tells for all words at once; otherwise it counts as unlike.
 """
 
 from __future__ import annotations
@@ -36,8 +35,6 @@ from viewscope.session import ship_by_value
 
 #: Length of the shared subsequences, and the weight of each character they span.
 ORDER, DECAY = 4, 0.7
-#: Similarity up to which a word counts as unlike a landmark.
-UNLIKE = 0.6
 #: The mark before every word.
 START = "^"
 #: Words of no meaning that every text has besides its own.
@@ -88,9 +85,10 @@ def subsequence_kernel(codes: np.ndarray, landmark: np.ndarray) -> np.ndarray:
 
 
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel of every word with every landmark, relative to the landmark's own.
+    """Square of the kernel of every word with every landmark, relative to the landmark's own.
 
-    Similarities up to ``UNLIKE`` become 0, the others are stretched to reach it.
+    A square of a kernel is one too; it lets the many words of slight likeness
+    weigh little beside a disguised insult.
     """
     result = np.zeros((len(words), len(landmarks)), np.float32)
     if not words:
@@ -110,7 +108,7 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
         place = starts[like][:, None] + np.arange((ends - starts)[like].max())
         letters = np.where(place < ends[like][:, None], codes[np.minimum(place, len(codes) - 1)], 0)
         near = subsequence_kernel(letters, own) / subsequence_kernel(own[None, :], own)
-        result[like, k] = np.clip((near - UNLIKE) / (1 - UNLIKE), 0, 1)
+        result[like, k] = np.minimum(near, 1) ** 2
     return result
 
 
