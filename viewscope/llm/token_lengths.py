@@ -24,7 +24,8 @@ from viewscope.session import ship_by_value
 #: How the public byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 #: White space too long for the pattern's own search, with a character after it.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+(?!$)")
+SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{10000,}}+(?!\Z)")
 
 
 @lru_cache(maxsize=2)
