@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.functions import lenient_timestamp, path_log_date
+from viewscope.functions import clean_text, lenient_timestamp, path_log_date, strip_space
 from viewscope.jobs.core import model
 from viewscope.operators import history as h
 from viewscope.operators import loads as ld
 from viewscope.operators.dedup import desc_all
+from viewscope.operators.history_runs import continue_history, snapshot_run
+from viewscope.operators.screening import screen_rows
 from viewscope.plans.cleaning import clean_search_logs, flatten_content_logs
-from viewscope.session import prepare, scratch_dir
+from viewscope.session import prepare, scratch_dir, store
 from viewscope.sources.raw import RawTables
 
 SPLIT_DAY = "2022-06-01"
@@ -129,3 +131,32 @@ def contract_history_by_check(spark: SparkSession, root: str) -> DataFrame:
     hist = h.history_from_snapshots_by_check(feed, "contract", "load_date", "updated_at",
                                              "update_id", CHECKED)
     return hist.select(*UPDATE_COLUMNS, "valid_from", "valid_to", "scd_id")
+
+
+def subscriber_history(spark: SparkSession, root: str, plan_since: str = SPLIT_DAY) -> DataFrame:
+    """History of current subscribers from daily snapshots, departures and returns included.
+
+    Snapshots before ``plan_since`` lack the plan; the history kept until then
+    gains the column with the first snapshot that has it.
+    """
+    feed = _updates(spark, root)
+    here = F.coalesce(F.lower(strip_space("status")) != "cancelled", F.lit(True))
+    checked = ["user_id", "mac", "status"]
+
+    def run(**days) -> DataFrame:
+        return snapshot_run(feed, "contract", "load_date", "updated_at", "update_id", **days)
+
+    kept = store(continue_history(None, run(end=plan_since).drop("plan"), "contract", checked, here),
+                 "subscribers")
+    return continue_history(kept, run(start=plan_since), "contract", [*checked, "plan"], here).select(
+        "contract", "user_id", "mac", "plan", "status", "is_deleted", "valid_from", "valid_to")
+
+
+def screen_contract_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Check each delivery of contract updates, load its sound rows and set the others aside."""
+    status = F.lower(clean_text("status"))
+    checks = {"no_contract": clean_text("contract").isNull(), "no_time": F.col("updated_at").isNull(),
+              "unknown_status": ~status.isin("active", "suspended", "cancelled"),
+              "no_owner": (status == "active") & clean_text("user_id").isNull()}
+    return screen_rows(_updates(spark, root), checks, "load_date", scratch_dir(spark, "accepted-updates"),
+                       scratch_dir(spark, "quarantined-updates"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from viewscope.functions import keyword_key, strict_date, strip_space
 from viewscope.jobs.core import model, shared_model
+from viewscope.operators import overlap, spelling
 from viewscope.operators import reshape as r
 from viewscope.operators.dedup import desc_all, keep_first
 from viewscope.plans.marts import DURATION_COLUMNS
-from viewscope.session import prepare
+from viewscope.session import prepare, store
 from viewscope.sources.raw import RawTables
 
 
@@ -42,8 +43,9 @@ def union_view_months(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     views = RawTables(spark, root).monthly_views()
     cols = ["user_id", "contentName", "screenName", "TotalView"]
-    labels = sorted(r[0] for r in views.select("month").distinct().collect())
-    rels = {label: views.filter(F.col("month") == label).select(*cols) for label in labels}
+    months = views.select("month").filter(F.col("month").isNotNull()).distinct()
+    rels = {label: views.filter(F.col("month") == label).select(*cols)
+            for label in sorted(r[0] for r in months.collect())}
     return r.union_relations(rels)
 
 
@@ -426,3 +428,38 @@ def search_conversion(spark: SparkSession, root: str, month: str = "2022-06-01")
         F.count(F.lit(1)).alias("searchers"), F.count("_watched").alias("watchers"))
     return keywords.join(catalogue, "keyword_key", "left").select(
         "keyword_key", "searchers", F.coalesce("_named", F.lit(False)).alias("in_catalogue"), "watchers")
+
+
+def distance_between_points(spark: SparkSession, root: str) -> DataFrame:
+    """How far from its contract's registered address each set-top box reported, in km.
+
+    Reports without a position, and those with a latitude beyond the poles, have no distance.
+    """
+    prepare(spark)
+    points = RawTables(spark, root).read("coordinates")
+    sound = F.lit(True)
+    for side in ("1", "2"):
+        lat, lon = F.col(f"lat_{side}"), F.col(f"lon_{side}")
+        sound = sound & (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ~((lat == 0) & (lon == 0))
+    kept = [F.when(sound, F.col(c)).alias(c) for c in ("lat_1", "lon_1", "lat_2", "lon_2")]
+    return r.add_distance(points.select("report_id", "contract", *kept), "lat_1", "lon_1", "lat_2", "lon_2",
+                          unit="km", name="distance_km")
+
+
+def keyword_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """For each searched keyword the more popular spelling that was probably meant.
+
+    Spellings are alike if they differ in diacritics only, or by one character
+    from five characters on.
+    """
+    searches = model(spark, root, search_columns=("event_id", "user_id", "datetime", "keyword")).search_clean
+    counts = (searches.filter(F.col("keyword").isNotNull()).groupBy(keyword_key("keyword").alias("keyword_key"))
+              .agg(F.count(F.lit(1)).alias("searches")).filter("keyword_key != ''"))
+    return spelling.better_spellings(store(counts, "keyword-counts"), "keyword_key", "searches")
+
+
+def titles_viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every title the ten titles whose audience overlaps most with its own."""
+    found = overlap.most_overlapping(model(spark, root).view_facts, "content_name", "user_id")
+    return found.select(F.col("item").alias("content_name"), "rank", F.col("other").alias("similar_title"),
+                        F.col("shared").alias("shared_viewers"), "similarity")

@@ -37,6 +37,10 @@ def _open_and_closed(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _apply(history: DataFrame, source: DataFrame, key: str, changed: Column,
            new_from: Column, as_of, hard_deletes: str, columns: Sequence[str]) -> DataFrame:
+    for field in history.schema:
+        if field.name not in (*columns, VALID_FROM, VALID_TO, SCD_ID):
+            source = source.withColumn(field.name, F.lit(None).cast(field.dataType))
+            columns = [*columns, field.name]
     open_rows, closed = _open_and_closed(history)
     h = open_rows.select(*[F.col(c).alias(f"h_{c}") for c in open_rows.columns])
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns])

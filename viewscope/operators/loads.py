@@ -137,7 +137,8 @@ def overwrite_partitions(target: DataFrame, batch: DataFrame, partition: str,
     return kept.unionByName(batch.select(*target.columns))
 
 
-def _hadoop_delete(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling step has written, if it is there."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -145,9 +146,18 @@ def _hadoop_delete(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+#: Characters that stand as ``%`` and two hexadecimal digits in the names of partition folders.
+ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+
+
 def _partition_folder(path: str, partition: str, value) -> str:
-    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    return f"{path.rstrip('/')}/{partition}={text}"
+    """The folder of one partition; Spark escapes characters such as ``:`` in its name."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else _escaped(str(value))
+    return f"{path.rstrip('/')}/{_escaped(partition)}={text}"
+
+
+def _escaped(text: str) -> str:
+    return "".join(f"%{ord(c):02X}" if c in ESCAPED or ord(c) < 32 else c for c in text)
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite",
@@ -171,8 +181,8 @@ def overwrite_partitions_on_disk(batch: DataFrame, path: str, partition: str,
 
     Dynamic partition overwrite replaces the partitions present in the batch.
     With ``partitions`` listed, only those are replaced: batch rows of others
-    are appended, and a listed partition with no batch rows is removed at the
-    end, so a failed write loses no partition.  Others keep their files.  The table at ``path`` must be one the caller's job
+    are appended last, so a run that failed before can be repeated, and a listed
+    partition with no batch rows is removed.  Others keep their files.  The table at ``path`` must be one the caller's job
     wrote.
     """
     spark = batch.sparkSession
@@ -181,10 +191,7 @@ def overwrite_partitions_on_disk(batch: DataFrame, path: str, partition: str,
         listed = F.coalesce(F.col(partition).isin([p for p in partitions if p is not None]),
                             F.lit(None in partitions))
         replaced = batch.filter(listed)
-        held = {r[0] for r in replaced.select(partition).distinct().collect()}
-        others = batch.filter(~listed)
-        if not others.isEmpty():
-            write_partitioned(others, path, partition, mode="append", cluster=cluster)
+        held = {r[0] for r in replaced.select(F.col(partition).cast("string")).distinct().collect()}
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -192,8 +199,11 @@ def overwrite_partitions_on_disk(batch: DataFrame, path: str, partition: str,
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     if partitions is not None:
-        for value in {str(p) for p in partitions} - {str(h) for h in held}:
-            _hadoop_delete(spark, _partition_folder(path, partition, None if value == "None" else value))
+        for value in {None if p is None else str(p) for p in partitions} - held:
+            remove_folder(spark, _partition_folder(path, partition, value))
+        others = batch.filter(~listed)
+        if not others.isEmpty():
+            write_partitioned(others, path, partition, mode="append", cluster=cluster)
 
 
 def microbatch_slices(start: str, end: str, grain: str = "day") -> list[tuple[str, str]]:

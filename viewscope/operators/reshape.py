@@ -262,9 +262,10 @@ def url_path(url) -> Column:
     A ``#fragment`` stays when no ``?`` precedes it; a URL without ``/``
     after the host gives the host itself.
     """
+    host = url_host(url)
     place = F.split_part(F.regexp_replace(_c(url), _SCHEME, ""), F.lit("?"), F.lit(1))
-    slash = F.instr(place, "/")
-    return F.when(slash > 0, F.substring(place, slash + 1, F.length(place))).otherwise(place)
+    slash = F.substring(place, F.length(host) + 1, F.lit(1)) == "/"
+    return F.when(slash, F.substring(place, F.length(host) + 2, F.length(place))).otherwise(host)
 
 
 def url_parameter(url, param: str) -> Column:

@@ -170,6 +170,10 @@ def ingest_search_logs(spark: SparkSession, root: str, ingested_at=None) -> Data
 
 
 def write_bronze(df: DataFrame, dest: str) -> DataFrame:
-    """Replace the bronze table at ``dest`` and return it as read back."""
-    df.write.mode("overwrite").parquet(dest)
+    """Write a bronze table to the new folder ``dest`` and return it as read back.
+
+    A folder that holds a table already is refused, so no failed write can cost
+    rows that are there; each run lands in folders of its own.
+    """
+    df.write.mode("errorifexists").parquet(dest)
     return df.sparkSession.read.parquet(dest)
