@@ -40,7 +40,7 @@ WORD = r"[^ \t.,;:!?\n\x0B\f\r]++"
 #: Bits (as a power of two) of the map of frequent pairs.
 MAP_BITS = 27
 #: Runs merged in a task before they are shuffled.
-MERGED = 1 << 22
+MERGED = 1 << 20
 COUNTED = "fingerprint long, other long, occurrences long, text_key long"
 
 
