@@ -39,9 +39,7 @@ from viewscope.session import ship_by_value, store
 EDGE = 0xFF
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Bytes of text in a bundle, about.
-BUNDLE = 1 << 24
-#: What a key of a bundle's entries stands for.
-SEQUENCE, WORD = 0, 1
+BUNDLE = 1 << 25
 
 
 def added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +51,10 @@ def added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Read:
-    """The words and byte sequences of some texts, each with the number of its text."""
+    """The words and byte sequences of some texts, each with the number of its text.
+
+    The keys of words are negative, those of sequences are not.
+    """
 
     def __init__(self, texts: list[bytes], depth: int, polynomial: Polynomial) -> None:
         edge = bytes([EDGE]) * depth
@@ -65,7 +66,8 @@ class Read:
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         values = letters.astype(np.uint64)
         self.word_text = np.searchsorted(first, edges[::2], side="right") - 1
-        self.words = polynomial.hashes(values + np.uint64(1), edges[::2], edges[1::2]).view(np.int64)
+        hashes = polynomial.hashes(values + np.uint64(1), edges[::2], edges[1::2])
+        self.words = (hashes | np.uint64(1 << 63)).view(np.int64)
         self.text = np.repeat(np.arange(len(texts)), lengths + 1)
         places = np.arange(len(self.text)) + np.repeat(first - np.cumsum(lengths + 1) + lengths + 1, lengths + 1)
         self.sequences = np.zeros(len(places), np.int64)
@@ -91,25 +93,25 @@ def bundled(texts: DataFrame) -> DataFrame:
 
 
 def count_by_bundle(texts: DataFrame, depth: int) -> DataFrame:
-    """Every ``key`` of each ``bundle`` and how often its training texts hold it."""
+    """Every ``key`` of each ``bundle`` and how often its training texts hold it.
+
+    A bundle that is read in several batches has a row from each.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         polynomial = Polynomial(BASES[0])
         for batch in batches:
             for bundle, rows in batch.groupby("bundle"):
                 own, learns = list(rows["text"]), ~rows["held_out"].to_numpy(bool)
-                parts = {SEQUENCE: [], WORD: []}
+                parts = [], []
                 for part in stretches(own):
                     read = Read(own[part], depth, polynomial)
-                    for kind, keys, text in ((SEQUENCE, read.sequences, read.text),
-                                             (WORD, read.words, read.word_text)):
-                        parts[kind].append(added_up(keys, learns[part][text]))
-                for kind, found in parts.items():
+                    for found, keys, text in zip(parts, (read.sequences, read.words), (read.text, read.word_text)):
+                        found.append(added_up(keys, learns[part][text]))
+                for found in parts:
                     keys, times = added_up(*map(np.concatenate, zip(*found)))
-                    yield pd.DataFrame({"bundle": bundle, "kind": kind, "key": keys, "seen": times})
+                    yield pd.DataFrame({"bundle": bundle, "key": keys, "seen": times})
 
-    return (texts.select("bundle", "held_out", "text")
-            .mapInPandas(count, "bundle long, kind int, key long, seen long")
-            .groupBy("bundle", "kind", "key").agg(F.sum("seen").alias("seen")))
+    return texts.select("bundle", "held_out", "text").mapInPandas(count, "bundle long, key long, seen long")
 
 
 def log_gamma(x: Column) -> Column:
@@ -195,20 +197,16 @@ def sequence_scores(sequences: DataFrame, depth: int) -> DataFrame:
 
 def score_bundles(texts: DataFrame, entries: DataFrame, depth: int, ends: int, tokens: int,
                   distinct: int) -> DataFrame:
-    """Bring each bundle's texts together with its entries (``kind``, ``key``, ``value``)."""
+    """Bring each bundle's texts together with its entries (``key``, ``value``)."""
     def score(docs: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         polynomial = Polynomial(BASES[0])
-        held = {}
-        for kind in (SEQUENCE, WORD):
-            own = table[table["kind"] == kind].sort_values("key")
-            held[kind] = own["key"].to_numpy(), own["value"].to_numpy()
+        order = np.argsort(table["key"].to_numpy())
+        keys, values = table["key"].to_numpy()[order], table["value"].to_numpy()[order]
         own, results = list(docs["text"]), []
         for part in stretches(own):
             read, n = Read(own[part], depth, polynomial), len(own[part])
-            keys, values = held[SEQUENCE]
             total = np.bincount(read.text, values[np.searchsorted(keys, read.sequences)], n)
-            keys, counts = held[WORD]
-            seen = counts[np.searchsorted(keys, read.words)] if len(keys) else np.zeros(0)
+            seen = values[np.searchsorted(keys, read.words)]
             base = np.bincount(read.word_text, np.log10((seen + 1) / (tokens + distinct + 1)), n)
             results.append(pd.DataFrame({
                 "n_tokens": np.bincount(read.word_text, minlength=n) + 1,
@@ -249,11 +247,10 @@ def score_texts(docs: DataFrame, depth: int = 4, folds: int = 7, fold: int = 2,
                                       F.monotonically_increasing_id().alias("row"))), "model-texts")
     ends = docs.filter(learnt).count()
     counts = store(count_by_bundle(texts, depth), "bundle-counts")
-    totals = store(counts.groupBy("kind", "key").agg(F.sum("seen").alias("seen")), "corpus-counts")
-    words = totals.filter(F.col("kind") == WORD)
+    totals = store(counts.groupBy("key").agg(F.sum("seen").alias("seen")), "corpus-counts")
+    words = totals.filter("key < 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    scores = sequence_scores(totals.filter(F.col("kind") == SEQUENCE).select("key", "seen"), depth)
-    values = (scores.select(F.lit(SEQUENCE).alias("kind"), "key", "value")
-              .unionByName(words.select("kind", "key", F.col("seen").cast("double").alias("value"))))
-    entries = counts.select("bundle", "kind", "key").join(values, ["kind", "key"])
+    scores = sequence_scores(totals.filter("key >= 0"), depth)
+    values = scores.unionByName(words.select("key", F.col("seen").cast("double").alias("value")))
+    entries = counts.select("bundle", "key").join(values, "key")
     return score_bundles(texts, entries, depth, ends, tokens + ends, distinct + (ends > 0))
