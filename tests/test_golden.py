@@ -1,9 +1,11 @@
 """The hand-worked case: each rule of the marts shows up once."""
 
+import datetime as dt
+
 import pytest
 
 from tests import golden
-from viewscope.jobs import checks, core
+from viewscope.jobs import checks, core, reports
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +61,7 @@ def test_refresh_marts_matches_direct_build(spark, golden_root, tmp_path):
     assert _rows(result.content_stats) == _expected(golden.CONTENT_STATS)
     failing = {r["check_name"] for r in result.quality.filter("failures > 0").collect()}
     assert len(failing) == 4
-    stored = spark.read.parquet(str(tmp_path / "out" / "quality" / "failures"
-                                    / "customer_360.not_null.user_id"))
+    stored = spark.read.parquet(f"{result.folder}/quality/failures/customer_360.not_null.user_id")
     assert stored.count() == 1
     # A rerun replaces every output instead of adding to it.
     again = refresh_marts(spark, golden_root, str(tmp_path / "out"))
@@ -69,7 +70,6 @@ def test_refresh_marts_matches_direct_build(spark, golden_root, tmp_path):
 
 
 def test_search_conversion_counts_episodes_watched_in_june(spark, tmp_path):
-    from viewscope.jobs import reports
     root = golden.write_golden_tables(spark, str(tmp_path))
     # Made-up titles: an episode watched in June, the title itself in May, a longer word.
     spark.createDataFrame(
@@ -79,3 +79,32 @@ def test_search_conversion_counts_episodes_watched_in_june(spark, tmp_path):
     ).write.mode("overwrite").parquet(f"{root}/monthly_views.parquet")
     assert _rows(reports.search_conversion(spark, root)) == [
         ("bong da", 1, False, 0), ("naruto", 2, True, 1), ("xyz", 1, False, 0)]
+
+
+def test_user_metrics(spark, golden_root):
+    def month(n):
+        return dt.datetime(2022, n, 1)
+
+    def ten(text):
+        return dt.datetime.fromisoformat(f"2022-{text}T10:00:00")
+
+    spine = core.identity_spine(spark, golden_root).select("user_id", "created_date")
+    assert _rows(spine) == _expected([(r[0], r[1]) for r in golden.CUSTOMER_360])
+    assert _rows(core.monthly_top_keyword(spark, golden_root)) == _expected([
+        ("u1", month(6), "Naruto"), ("u1", month(7), "bong da"), ("u2", month(7), "naruto"),
+        ("u5", month(6), "xyz"), ("u5", month(7), "abc"), ("u6", month(6), "naruto")])
+    assert _rows(core.device_summary(spark, golden_root)) == _expected([
+        ("u1", "AA02", ten("07-28")), ("u2", None, ten("07-10")), ("u4", "DD01", None),
+        ("u5", None, ten("07-30")), ("u6", None, ten("06-15")), ("u7", "EE01", None),
+        ("u8", None, ten("05-10")), ("u9", None, None), (None, None, None)])
+    assert _rows(core.view_summary(spark, golden_root)) == [("u1", 5, 2, 5), ("u6", 1, 1, 6)]
+
+
+def test_cohorts_and_known_searchers(spark, golden_root):
+    def day(year, n):
+        return dt.date(year, n, 1)
+
+    assert _rows(reports.registration_cohort_retention(spark, golden_root)) == _expected(
+        [(day(2020, 1), day(2022, n), 1, 1) for n in (4, 5, 6, 7)]
+        + [(day(2022, 1), day(2022, n), 1, 1) for n in (6, 7)])
+    assert checks.check_july_searchers_known(spark, golden_root).count() == 0

@@ -100,12 +100,6 @@ CHECK_SEARCH_RECENCY_SQL = with_clean() + """
 SELECT platform, max("datetime") AS most_recent FROM clean_search
 GROUP BY 1 HAVING max("datetime") < TIMESTAMP '2022-07-30 00:00:00'"""
 
-CHECK_JULY_SEARCHERS_KNOWN_SQL = with_clean() + """
-SELECT event_id, user_id FROM clean_search s
-WHERE "datetime" >= TIMESTAMP '2022-07-01' AND "datetime" < TIMESTAMP '2022-08-01'
-  AND user_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM spine p WHERE p.user_id = s.user_id)"""
-
 CHECK_CONTENT_DAYS_SEQUENTIAL_SQL = with_clean("""
 days AS (SELECT DISTINCT log_date FROM clean_content WHERE log_date IS NOT NULL)""") + """
 SELECT * FROM (

@@ -1,6 +1,6 @@
 """Reference SQL of the audience-model jobs (DuckDB dialect)."""
 
-from viewscope.jobs.sql_common import DEVICES, TOP_KEYWORD, VIEW_SUMMARY, with_clean
+from viewscope.jobs.sql_common import with_clean
 
 CLEAN_CONTRACTS_SQL = with_clean() + "\nSELECT contract, user_id, mac FROM clean_contracts"
 CLEAN_CONTENT_LOGS_SQL = with_clean() + "\nSELECT * FROM clean_content"
@@ -9,7 +9,3 @@ CLEAN_REGISTRATIONS_SQL = with_clean() + "\nSELECT id, user_id, created_date FRO
 USER_VIEWS_SQL = with_clean() + "\nSELECT * FROM user_views"
 VIEW_FACTS_SQL = with_clean() + "\nSELECT * FROM view_facts"
 STANDARDIZE_KEYWORD_MAPPING_SQL = with_clean() + "\nSELECT keyword, category_std FROM kw_std"
-IDENTITY_SPINE_SQL = with_clean() + "\nSELECT id, user_id, created_date FROM spine"
-MONTHLY_TOP_KEYWORD_SQL = with_clean(TOP_KEYWORD) + "\nSELECT * FROM top_kw"
-DEVICE_SUMMARY_SQL = with_clean(DEVICES) + "\nSELECT * FROM devices"
-VIEW_SUMMARY_SQL = with_clean(VIEW_SUMMARY) + "\nSELECT * FROM view_summary"

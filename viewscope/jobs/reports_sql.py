@@ -1,7 +1,7 @@
 """Reference SQL of the report jobs (DuckDB dialect)."""
 
 from viewscope.jobs.sql_common import (
-    ACTIVITY, NULL_TOKEN, STRICT_DATE_CREATED, UPDATES_UTC, strip_sql, with_clean,
+    NULL_TOKEN, STRICT_DATE_CREATED, UPDATES_UTC, strip_sql, with_clean,
 )
 
 CONTRACT_DEVICE_KEYS_SQL = f"""
@@ -125,22 +125,6 @@ FROM (SELECT CAST(date_trunc('month', "datetime") AS DATE) AS month_start,
 LEFT JOIN keys ON e.k = keys.k
 GROUP BY 1"""
 
-
-REGISTRATION_COHORT_RETENTION_SQL = with_clean(ACTIVITY, r"""
-cohorts AS (
-  SELECT user_id, CAST(date_trunc('month', CAST(CASE WHEN regexp_matches(created_date,
-                   '^\d{4}-\d{2}-\d{2}$') THEN try_strptime(created_date, '%Y-%m-%d') END
-                   AS DATE)) AS DATE) AS cohort_month
-  FROM spine WHERE user_id IS NOT NULL)""") + """
-SELECT a.cohort_month, a.activity_month, a.active_users, s.cohort_size FROM (
-  SELECT c.cohort_month, CAST(date_trunc('month', x.activity_date) AS DATE) AS activity_month,
-         count(DISTINCT x.user_id) AS active_users
-  FROM activity x JOIN cohorts c ON x.user_id = c.user_id
-  WHERE c.cohort_month IS NOT NULL AND x.activity_date IS NOT NULL
-  GROUP BY 1, 2) a
-JOIN (SELECT cohort_month, count(*) AS cohort_size FROM cohorts
-      WHERE cohort_month IS NOT NULL GROUP BY 1) s ON a.cohort_month = s.cohort_month"""
-
 LATEST_CONTRACT_UPDATE_SQL = f"""
 SELECT update_id, contract, user_id, mac, plan, status, updated_at, load_date FROM (
   SELECT *, row_number() OVER (PARTITION BY contract ORDER BY updated_at DESC NULLS LAST,

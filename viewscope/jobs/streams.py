@@ -43,3 +43,13 @@ def stream_hourly_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
                               f"{base}/checkpoint")
     q.awaitTermination()
     return ss.hourly_keyword_counts(spark, f"{base}/changes")
+
+
+def stream_trending_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten keywords rising most on each day against the week before."""
+    prepare(spark)
+    base = scratch_dir(spark, "stream-trending")
+    q = ss.start_search_dedup(spark, table_path(root, "log_search"), f"{base}/changes",
+                              f"{base}/checkpoint")
+    q.awaitTermination()
+    return ss.trending_keywords(spark, f"{base}/changes")

@@ -67,6 +67,16 @@ class AudienceModel:
                 self.use(layer, df)
         return self
 
+    def of_users(self, users: DataFrame, searches: DataFrame) -> "AudienceModel":
+        """The model of some users only (one column ``user_id``), with these cleaned searches."""
+        part = AudienceModel(self.raw, self.as_of, self.before, self.after, self.view_year,
+                             self.search_columns)
+        for layer in ("contracts_clean", "registrations_clean", "user_views"):
+            part.use(layer, getattr(self, layer).join(users, "user_id", "left_semi"))
+        part.use("search_clean", searches.join(users, "user_id", "left_semi"))
+        contracts = part.contracts_clean.select("contract")
+        return part.use("content_clean", self.content_clean.join(contracts, "contract", "left_semi"))
+
     # cleaned sources
     @cached_property
     def contracts_clean(self) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,3 +90,22 @@ def hourly_keyword_counts(spark: SparkSession, changes: str) -> DataFrame:
             .groupBy(F.date_trunc("hour", "datetime").alias("window_start"),
                      keyword_key("keyword").alias("keyword_key"))
             .agg(F.count(F.lit(1)).alias("searches")))
+
+
+def trending_keywords(spark: SparkSession, changes: str, top: int = 10) -> DataFrame:
+    """Per day the keywords searched most above their mean of the seven days before.
+
+    Counted from the current events, so a late or replaced event corrects its
+    own day and the seven after it.  A keyword counts once per day before days
+    are compared, so a popular one brings as many rows as there are days.
+    """
+    events = current_search_events(spark, changes, ["datetime", "keyword"])
+    daily = (events.select(F.to_date("datetime").alias("search_date"), keyword_key("keyword").alias("keyword_key"))
+             .filter(F.col("keyword_key") != "").groupBy("search_date", "keyword_key")
+             .agg(F.count(F.lit(1)).alias("searches")))
+    week = Window.partitionBy("keyword_key").orderBy(F.unix_date("search_date")).rangeBetween(-7, -1)
+    rise = F.col("searches") * 7 - F.col("previous_searches")
+    order = Window.partitionBy("search_date").orderBy(rise.desc(), "keyword_key")
+    return (daily.withColumn("previous_searches", F.coalesce(F.sum("searches").over(week), F.lit(0)))
+            .filter(rise > 0).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("search_date", "rank", "keyword_key", "searches", "previous_searches"))
