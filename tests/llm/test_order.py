@@ -49,6 +49,20 @@ def test_mix_places_every_document_once(docs):
     assert mixed.columns == docs.columns and mixed.count() == 67
 
 
+def test_ten_thousand_sources_keep_within_a_block_of_their_shares(spark):
+    frame = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 20_000, "large").otherwise(
+            F.concat(F.lit("small"), F.col("id") % 10_000)).alias("source"))
+    got = mixing.mix_sources(frame, block_rows=1).toPandas().sort_values(["turn", "row"])
+    assert len(got) == 60_000 and not got.duplicated(["turn", "row"]).any()
+    # Weights are square roots of the counts: 141 for the large source, 2 for each small one.
+    total = 20_000 ** 0.5 + 10_000 * 2
+    large = got[got["source"] == "large"].head(250)
+    assert (abs(np.arange(1, 251) - (large["turn"] + 1) * 20_000 ** 0.5 / total) < 1.2).all()
+    small = got[(got["source"] != "large")]
+    assert (abs(small["block"] + 0.5 - (small["turn"] + 0.5) * 2 / total) < 1).all()
+
+
 def test_length_histogram_answers_every_limit(docs):
     lengths = [r[0] for r in docs.select(token_lengths.encoded_length(F.col("text"))).collect()]
     table = token_lengths.length_histogram(docs)
