@@ -75,6 +75,18 @@ def test_exchanged_values_are_recognised_and_mixed_ones_not(spark):
     assert decontamination.drop_benchmark_texts(docs, benchmark).count() == 4
 
 
+def test_number_series_match_only_with_their_own_values(spark):
+    series = [str(i * 7919 % 10_007) for i in range(100_000)]
+    items = spark.createDataFrame([(1, " ".join(series[500:560])), (2, "add " + " ".join(series[:9]) + " up at once now")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, " ".join(series)), (2, " ".join(reversed(series[:5000]))), (None, " ".join(series[490:600])),
+         (3, "add " + " ".join(series[70:79]) + " up at once now")], "doc_id long, text string")
+    got = decontamination.find_benchmark_texts(docs, items)
+    assert {(r["doc_id"], r["item_id"], r["altered"]) for r in got.collect()} == {
+        (1, 1, False), (None, 1, False), (3, 2, True)}
+
+
 def test_copies_in_other_letter_case_are_recognised(spark):
     item = "Tom meets Ann and Eve in Rome where Tom buys 12 apples for Ann and 30 pears for Eve"
     docs = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item.title()),

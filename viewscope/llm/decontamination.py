@@ -123,11 +123,43 @@ def find_windows(table: DataFrame, keys: list[str], size: int,
 
 def _consistent(pairs: Column) -> Column:
     """The matched windows that fill no slot value in two ways, or hold the benchmark's own values."""
-    slots = F.array_distinct(F.flatten(F.transform(pairs, lambda w: w["slots"])))
-    double = F.transform(F.filter(slots, lambda s: F.exists(slots, lambda t: (
-        t["was"] == s["was"]) & (t["now"] != s["now"]))), lambda s: s["was"])
-    return F.filter(pairs, lambda w: F.forall(w["slots"], lambda s: s["was"] == s["now"])
-                    | ~F.exists(w["slots"], lambda s: F.array_contains(double, s["was"])))
+    slots = F.array_distinct(F.flatten(F.transform(pairs, lambda w: F.transform(
+        w["slots"], lambda s: F.struct(s["was"].alias("was"), s["now"].alias("now"))))))
+    values = F.array_sort(F.transform(slots, lambda s: s["was"]))
+    # Bound to a variable each, so both lists are made once and not once per window.
+    double = F.flatten(F.transform(F.array(values), lambda all_values: F.array_distinct(F.filter(
+        all_values, lambda v, i: (i > 0) & (v == F.get(all_values, i - 1))))))
+    return F.flatten(F.transform(F.array(double), lambda twice: F.filter(
+        pairs, lambda w: F.forall(w["slots"], lambda s: s["was"] == s["now"])
+        | ~F.arrays_overlap(F.transform(w["slots"], lambda s: s["was"]), twice))))
+
+
+def _matches(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of a document's and an item's window with one template, and the ``shift`` between them.
+
+    Windows made of placeholders alone match everywhere in a series of numbers.
+    So they are compared only at shifts where a window with words, or one that
+    holds the item's own values, has found the item.
+    """
+    worded = F.exists("template", lambda w: ~w.isin(NUMBER, NAME, UNIT))
+    hits, known = (t.withColumn("worded", worded).withColumn("values", F.xxhash64("filled"))
+                   for t in (hits, known))
+    found = [F.col("d.doc_id"), F.col("d.text_key"), F.col("b.item_id"),
+             (F.col("d.place") - F.col("b.place")).alias("shift")]
+    pair = [F.col("b.place").alias("place"), F.col("d.template").alias("kind"),
+            F.col("b.filled").alias("was"), F.col("d.filled").alias("now")]
+    same = F.col("d.template") == F.col("b.template")
+    plain, plain_known = hits.filter(~F.col("worded")), known.filter(~F.col("worded"))
+    by_words = store(hits.filter("worded").alias("d").join(known.filter("worded").alias("b"), "hash")
+                     .filter(same).select(*found, *pair), "benchmark-pairs")
+    first = plain_known.groupBy("item_id", "hash", "values").agg(F.min("place").alias("place"))
+    by_values = plain.alias("d").join(first.alias("b"), ["hash", "values"]).select(*found)
+    places = (by_words.select(*by_values.columns).unionByName(by_values).distinct()
+              .join(plain_known, "item_id").withColumn("there", F.col("place") + F.col("shift")))
+    at_places = plain.alias("d").join(places.alias("b"), (
+        F.col("d.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("d.text_key") == F.col("b.text_key"))
+        & (F.col("d.place") == F.col("b.there")) & (F.col("d.hash") == F.col("b.hash")) & same))
+    return by_words.unionByName(at_places.select(*found, *pair))
 
 
 def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8,
@@ -158,15 +190,8 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = 5,
         found = find_windows(texts, ["doc_id", "text_key"], window, wanted)
         hits = found if hits is None else hits.unionByName(found)
     hits = store(hits, "benchmark-hits")
-    slot = F.filter(F.transform(
-        F.arrays_zip(F.col("d.template").alias("kind"), F.col("b.filled").alias("was"),
-                     F.col("d.filled").alias("now")),
-        lambda s: F.struct(s["kind"].alias("kind"), s["was"].alias("was"), s["now"].alias("now"))),
-        lambda s: s["kind"].isin(NUMBER, NAME, UNIT))
-    matched = (hits.alias("d").join(known.alias("b"), ["hash"])
-               .filter(F.col("d.template") == F.col("b.template"))
-               .select("doc_id", "text_key", "item_id", (F.col("d.place") - F.col("b.place")).alias("shift"),
-                       F.struct(F.col("b.place").alias("place"), slot.alias("slots")).alias("pair")))
+    slots = F.filter(F.arrays_zip("kind", "was", "now"), lambda s: s["kind"].isin(NUMBER, NAME, UNIT))
+    matched = _matches(hits, known).withColumn("pair", F.struct("place", slots.alias("slots")))
     copies = (matched.groupBy("doc_id", "text_key", "item_id", "shift")
               .agg(F.collect_set("pair").alias("pairs"))
               .select("doc_id", "text_key", "item_id", F.explode(_consistent(F.col("pairs"))).alias("w")))
