@@ -7,10 +7,31 @@ from pyspark.sql import functions as F
 from viewscope.llm import credentials, decontamination, personal_data, quality, toxicity
 
 
+def passage(number, words=12):
+    """Made-up words, different ones for each number."""
+    letters = "abcdefghij"
+    return " ".join("x" + "".join(letters[int(d)] for d in f"{number * 100 + i:05d}") for i in range(words))
+
+
+def test_copies_are_no_evidence(spark):
+    rows = [(1, "Zephyrine +1 555 010 9999 " + passage(1)), (2, "+1 555 010 9999 Zephyrine " + passage(2)),
+            (3, "Quillon +1 555 010 8888 " + passage(3, 60))] + [(i, passage(i)) for i in range(4, 80)]
+    copies = [(100 + i, rows[2][1] + " " * i) for i in range(20)] + [(200 + i, rows[2][1] + f" end {i}") for i in range(20)]
+    copies += [(300 + i, rows[0][1]) for i in range(20)]
+
+    def spans(table):
+        frame = spark.createDataFrame(table, "doc_id long, text string")
+        return {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame).collect()}
+
+    once, repeated = spans(rows), spans(rows + copies)
+    assert once[1] == "phone:10:25,remove:0:9" and once[3] == "phone:8:23"
+    assert {k: repeated[k] for k in once} == once
+
+
 def test_patterns_and_revealing_words(spark):
     text = "é call Zephyrine at +1 (555) 010-9999 or a@b.co_x@d.ef, card 4111 1111 1111 1111, ip 1.2.3.4.5.6.7.999"
     rows = [(1, text), (2, "then Zephyrine rang +1 (555) 010-9999 again"), (3, None), (4, "plain words")]
-    rows += [(i, f"call then again words at {i}") for i in range(5, 60)]
+    rows += [(i, f"call then again {passage(i)}") for i in range(5, 60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: r for r in personal_data.find_personal_data(frame).collect()}
     assert [got[1][c] for c in ("n_email", "n_ip", "n_card", "n_phone")] == [2, 1, 1, 1]
@@ -22,10 +43,9 @@ def test_patterns_and_revealing_words(spark):
 
 
 def test_revealing_words_are_marked_wherever_they_stand(spark):
-    far = " and plain words again" * 20
-    rows = [(1, "Zephyrine wrote" + far + " +1 555 010 9999"), (2, "+1 555 010 9999" + far + " ZEPHYRINE"),
+    rows = [(1, f"Zephyrine wrote {passage(1, 80)} +1 555 010 9999"), (2, f"+1 555 010 9999 {passage(2, 80)} ZEPHYRINE"),
             (3, "so zephyrine, not Zephyrines, was here")]
-    rows += [(i, f"plain words and again at {i}") for i in range(4, 80)]
+    rows += [(i, f"so was here {passage(i)}") for i in range(4, 80)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame).collect()}
     end = len(rows[1][1])
@@ -34,8 +54,9 @@ def test_revealing_words_are_marked_wherever_they_stand(spark):
 
 
 def test_words_at_the_ends_of_a_text_are_marked(spark):
-    rows = [(1, "Zephyrine +1 555 010 9999"), (2, "Zephyrine +1 555 010 9999"), (3, "+1 555 010 8888 Quillon"),
-            (4, "+1 555 010 8888 Quillon")] + [(i, f"plain words at {i}") for i in range(5, 80)]
+    rows = [(1, "Zephyrine +1 555 010 9999"), (2, f"Zephyrine +1 555 010 9999 {passage(2)}"),
+            (3, "+1 555 010 8888 Quillon"), (4, f"{passage(4)} +1 555 010 8888 Quillon")]
+    rows += [(i, passage(i)) for i in range(5, 80)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame).collect()}
     assert got[1] == "phone:10:25,remove:0:9" and got[3] == "phone:0:15,remove:16:23"
@@ -128,3 +149,9 @@ def test_disguised_words_stay_close():
     apart = toxicity.similarities(["ixdixot", "idoit", "idot", "lxosxer"], ["idiot", "loser"]).max(axis=1)
     assert (apart > 0.1).all() and apart[0] > 0.25 and apart[3] > 0.25
     assert toxicity.words_of("B.l.o.r.g! 1d10t b l o r g") [:2] == ["blorg", "idiot"]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_give_that_score(docs, label):
+    labels = docs.select("doc_id", F.lit(label).alias("quality"))
+    assert {r["score"] for r in quality.score_quality(docs, labels).collect()} == {float(label)}

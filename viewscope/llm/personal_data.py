@@ -10,6 +10,10 @@ beyond the disclosure thresholds are marked wherever they stand, in documents
 without the entity too; a word that nearly always means the entity is to be
 removed, others are to be generalised.
 
+Copies of a text say the same thing once.  So only one text of each group of
+copies and near copies counts as evidence, told by sketches of the five-word
+runs; the words found are marked in all documents.
+
 Words and pairs are counted in each task before they are shuffled.  Entities
 and words too rare or too common to pass the thresholds are left out first,
 which changes no result.
@@ -17,6 +21,8 @@ which changes no result.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +40,10 @@ NO_LETTERS = r"[^\p{L}]+"
 #: Shortest word that may reveal an entity.
 LEAST_LETTERS = 3
 KINDS = ("email", "ip", "card", "phone")
+#: Orders of the run hashes; the first run in each is a sketch, alike in two texts as often as they are similar.
+SKETCHES = (0, -1, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C, 0x6666666666666666, 0x0F0F0F0F0F0F0F0F)
+#: Texts that agree in so many sketches are taken for copies (a similarity of about 0.8).
+ALIKE = 4
 #: Tables of up to so many rows are sent to every task, larger ones are joined by a shuffle.
 SENT_ROWS = 1 << 18
 
@@ -99,11 +109,34 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
 
+def independent_texts(read: DataFrame) -> DataFrame:
+    """The rows (column ``row``) of ``read`` whose text is no copy or near copy of another one's.
+
+    Of texts that are alike the one with the smallest hash stays, so repeating
+    documents changes nothing.  Only hashes are shuffled.
+    """
+    runs = F.flatten(F.transform(F.array(F.split(F.lower("text"), r"\s+")), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))),
+        lambda i: F.xxhash64(F.slice(words, i, 5)))))
+    sketches = F.transform(F.array(runs), lambda own: F.array(*[
+        F.array_min(F.transform(own, lambda run: run.bitwiseXOR(F.lit(order)))) for order in SKETCHES]))
+    hashed = store(read.select("row", F.xxhash64("text").alias("text_key"), sketches[0].alias("sketches")),
+                   "text-sketches")
+    groups = F.array(*[F.xxhash64(F.lit(n), *[F.col("sketches")[i] for i in chosen])
+                       for n, chosen in enumerate(combinations(range(len(SKETCHES)), ALIKE))])
+    own = F.struct("text_key", "row")
+    dealt = hashed.select(own.alias("own"), F.explode(groups).alias("group"))
+    first = dealt.groupBy("group").agg(F.min("own").alias("first"))
+    # A text stays if it comes first in each of its groups.
+    return (first.groupBy("first").agg(F.count(F.lit(1)).alias("led"))
+            .filter(F.col("led") == len(list(combinations(SKETCHES, ALIKE)))).select("first.row"))
+
+
 def revealing_words(read: DataFrame, documents: int, reveal_share: float, reveal_bits: float,
                     least_documents: int) -> DataFrame:
     """Each ``word`` beyond the disclosure thresholds for some entity, with its highest ``share``.
 
-    ``read`` has the ``text`` and ``entities`` of all documents.  Neither a word
+    ``read`` has the ``text`` and ``entities`` of the documents that count.  Neither a word
     nor an entity gives ``reveal_bits`` if more than ``most`` documents have it.
     """
     most = documents / 2 ** reveal_bits
@@ -140,7 +173,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     with an entity, at least ``reveal_share`` of all documents with the word are
     among those, and it gives ``reveal_bits`` of information about the entity;
     from ``remove_share`` on it is to be removed (``remove``), below to be
-    generalised (``word``).
+    generalised (``word``).  Copies and near copies count as one document there.
 
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``, ``base_sha256`` (of the list of pattern spans), ``spans`` (all
@@ -152,8 +185,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     read = store(texts.select("doc_id", "text", entities(F.col("text")).alias("entities"))
                  .withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    revealing = store(revealing_words(read, read.count(), reveal_share, reveal_bits, least_documents),
-                      "revealing-words")
+    apart = store(independent_texts(read), "independent-texts")
+    revealing = store(revealing_words(read.join(_sent(apart), "row", "left_semi"), apart.count(), reveal_share,
+                                      reveal_bits, least_documents), "revealing-words")
     forms = (read.select("row", F.explode(words_of(F.col("text"))).alias("form"))
              .withColumn("word", F.lower("form")).join(_sent(revealing), "word"))
     removed = F.when(F.col("share") >= remove_share, F.col("form"))
@@ -171,7 +205,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     kinds = F.transform("base", lambda b: b["kind"])
     counts = [F.size(F.array_remove(kinds, k)) for k in KINDS]
     counts = [(F.size("base") - n).cast("long").alias(f"n_{k}") for k, n in zip(KINDS, counts)]
-    found = F.concat("base", apart)
+    found = F.concat("base", F.array_sort(apart))
     return (read.drop("text").withColumn("base", base).join(words, "row", "left")
             .select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                     _listed(found).alias("spans"), found.alias("found")))
