@@ -144,8 +144,8 @@ def train_network(inputs: np.ndarray, labels: np.ndarray, hidden: int = 32, roun
     return net
 
 
-def fit(docs: DataFrame, training: DataFrame) -> tuple[np.ndarray, dict | None]:
-    """Word table over all of ``docs`` and the network; None without documents to train on."""
+def fit(docs: DataFrame, training: DataFrame) -> tuple[np.ndarray, dict | float]:
+    """Word table over all of ``docs`` and the network, or the one score if the labels do not differ."""
     table = word_vectors(docs)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +156,7 @@ def fit(docs: DataFrame, training: DataFrame) -> tuple[np.ndarray, dict | None]:
 
     found = training.mapInPandas(vectors, "vector array<double>, label int").toPandas()
     if found["label"].nunique() < 2:
-        return table, None
+        return table, float(found["label"].mean()) if len(found) else 1.0
     return table, train_network(np.stack(found["vector"]), found["label"].to_numpy())
 
 
@@ -169,8 +169,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     outside fold ``fold``.  Returns one row per input row: ``doc_id``,
     ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``
     on).  Null and empty texts have the zero vector and are scored like
-    others; with no labels of both kinds every score is 1; repeated rows score
-    alike; an empty table gives an empty result.
+    others; if all labels agree every score is that label, without labels it is
+    1; repeated rows score alike; an empty table gives an empty result.
     """
     scored = docs.select("doc_id", held_out(F.col("doc_id"), folds, fold).alias("held_out"),
                          quality_score(docs, labels, folds, fold, most_training)("text").alias("score"))
@@ -186,8 +186,8 @@ def quality_score(docs: DataFrame, labels: DataFrame, folds: int, fold: int, mos
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordRows()
         for texts in batches:
-            if net is None:
-                yield pd.Series(np.ones(len(texts)))
+            if isinstance(net, float):
+                yield pd.Series(np.full(len(texts), net))
                 continue
             odds = forward(net, pool(list(texts), table, known)) / net["temperature"]
             yield pd.Series(1 / (1 + np.exp(-odds)))
