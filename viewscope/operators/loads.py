@@ -9,7 +9,8 @@ partitioned Parquet table.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,6 +237,28 @@ def microbatch_load(target: DataFrame, source: DataFrame, event_time: str, start
     return kept.unionByName(source.filter(inside).select(*target.columns))
 
 
+def reload_slices_on_disk(rows: Callable[[str, str], DataFrame], path: str, partition: str, start: str,
+                          end: str, grain: str = "day", partition_grain: str = "day",
+                          at_once: int = 4) -> None:
+    """Load a table partitioned by time slice by slice, ``at_once`` slices side by side.
+
+    ``rows(first, last)`` gives the rows from ``first`` up to ``last``, without the
+    partition column.  Each slice replaces its own partition and no other, so a
+    reload that stopped can start again at any slice.  Slices of another size than
+    the partitions would replace parts of them and are refused.  The table at
+    ``path`` must be one the caller's job wrote.
+    """
+    if partition_grain != grain:
+        raise ValueError(f"slices of one {grain} do not fit partitions of one {partition_grain}")
+
+    def load(period: tuple[str, str]) -> None:
+        folder = _partition_folder(path, partition, period[0])
+        rows(*period).write.mode("overwrite").parquet(folder)
+
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        list(pool.map(load, microbatch_slices(start, end, grain)))
+
+
 def rows_after_max_partition(target: DataFrame, source: DataFrame, col: str) -> DataFrame:
     """Source rows newer than the target's greatest non-null ``col``.
 
