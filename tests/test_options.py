@@ -76,3 +76,17 @@ def test_texts_are_spread_over_buckets_in_order(spark):
     before = {r["name"]: r["previous_name"] for r in
               with_neighbour(df, [], ["name"], ["name"], buckets=5).collect()}
     assert before == {n: (names[i - 1] if i else None) for i, n in enumerate(names)}
+
+
+def test_shared_passes_count_what_single_checks_find(spark):
+    child = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (2, "b"), (None, "c"), (None, "c")],
+                                  "k int, v string")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "id int")
+    checks = [quality.UniqueCheck("unique", child, "k"),
+              quality.UniqueCheck("unique with v", child, "k", "v IS NOT NULL"),
+              quality.RelationCheck("known", child, "k", parent, "id"),
+              quality.RelationCheck("parent itself", parent, "id", parent, "id"),
+              ("pair", child.filter("v = 'c'"))]
+    got = {r["check_name"]: r["failures"] for r in quality.quality_report(checks).collect()}
+    assert got == {"unique": 2, "unique with v": 1, "known": 2, "parent itself": 0, "pair": 2}
+    assert got == {c.name: c.violations().count() for c in checks[:-1]} | {"pair": 2}

@@ -207,9 +207,8 @@ def source_freshness(spark: SparkSession, root: str, as_of: str = "2022-08-01 00
 def declared_checks(m: AudienceModel) -> list:
     """The 48 declared checks of the cleaned tables and marts, by name.
 
-    Not-null, accepted-value and range checks are row checks, counted
-    together per table in one pass; uniqueness and relationship checks
-    carry their own violation queries.
+    The facts and the bridge are rows of cleaned tables, so their ids are counted
+    with those of the tables they come from.
     """
     from viewscope.plans.cleaning import contract_bridge, content_facts, search_facts
     cc, sc, ct = m.contracts_clean, m.search_clean, m.content_clean
@@ -218,7 +217,7 @@ def declared_checks(m: AudienceModel) -> list:
     sf, cf, vf = search_facts(sc), content_facts(ct), m.view_facts
     std, c360, stats, taste = (m.keyword_mapping_std, m.customer_360, m.content_stats,
                                m.search_taste)
-    un, rel = q.check_unique, q.check_relationships
+    un, rel = q.UniqueCheck, q.RelationCheck
 
     def nn(name, df, col):
         return q.not_null_check(name, df, col)
@@ -226,54 +225,55 @@ def declared_checks(m: AudienceModel) -> list:
     return [
         nn("clean_contracts.not_null.contract", cc, "contract"),
         nn("clean_contracts.not_null.user_id", cc, "user_id"),
-        ("clean_contracts.unique.contract", un(cc, "contract")),
+        un("clean_contracts.unique.contract", cc, "contract"),
         nn("clean_search_logs.not_null.event_id", sc, "event_id"),
         nn("clean_search_logs.not_null.user_id", sc, "user_id"),
         nn("clean_search_logs.not_null.datetime", sc, "datetime"),
-        ("clean_search_logs.unique.event_id", un(sc, "event_id")),
+        un("clean_search_logs.unique.event_id", sc, "event_id"),
         nn("clean_content_logs.not_null.log_id", ct, "log_id"),
         nn("clean_content_logs.not_null.contract", ct, "contract"),
         nn("clean_content_logs.not_null.log_date", ct, "log_date"),
-        ("clean_content_logs.unique.log_id", un(ct, "log_id")),
+        un("clean_content_logs.unique.log_id", ct, "log_id"),
         nn("user_views.not_null.user_id", uv, "user_id"),
         nn("user_views.not_null.report_month", uv, "report_month"),
         q.accepted_values_check("user_views.accepted_values.report_month", uv, "report_month",
                                 [4, 5, 6]),
         nn("clean_registrations.not_null.id", regs, "id"),
         nn("clean_registrations.not_null.user_id", regs, "user_id"),
-        ("clean_registrations.unique.id", un(regs, "id")),
-        ("clean_registrations.unique.user_id", un(regs, "user_id")),
+        un("clean_registrations.unique.id", regs, "id"),
+        un("clean_registrations.unique.user_id", regs, "user_id"),
         nn("keyword_mapping.not_null.keyword", kw, "keyword"),
         nn("keyword_mapping.not_null.category_std", kw, "category_std"),
         nn("identity_spine.not_null.user_id", spine, "user_id"),
-        ("identity_spine.unique.user_id", un(spine, "user_id")),
+        un("identity_spine.unique.user_id", spine, "user_id"),
         nn("contract_bridge.not_null.contract", bridge, "contract"),
         nn("contract_bridge.not_null.user_id", bridge, "user_id"),
-        ("contract_bridge.unique.contract", un(bridge, "contract")),
-        ("contract_bridge.relationships.user_id", rel(bridge, "user_id", spine, "user_id")),
+        un("contract_bridge.unique.contract", cc, "contract"),
+        rel("contract_bridge.relationships.user_id", bridge, "user_id", spine, "user_id"),
         nn("search_facts.not_null.event_id", sf, "event_id"),
         nn("search_facts.not_null.user_id", sf, "user_id"),
-        ("search_facts.unique.event_id", un(sf, "event_id")),
-        ("search_facts.relationships.user_id", rel(sf, "user_id", spine, "user_id")),
+        un("search_facts.unique.event_id", sc, "event_id",
+           "user_id IS NOT NULL AND datetime IS NOT NULL"),
+        rel("search_facts.relationships.user_id", sf, "user_id", spine, "user_id"),
         nn("content_facts.not_null.log_id", cf, "log_id"),
         nn("content_facts.not_null.contract", cf, "contract"),
-        ("content_facts.unique.log_id", un(cf, "log_id")),
-        ("content_facts.relationships.contract", rel(cf, "contract", bridge, "contract")),
+        un("content_facts.unique.log_id", ct, "log_id", "contract IS NOT NULL"),
+        rel("content_facts.relationships.contract", cf, "contract", bridge, "contract"),
         nn("view_facts.not_null.user_id", vf, "user_id"),
-        ("view_facts.relationships.user_id", rel(vf, "user_id", spine, "user_id")),
+        rel("view_facts.relationships.user_id", vf, "user_id", spine, "user_id"),
         nn("standardized_mapping.not_null.keyword", std, "keyword"),
-        ("standardized_mapping.unique.keyword", un(std, "keyword")),
+        un("standardized_mapping.unique.keyword", std, "keyword"),
         nn("customer_360.not_null.user_id", c360, "user_id"),
-        ("customer_360.unique.user_id", un(c360, "user_id")),
+        un("customer_360.unique.user_id", c360, "user_id"),
         q.accepted_values_check("customer_360.accepted_values.customer_lifecycle_segment", c360,
                                 "customer_lifecycle_segment", SEGMENT_NAMES),
         nn("content_stats.not_null.contract", stats, "contract"),
-        ("content_stats.unique.contract", un(stats, "contract")),
-        ("content_stats.relationships.contract", rel(stats, "contract", bridge, "contract")),
+        un("content_stats.unique.contract", stats, "contract"),
+        rel("content_stats.relationships.contract", stats, "contract", bridge, "contract"),
         q.accepted_range_check("content_stats.accepted_range.active_days", stats,
                                "active_days", 0, 31),
         nn("search_taste.not_null.user_id", taste, "user_id"),
-        ("search_taste.relationships.user_id", rel(taste, "user_id", spine, "user_id")),
+        rel("search_taste.relationships.user_id", taste, "user_id", spine, "user_id"),
         q.accepted_values_check("search_taste.accepted_values.taste_status", taste,
                                 "taste_status", TASTE_STATUSES),
     ]

@@ -6,10 +6,15 @@ folder per run) and returned as read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewscope.functions import NULL_KEY_TOKEN
 from viewscope.jobs.core import model, shared_model
+from viewscope.operators.reshape import select_star
+from viewscope.plans.deliveries import DELIVERY_DAY, delivery_report, write_deliveries
 from viewscope.session import prepare, scratch_dir
 from viewscope.sources import bronze, catalog
 from viewscope.sources.raw import RAW_TABLES, RawTables, table_path
@@ -97,6 +102,54 @@ def publish_profiles_by_recency(spark: SparkSession, root: str) -> DataFrame:
         partition_ranges={"recency_from": ("days_since_last_activity", 0, 120, 30)})
 
 
+def content_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, files and redelivered rows of every delivery day of the content logs.
+
+    The logs lie in one folder per day; the figures come from the external table over them.
+    """
+    prepare(spark)
+    logs = RawTables(spark, root).log_content()
+    path = scratch_dir(spark, "content-deliveries")
+    write_deliveries(logs, path)
+    table = catalog.register_external_table(
+        spark, "content_deliveries", path, partitions=[DELIVERY_DAY],
+        columns=logs.withColumn(DELIVERY_DAY, F.lit(None).cast("date")).schema)
+    return delivery_report(table)
+
+
+def publish_profile_view(spark: SparkSession, marts: Mapping[str, str]) -> str:
+    """The view ``marts.customer_profiles``: one wide row per customer without ids of people or boxes.
+
+    ``marts`` names the published tables of ``customer_360``, ``content_stats`` and
+    ``search_taste``.  ``id`` is the user's key in the identity spine.
+    """
+    def columns(mart: str, hidden: Sequence[str], prefix: str = "") -> list[str]:
+        shown = select_star(spark.table(marts[mart]), exclude=hidden)
+        return [f"{mart}.`{c}` AS `{prefix}{c}`" for c in shown.columns]
+
+    shown = [f"md5(coalesce(customer_360.user_id, '{NULL_KEY_TOKEN}')) AS id",
+             *columns("customer_360", ["user_id", "contract", "mac_address"]),
+             *columns("content_stats", ["contract"], "content_"),
+             *columns("search_taste", ["user_id"], "search_")]
+    return catalog.publish_sql_view(spark, "marts", "customer_profiles", f"""
+        SELECT {', '.join(shown)}
+        FROM {marts['customer_360']} AS customer_360
+        LEFT JOIN {marts['content_stats']} AS content_stats
+          ON content_stats.contract = customer_360.contract
+        LEFT JOIN {marts['search_taste']} AS search_taste
+          ON search_taste.user_id = customer_360.user_id""")
+
+
+def profile_view_for_bi(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the three marts and the view over them that dashboards read."""
+    m = shared_model(spark, root)
+    marts = {}
+    for mart in ("content_stats", "search_taste", "customer_360"):
+        marts[mart] = f"default.{mart}"
+        m.use(mart, catalog.publish_table(getattr(m, mart), marts[mart], scratch_dir(spark, mart)))
+    return spark.table(publish_profile_view(spark, marts))
+
+
 def load_keyword_seed(spark: SparkSession, root: str) -> DataFrame:
     """The keyword map written as delimited text, loaded back as a typed seed table."""
     prepare(spark)

@@ -11,6 +11,7 @@ many checks to one verdict row each.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -358,6 +359,39 @@ class RowCheck:
         return bad
 
 
+@dataclass
+class UniqueCheck:
+    """A check that no non-null value of ``column`` occurs twice among the rows that meet ``where``.
+
+    ``quality_report`` groups a table by a column once for all such checks of the two.
+    """
+
+    name: str
+    frame: DataFrame
+    column: str
+    where: str = "true"
+
+    def violations(self) -> DataFrame:
+        return check_unique(self.frame.filter(self.where), self.column)
+
+
+@dataclass
+class RelationCheck:
+    """A check that every non-null value of ``column`` occurs in ``parent_column`` of ``parent``.
+
+    ``quality_report`` looks up the values of all tables that refer to one parent together.
+    """
+
+    name: str
+    frame: DataFrame
+    column: str
+    parent: DataFrame
+    parent_column: str
+
+    def violations(self) -> DataFrame:
+        return check_relationships(self.frame, self.column, self.parent, self.parent_column)
+
+
 def not_null_check(name: str, df: DataFrame, col: str, where: Column | str | None = None) -> RowCheck:
     return RowCheck(name, df, F.col(col).isNull(), where=where)
 
@@ -379,51 +413,72 @@ def accepted_range_check(name: str, df: DataFrame, col: str, min_value=None, max
     return RowCheck(name, df, ~ok, where=where)
 
 
-def _check_counts(checks: Sequence) -> DataFrame:
-    """(check_name, failures) for every check; row checks fused per table.
+def _row_counts(checks: Sequence[RowCheck]) -> DataFrame:
+    """One row with the failures of row checks over one table, in a column each."""
+    return checks[0].frame.agg(*[
+        (F.count_distinct(F.when(c.fails(), F.col(c.distinct_of))) if c.distinct_of
+         else F.count_if(c.fails())).alias(f"c{i}") for i, c in enumerate(checks)])
+
+
+def _unique_counts(checks: Sequence[UniqueCheck]) -> DataFrame:
+    """The same for uniqueness checks of one column: repeated values per condition."""
+    column = F.col(checks[0].column)
+    per_value = checks[0].frame.filter(column.isNotNull()).groupBy(column).agg(
+        *[F.count_if(F.expr(c.where)).alias(f"n{i}") for i, c in enumerate(checks)])
+    return per_value.agg(*[F.count_if(F.col(f"n{i}") > 1).alias(f"c{i}") for i in range(len(checks))])
+
+
+def _relation_counts(checks: Sequence[RelationCheck]) -> DataFrame:
+    """The same for tables that refer to one column: rows whose value it lacks.
+
+    Each table shrinks to its values with their counts before they meet the parent.
     """
-    fused: dict[int, list[RowCheck]] = {}
+    values = functools.reduce(DataFrame.unionByName, [
+        c.frame.select(F.col(c.column).alias("_value")).filter("_value IS NOT NULL").groupBy("_value")
+        .agg(F.count(F.lit(1)).alias("_n")).withColumn("_check", F.lit(i)) for i, c in enumerate(checks)])
+    known = checks[0].parent.select(F.col(checks[0].parent_column).alias("_value"))
+    return values.join(known, "_value", "left_anti").agg(*[
+        F.coalesce(F.sum(F.when(F.col("_check") == i, F.col("_n"))), F.lit(0)).alias(f"c{i}")
+        for i in range(len(checks))])
+
+
+def _check_counts(checks: Sequence) -> DataFrame:
+    """(check_name, failures) for every check; those that can share a pass are counted together."""
+    shared: dict[tuple, list] = {}
     parts = []
     for check in checks:
         if isinstance(check, RowCheck):
-            fused.setdefault(id(check.frame), []).append(check)
+            shared.setdefault((_row_counts, id(check.frame)), []).append(check)
+        elif isinstance(check, UniqueCheck):
+            shared.setdefault((_unique_counts, id(check.frame), check.column), []).append(check)
+        elif isinstance(check, RelationCheck):
+            shared.setdefault((_relation_counts, id(check.parent), check.parent_column), []).append(check)
         else:
             name, violations = check
             parts.append(violations.agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(name).alias("check_name"), "failures"))
-    for group in fused.values():
-        aggs = []
-        for i, c in enumerate(group):
-            if c.distinct_of:
-                aggs.append(F.count_distinct(F.when(c.fails(), F.col(c.distinct_of)))
-                            .alias(f"c{i}"))
-            else:
-                aggs.append(F.count_if(c.fails()).alias(f"c{i}"))
-        row = group[0].frame.agg(*aggs)
+    for (count, *_), group in shared.items():
         pairs = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
                                    F.col(f"c{i}").cast("bigint").alias("failures"))
                           for i, c in enumerate(group)])
-        parts.append(row.select(F.explode(pairs).alias("p")).select("p.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(count(group).select(F.inline(pairs)))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(checks: Sequence, warn_if: str = "!= 0", error_if: str = "!= 0",
                    store_to: str | None = None) -> DataFrame:
     """One verdict row per check: ``failures``, ``should_warn``, ``should_error``.
 
-    ``checks`` holds ``RowCheck`` objects and ``(name, violations)`` pairs.
-    Row checks over one table are counted in a single pass over it; every
-    other check is counted from its violation rows.  ``warn_if`` and
+    ``checks`` holds ``RowCheck``, ``UniqueCheck`` and ``RelationCheck`` objects and
+    ``(name, violations)`` pairs.  Checks of one kind over the same table, column
+    or parent are counted in a single pass; pairs from their violation rows.  ``warn_if`` and
     ``error_if`` are conditions on ``failures``.  With ``store_to`` the
     violation rows of every failing check are written below that folder,
     one Parquet folder per check, replacing earlier runs; the verdict table
     (one row per check) is read first to pick them.
     """
-    names = [c.name if isinstance(c, RowCheck) else c[0] for c in checks]
-    order = {n: i for i, n in enumerate(names)}
+    by_name = {c[0] if isinstance(c, tuple) else c.name: c for c in checks}
+    order = {n: i for i, n in enumerate(by_name)}
     counted = _check_counts(checks)
     report = counted.select("check_name", "failures",
                             F.expr(f"failures {warn_if}").alias("should_warn"),
@@ -431,11 +486,10 @@ def quality_report(checks: Sequence, warn_if: str = "!= 0", error_if: str = "!=
     if store_to:
         spark = report.sparkSession
         rows = sorted(report.collect(), key=lambda r: order[r["check_name"]])
-        by_name = {(c.name if isinstance(c, RowCheck) else c[0]): c for c in checks}
         for row in rows:
             if row["failures"]:
                 check = by_name[row["check_name"]]
-                frame = check.violations() if isinstance(check, RowCheck) else check[1]
+                frame = check[1] if isinstance(check, tuple) else check.violations()
                 frame.write.mode("overwrite").parquet(
                     f"{store_to.rstrip('/')}/{row['check_name']}")
         report = spark.createDataFrame(rows, report.schema)

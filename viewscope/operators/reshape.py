@@ -69,26 +69,28 @@ def unpivot_columns(df: DataFrame, keep: Sequence[str], remove: Sequence[str] =
 
 def union_relations(relations: Mapping[str, DataFrame], include: Sequence[str] = (),
                     exclude: Sequence[str] = (), source_column: str = "_source_relation",
-                    where: str | Column | None = None) -> DataFrame:
+                    where: str | Column | None = None,
+                    overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Stack relations by column name, tagging each row's source.
 
-    Missing columns are null; a column keeps the first type seen and later
-    relations are cast to it.  ``include`` / ``exclude`` ignore case and
-    cannot be combined.
+    Missing columns are null; a column has the type that ``overrides`` names for
+    it, else the first one seen, and every relation is cast to it.  ``include``,
+    ``exclude`` and ``overrides`` ignore case; the first two cannot be combined.
     """
     if include and exclude:
         raise ValueError("include and exclude cannot be combined")
     inc = {c.lower() for c in include}
     exc = {c.lower() for c in exclude}
     order: list[str] = []
-    types: dict[str, T.DataType] = {}
+    types: dict[str, T.DataType | str] = {}
+    declared = {c.lower(): t for c, t in (overrides or {}).items()}
     for rel in relations.values():
         for f in rel.schema.fields:
             k = f.name.lower()
             if (inc and k not in inc) or k in exc:
                 continue
             if k not in types:
-                types[k] = f.dataType
+                types[k] = declared.get(k, f.dataType)
                 order.append(f.name)
     out = None
     for name, rel in relations.items():
