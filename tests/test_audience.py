@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests import golden
 from viewscope.jobs import audience, core
-from viewscope.operators import loads
+from viewscope.operators import history, loads
 from viewscope.operators.asof import add_value_in_force
 from viewscope.plans.marts import CONTENT_TYPES
 
@@ -100,3 +101,31 @@ def test_a_slice_loaded_again_replaces_its_own_rows(spark, tmp_path):
     load(2, "2022-01-02", "2022-01-03")
     rows = spark.read.parquet(path).orderBy("day").collect()
     assert [(str(r.day), r.v) for r in rows] == [("2022-01-01", 1), ("2022-01-02", 2), ("2022-01-03", 1)]
+
+
+def test_timeline_of_hand_worked_tables(spark, tmp_path):
+    root = golden.write_golden_tables(spark, str(tmp_path))
+    got = audience.activity_timeline(spark, root)
+    assert [t for _, t in got.dtypes] == ["string", "string", "timestamp", "string", "bigint"]
+    rows = sorted((r.source, str(r.activity_time)[:10], str(r.detail), r.amount)
+                  for r in got.filter("user_id = 'u1'").collect())
+    assert rows == [
+        ("month", "2022-04-01", "A", 3), ("month", "2022-05-01", "B", 2),
+        ("registration", "2020-01-15", "None", None),
+        ("search", "2022-06-01", "Naruto", None), ("search", "2022-06-02", "bong da", None),
+        ("search", "2022-07-28", "bong da", None),
+        ("viewing", "2022-04-01", "SPORT", 30), ("viewing", "2022-04-01", "VOD", 50),
+        ("viewing", "2022-04-02", "CHANNEL", 50), ("viewing", "2022-04-03", "APP", 999)]
+
+
+def test_open_versions_may_end_at_a_date(spark):
+    day = [spark.createDataFrame(rows, "id string, v int, at timestamp") for rows in (
+        [("a", 1, dt.datetime(2022, 1, 1)), ("b", 1, dt.datetime(2022, 1, 1))],
+        [("a", 2, dt.datetime(2022, 1, 2)), ("b", 1, dt.datetime(2022, 1, 1))])]
+    for step, option in ((history.snapshot_by_check, {"check_cols": ["v"]}),
+                         (history.snapshot_by_timestamp, {"updated_at": "at"})):
+        state = history.empty_history(day[0])
+        for i, rows in enumerate(day, 1):
+            state = step(state, rows, "id", **option, as_of=f"2022-01-0{i}", open_end="2099-12-31")
+        assert sorted((r.id, r.v, str(r.valid_to)[:10]) for r in state.collect()) == [
+            ("a", 1, "2022-01-02"), ("a", 2, "2099-12-31"), ("b", 1, "2099-12-31")]

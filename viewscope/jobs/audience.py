@@ -9,7 +9,7 @@ from viewscope.functions import strip_space
 from viewscope.jobs.core import model
 from viewscope.operators import loads
 from viewscope.operators.asof import add_value_in_force
-from viewscope.operators.reshape import date_spine
+from viewscope.operators.reshape import date_spine, union_relations
 from viewscope.plans.marts import content_type
 from viewscope.session import scratch_dir
 
@@ -80,3 +80,30 @@ def plan_viewing_mix(spark: SparkSession, root: str) -> DataFrame:
     return (planned.groupBy("plan", "content_type")
             .agg(F.sum("logs").alias("logs"), F.count_distinct("contract").alias("contracts"),
                  F.sum("watch_seconds").cast("bigint").alias("watch_seconds")))
+
+
+def activity_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every dated trace of each user in one table: registration, searches, viewing, monthly views.
+
+    A content log belongs to the users that its contract is listed for.  Days count
+    as midnight; a registration text that is no date or time gives a null time.
+    """
+    m = model(spark, root)
+    registered = strip_space("created_date")
+    owners = m.contracts_clean.select("contract", "user_id")
+    month = F.concat(F.lit(f"{m.view_year}-"), "report_month", F.lit("-1"))
+    sources = {
+        "registration": m.registrations_clean.select("user_id", F.when(
+            registered.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"),
+            registered.try_cast("timestamp")).alias("activity_time")),
+        "search": m.searches("user_id", "datetime", "keyword").select(
+            "user_id", F.col("datetime").alias("activity_time"), F.col("keyword").alias("detail")),
+        "viewing": m.content_clean.join(owners, "contract").select(
+            "user_id", F.col("log_date").alias("activity_time"), F.col("app_name").alias("detail"),
+            F.col("total_duration").alias("amount")),
+        "month": m.view_facts.select(
+            "user_id", month.try_cast("date").alias("activity_time"),
+            F.col("content_name").alias("detail"), F.col("total_view").alias("amount")),
+    }
+    return union_relations(sources, source_column="source", where="user_id IS NOT NULL",
+                           overrides={"activity_time": "timestamp", "amount": "bigint"})

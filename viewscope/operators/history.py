@@ -35,8 +35,14 @@ def _open_and_closed(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history.filter(F.col(VALID_TO).isNull()), history.filter(F.col(VALID_TO).isNotNull())
 
 
-def _apply(history: DataFrame, source: DataFrame, key: str, changed: Column,
-           new_from: Column, as_of, hard_deletes: str, columns: Sequence[str]) -> DataFrame:
+def _apply(history: DataFrame, source: DataFrame, key: str, changed: Column, new_from: Column, as_of,
+           hard_deletes: str, columns: Sequence[str], open_end: str | None) -> DataFrame:
+    if open_end is not None:
+        # Inside, open versions end at null; outside, at the date that the history uses.
+        end = F.lit(open_end).cast("timestamp")
+        ended = history.withColumn(VALID_TO, F.nullif(VALID_TO, end))
+        state = _apply(ended, source, key, changed, new_from, as_of, hard_deletes, columns, None)
+        return state.withColumn(VALID_TO, F.coalesce(VALID_TO, end))
     for field in history.schema:
         if field.name not in (*columns, VALID_FROM, VALID_TO, SCD_ID):
             source = source.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -83,26 +89,29 @@ def empty_history(source: DataFrame) -> DataFrame:
 
 
 def snapshot_by_timestamp(history: DataFrame, source: DataFrame, key: str, updated_at: str,
-                          as_of=None, hard_deletes: str = "ignore") -> DataFrame:
+                          as_of=None, hard_deletes: str = "ignore",
+                          open_end: str | None = None) -> DataFrame:
     """Apply one source snapshot (one row per key), detecting change by time.
 
     A key changed when the open version started before the source's
     ``updated_at``; the open version is closed then and a new one opened.
     A key missing from the source is ignored, closed (``invalidate``), or
-    closed with a tombstone version (``new_record``) at ``as_of``.
+    closed with a tombstone version (``new_record``) at ``as_of``.  Open versions
+    end at ``open_end``, by default null.
     """
     changed = F.col(f"h_{VALID_FROM}") < F.col(f"s_{updated_at}")
     return _apply(history, source, key, changed, F.col(f"s_{updated_at}").cast("timestamp"),
-                  as_of, hard_deletes, source.columns)
+                  as_of, hard_deletes, source.columns, open_end)
 
 
 def snapshot_by_check(history: DataFrame, source: DataFrame, key: str,
-                      check_cols: Sequence[str] | str, as_of, hard_deletes: str = "ignore"
-                      ) -> DataFrame:
+                      check_cols: Sequence[str] | str, as_of, hard_deletes: str = "ignore",
+                      open_end: str | None = None) -> DataFrame:
     """Apply one source snapshot, detecting change in the checked columns.
 
     Nulls compare equal.  New versions start at ``as_of``.  A checked column
-    that the history lacks is added to it and counts as a change.
+    that the history lacks is added to it and counts as a change.  Open versions
+    end at ``open_end``, by default null.
     """
     added = False
     for field in source.schema:
@@ -115,7 +124,8 @@ def snapshot_by_check(history: DataFrame, source: DataFrame, key: str,
         diff = ~F.col(f"h_{c}").eqNullSafe(F.col(f"s_{c}"))
         changed = diff if changed is None else changed | diff
     as_of_ts = F.lit(str(as_of)).cast("timestamp")
-    return _apply(history, source, key, changed, as_of_ts, as_of, hard_deletes, source.columns)
+    return _apply(history, source, key, changed, as_of_ts, as_of, hard_deletes, source.columns,
+                  open_end)
 
 
 def daily_snapshots(feed: DataFrame, key: str, load_col: str, updated_at: str,
