@@ -60,3 +60,12 @@ def test_one_of_each_group_stays(docs):
     ids = [r["doc_id"] for r in kept.select("doc_id").collect()]
     assert kept.columns == docs.columns and len(ids) == len(set(ids)) == found.select("group_key").distinct().count()
     assert None in ids and 0 in ids and 100 not in ids and near_dedup.find_near_copies(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_of_a_batch_that_ends_with_a_full_group(spark):
+    """Texts are counted in groups of 2048; nothing may be left over for a last one."""
+    docs = spark.range(2048).coalesce(1).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("a b c "), "id").alias("text"))
+    found = docs.select(near_dedup.fingerprint(F.col("text"), 3).alias("f")).agg(
+        F.count("f"), F.count_distinct("f")).first()
+    assert tuple(found) == (2048, 2048)

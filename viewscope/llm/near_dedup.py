@@ -55,7 +55,7 @@ def shingle_hashes(text: str, words: int) -> list[int]:
 
 def majority_bits(hashes: list[list[int]]) -> np.ndarray:
     """One fingerprint per list: the bits set in more than half of its hashes."""
-    counts = np.array([len(h) for h in hashes])
+    counts = np.array([len(h) for h in hashes], dtype=np.int64)
     flat = np.fromiter((x for h in hashes for x in h), dtype="<u8", count=int(counts.sum()))
     owner = np.repeat(np.arange(len(hashes)) * 256, counts)
     result = np.zeros(len(hashes), dtype=np.uint64)
