@@ -69,3 +69,11 @@ def test_fingerprints_of_a_batch_that_ends_with_a_full_group(spark):
     found = docs.select(near_dedup.fingerprint(F.col("text"), 3).alias("f")).agg(
         F.count("f"), F.count_distinct("f")).first()
     assert tuple(found) == (2048, 2048)
+
+
+def test_one_of_each_group_stays_where_a_long_text_ends_a_batch(spark, monkeypatch):
+    """The text that fills a group of hashes may be the last one of its batch."""
+    monkeypatch.setattr(near_dedup, "HASHES_AT_ONCE", 100)
+    texts = ["short text", " ".join(f"w{i}" for i in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert near_dedup.keep_one_of_each_group(docs).count() == 2
