@@ -27,3 +27,8 @@ def test_scans_read_only_needed_columns(spark, data_dir):
         assert unused not in read
     pages = plan_text(reports.page_url_parts(spark, str(data_dir / "sf0.001")))
     assert "html" not in pages.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_churn_features_are_computed_once(spark, data_dir):
+    scored = analytics.churn_risk_model(spark, str(data_dir / "sf0.001"))
+    assert all("churn-features" in path for path in scored.inputFiles())
