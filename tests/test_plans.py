@@ -1,6 +1,6 @@
 """Physical plans: built-in operators only, no all-pairs joins, pruned scans."""
 
-from viewscope.jobs import analytics, core, reports
+from viewscope.jobs import analytics, audience, core, reports
 
 
 def plan_text(df):
@@ -32,3 +32,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_churn_features_are_computed_once(spark, data_dir):
     scored = analytics.churn_risk_model(spark, str(data_dir / "sf0.001"))
     assert all("churn-features" in path for path in scored.inputFiles())
+
+
+def test_subtotals_do_not_multiply_users(spark, data_dir):
+    plan = plan_text(audience.search_audience_cube(spark, str(data_dir / "sf0.001")))
+    expanded = [line for line in plan.split("\n") if "Expand" in line]
+    assert expanded and not any("user_id" in line for line in expanded)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.functions import strip_space
@@ -11,7 +14,7 @@ from viewscope.operators import loads
 from viewscope.operators.asof import add_value_in_force
 from viewscope.operators.reshape import date_spine, union_relations
 from viewscope.plans.marts import content_type
-from viewscope.session import scratch_dir
+from viewscope.session import scratch_dir, store
 
 
 def hourly_search_traffic(spark: SparkSession, root: str, start: str = "2022-06-01",
@@ -54,18 +57,31 @@ def search_audience_cube(spark: SparkSession, root: str) -> DataFrame:
     """Searches and searching users by month, platform, network and provider, with all subtotals.
 
     ``grouped_by`` names the dimensions of a row; a null in one of them is a value.
-    Events are counted per user first, so only those counts are multiplied by the
-    sixteen subtotals.
+    A user's combinations of values are brought together once.  Each of the sixteen
+    subtotals then takes the distinct ones from that list, so users need not be
+    moved again for every subtotal.
     """
     texts = [F.lower(strip_space(c)).alias(c) for c in AUDIENCE_DIMENSIONS[1:]]
-    per_user = (model(spark, root).searches("datetime", "user_id", *AUDIENCE_DIMENSIONS[1:])
-                .groupBy(F.trunc("datetime", "month").alias("month_start"), *texts, "user_id")
-                .agg(F.count(F.lit(1)).alias("_n")))
+    per_user = store(model(spark, root).searches("datetime", "user_id", *AUDIENCE_DIMENSIONS[1:])
+                     .groupBy(F.trunc("datetime", "month").alias("month_start"), *texts, "user_id")
+                     .agg(F.count(F.lit(1)).alias("_n")), "searches-per-user")
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in AUDIENCE_DIMENSIONS])
-    return (per_user.cube(*AUDIENCE_DIMENSIONS)
-            .agg(grouped_by.alias("grouped_by"), F.sum("_n").alias("searches"),
-                 F.count_distinct("user_id").alias("searchers"))
-            .select("grouped_by", *AUDIENCE_DIMENSIONS, "searches", "searchers"))
+    searches = (per_user.groupBy(*AUDIENCE_DIMENSIONS).agg(F.sum("_n").alias("_n")).cube(*AUDIENCE_DIMENSIONS)
+                .agg(grouped_by.alias("grouped_by"), F.sum("_n").alias("searches"))
+                .select("grouped_by", *AUDIENCE_DIMENSIONS, "searches", F.lit(0).alias("searchers")))
+
+    def distinct_in(subset: Sequence[str]) -> Column:
+        return F.array_distinct(F.transform("_seen", lambda s: F.struct(
+            F.lit(",".join(subset)).alias("grouped_by"),
+            *[F.when(F.lit(c in subset), s[c]).alias(c) for c in AUDIENCE_DIMENSIONS])))
+
+    subsets = [s for n in range(len(AUDIENCE_DIMENSIONS) + 1) for s in combinations(AUDIENCE_DIMENSIONS, n)]
+    searchers = (per_user.groupBy("user_id").agg(F.collect_list(F.struct(*AUDIENCE_DIMENSIONS)).alias("_seen"))
+                 .select(F.inline(F.flatten(F.array(*map(distinct_in, subsets)))))
+                 .groupBy("grouped_by", *AUDIENCE_DIMENSIONS)
+                 .agg(F.lit(0).alias("searches"), F.count(F.lit(1)).alias("searchers")))
+    return (searches.unionByName(searchers).groupBy("grouped_by", *AUDIENCE_DIMENSIONS)
+            .agg(F.sum("searches").alias("searches"), F.sum("searchers").alias("searchers")))
 
 
 def plan_viewing_mix(spark: SparkSession, root: str) -> DataFrame:
