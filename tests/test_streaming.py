@@ -81,3 +81,15 @@ def test_hourly_counts_follow_replaced_winners(spark, data_dir, arrival):
     assert_same_rows(got, str(data_dir / "sf0.001"), reports_sql.STREAM_HOURLY_KEYWORD_COUNTS_SQL)
     batch = clean_search_logs(spark.read.parquet(str(src)))
     assert got.agg(F.sum("searches")).first()[0] == batch.filter("keyword IS NOT NULL").count()
+
+
+def test_state_partitions_follow_the_waiting_logs(spark, tmp_path, monkeypatch):
+    """A task sorts the events of one partition, so more logs need more of them."""
+    logs = tmp_path / "logs"
+    spark.createDataFrame([(str(i),) for i in range(100)], "eventID string").write.parquet(str(logs))
+    monkeypatch.setattr(ss, "STATE_PARTITION_BYTES", 100)
+    ss.start_search_dedup(spark, str(logs), str(tmp_path / "changes"),
+                          str(tmp_path / "checkpoint")).awaitTermination()
+    state = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(state) > spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(str(tmp_path / "changes")).count() == 100

@@ -23,20 +23,29 @@ from viewscope.functions import keyword_key
 from viewscope.operators.dedup import keep_first
 from viewscope.plans.cleaning import SEARCH_RANKING, clean_search_logs
 from viewscope.sources.schemas import LOG_SEARCH
-from viewscope.streaming.sources import file_stream
+from viewscope.streaming.sources import bytes_present, file_stream
 
 SEARCH_STREAM_SCHEMA = T.StructType(LOG_SEARCH.fields + [
     T.StructField("source_file", T.StringType())])
 
 
-def _start(writer, spark: SparkSession, state_partitions: int | None):
+#: Bytes of log files for each state partition; a task sorts the events of one.
+STATE_PARTITION_BYTES = 16 << 20
+
+
+def state_partitions_for(spark: SparkSession, src: str) -> int:
+    """One state partition for each core, or more if many logs wait at the first start."""
+    waiting = -(-bytes_present(spark, src) // STATE_PARTITION_BYTES)
+    return max(spark.sparkContext.defaultParallelism, waiting)
+
+
+def _start(writer, spark: SparkSession, state_partitions: int):
     """Start a stateful query on RocksDB with a chosen number of state partitions.
 
-    Both are fixed in the checkpoint on the first start; the number defaults
-    to the cluster's cores rather than the session's shuffle setting.
+    Both are fixed in the checkpoint on the first start.
     """
     settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(state_partitions),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
@@ -59,7 +68,11 @@ def _batch_writer(path: str):
 def start_search_dedup(spark: SparkSession, src: str, changes: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        state_partitions: int | None = None):
-    """Start the dedup stream; winners that change are appended to ``changes``."""
+    """Start the dedup stream; winners that change are appended to ``changes``.
+
+    ``state_partitions`` is fixed on the first start; by default it follows the
+    cores and the size of the logs present then.
+    """
     stream = file_stream(spark, src, "parquet", SEARCH_STREAM_SCHEMA,
                          max_files_per_trigger=max_files_per_trigger)
     packed = F.struct(*[F.col(c) for c in SEARCH_RANKING])
@@ -68,7 +81,7 @@ def start_search_dedup(spark: SparkSession, src: str, changes: str, checkpoint:
     writer = (winners.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start(writer, spark, state_partitions)
+    return _start(writer, spark, state_partitions or state_partitions_for(spark, src))
 
 
 def current_search_events(spark: SparkSession, changes: str,

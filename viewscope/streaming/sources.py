@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as that system takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _located(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def bytes_present(spark: SparkSession, path: str) -> int:
+    """The size of the files that are at or below ``path`` now."""
+    fs, jpath = _located(spark, path)
+    return fs.getContentSummary(jpath).getLength() if fs.exists(jpath) else 0
+
+
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
                 pattern: str | None = None, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
