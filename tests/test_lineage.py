@@ -27,6 +27,19 @@ def test_losses_of_hand_worked_tables(spark, tmp_path):
         ("monthly_views", "kept"): 5, ("keyword_mapping", "kept"): 2, ("keyword_mapping", "superseded"): 1}
 
 
+@pytest.mark.parametrize("large", [0, 1, 10])
+def test_large_groups_have_the_outcomes_of_small_ones(spark, tmp_path, monkeypatch, large):
+    monkeypatch.setattr(losses, "LARGE_GROUP", large)
+    rows = [(g, i % 4) for g, n in (("a", 1), ("b", 5), (None, 20)) for i in range(n)] + [("c", None)]
+    spark.createDataFrame(rows, "k string, v int").write.parquet(str(tmp_path / "t"))
+    rule = losses.CleaningRule(has_key=~F.col("v").eqNullSafe(0), group=F.col("k"),
+                               ranking=[F.desc_nulls_last("v")], valid=F.col("v").isNotNull())
+    got = losses.row_outcomes(spark.read.parquet(str(tmp_path / "t")), rule).groupBy("k", "outcome").count()
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", "no_key", 1), ("b", "no_key", 2), ("b", "kept", 1), ("b", "superseded", 2),
+        (None, "no_key", 5), (None, "kept", 1), (None, "superseded", 14), ("c", "invalid", 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_raw_row_has_one_outcome(spark, data_dir, tmp_path, folder):
     root = str(data_dir / folder)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewscope.functions import clean_text, keyword_key, lenient_timestamp, path_log_date
@@ -21,6 +21,8 @@ from viewscope.session import store
 
 NO_KEY, SUPERSEDED, INVALID, KEPT = "no_key", "superseded", "invalid", "kept"
 PLACE = ["_file", "_position"]
+#: Rows from which on a group is too large to be ranked in one task.
+LARGE_GROUP = 10_000
 
 
 @dataclass
@@ -63,8 +65,9 @@ def cleaning_rules() -> dict[str, CleaningRule]:
 def row_outcomes(raw: DataFrame, rule: CleaningRule) -> DataFrame:
     """The rows of a Parquet table with their ``outcome``; ``raw`` is read from files.
 
-    Only the rows that stand for a group are joined back, by their place, so a
-    group of any size spreads over all tasks.
+    Rows are ranked within their group in one shuffle.  Large groups, found by a
+    count of hashes, would burden one task: of them only the rows that stand for
+    a group are joined back, by their place, so they spread over all tasks.
     """
     placed = raw.select("*", F.col("_metadata.file_path").alias(PLACE[0]),
                         F.col("_metadata.row_index").alias(PLACE[1]))
@@ -72,12 +75,24 @@ def row_outcomes(raw: DataFrame, rule: CleaningRule) -> DataFrame:
     if rule.group is None:
         outcome = F.when(rule.has_key, verdict).otherwise(NO_KEY)
         return placed.withColumn("outcome", outcome).drop(*PLACE)
-    standing = keep_first(placed.filter(rule.has_key).withColumn("_group", rule.group), ["_group"],
-                          [*rule.ranking, *[F.asc(c) for c in PLACE]])
-    settled = standing.select(*PLACE, verdict.alias("_verdict"))
-    outcome = F.coalesce("_verdict", F.when(rule.has_key, SUPERSEDED).otherwise(NO_KEY))
-    return (placed.join(settled, PLACE, "left").withColumn("outcome", outcome)
-            .drop("_verdict", *PLACE))
+    order = [*rule.ranking, *[F.asc(c) for c in PLACE]]
+    keyed = placed.filter(rule.has_key).withColumn("_group", rule.group).withColumn(
+        "_hash", F.xxhash64("_group"))
+    large = F.broadcast(store(keyed.groupBy("_hash").count().filter(F.col("count") > LARGE_GROUP)
+                              .select("_hash"), "large-groups"))
+
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    ranked = (keyed.join(large, "_hash", "left_anti").withColumn("_rank", rank)
+              .withColumn("outcome", F.when(F.col("_rank") == 1, verdict).otherwise(SUPERSEDED)))
+
+    crowded = keyed.join(large, "_hash", "left_semi")
+    settled = keep_first(crowded, ["_group"], order).select(*PLACE, verdict.alias("_verdict"))
+    joined = crowded.join(settled, PLACE, "left").withColumn(
+        "outcome", F.coalesce("_verdict", F.lit(SUPERSEDED)))
+
+    keyless = placed.filter(~rule.has_key).withColumn("outcome", F.lit(NO_KEY))
+    columns = [*[F.col(f"`{c}`") for c in raw.columns], F.col("outcome")]
+    return ranked.select(*columns).unionByName(joined.select(*columns)).unionByName(keyless.select(*columns))
 
 
 def account_for_rows(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
