@@ -1,9 +1,11 @@
 """Phrases against a count of all runs of words in plain Python."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from viewscope.llm import fingerprints, phrases
@@ -70,3 +72,17 @@ def test_a_fingerprint_tells_ranges_apart():
     hashes = fingerprints.Polynomial(fingerprints.BASES[0]).hashes(values, starts, ends)
     texts = [values[a:b].tobytes() for a, b in zip(starts, ends)]
     assert len(set(zip(texts, hashes))) == len(set(texts)) == len(set(hashes))
+
+
+def test_counting_runs_takes_little_memory():
+    """What a task holds beside its texts does not grow with their number."""
+    text = " ".join(f"w{i * 7919 % 9973}" for i in range(2000)).encode()
+    batch = pd.DataFrame({"text": [text] * 400, "text_key": range(400), "lang_key": 0})
+    tracemalloc.start()
+    try:
+        counted = sum(int(part["occurrences"].sum()) for part in phrases.runs_of_batches(iter([batch]), range(1, 3)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 400 * (2000 + 1999)
+    assert most < 60 << 20

@@ -32,11 +32,11 @@ class Polynomial:
         return found ^ (found >> np.uint64(29))
 
 
-def stretches(texts: list[bytes]) -> Iterator[slice]:
-    """Cut a list of texts into stretches of about ``TOGETHER`` bytes."""
+def stretches(texts: list[bytes], together: int = TOGETHER) -> Iterator[slice]:
+    """Cut a list of texts into stretches of about ``together`` bytes."""
     first = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > TOGETHER:
+        if size and size + len(text) > together:
             yield slice(first, i)
             first, size = i, 0
         size += len(text) + 1

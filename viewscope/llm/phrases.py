@@ -39,8 +39,10 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS,
 WORD = r"[^ \t.,;:!?\n\x0B\f\r]++"
 #: Bits (as a power of two) of the map of frequent pairs.
 MAP_BITS = 27
-#: Runs merged in a task before they are shuffled.
-MERGED = 1 << 20
+#: Runs merged in a task before they are shuffled, and bytes of text whose runs
+#: are listed at once.  Both only bound a task's memory: Spark adds the counts up.
+MERGED = 1 << 18
+LISTED = 1 << 18
 COUNTED = "fingerprint long, other long, occurrences long, text_key long"
 
 
@@ -80,6 +82,35 @@ def merged(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
                          "text_key": np.maximum.reduceat(key, new) if len(key) else key})
 
 
+def runs_of_batches(batches: Iterator[pd.DataFrame], sizes: range, pairs: np.ndarray | None = None
+                    ) -> Iterator[pd.DataFrame]:
+    """The runs of some texts, merged within bounded parts of them."""
+    polynomials = [Polynomial(b) for b in BASES]
+    parts, held = [], 0
+    for batch in batches:
+        texts, keys, langs = batch["text"].to_numpy(), batch["text_key"].to_numpy(), batch["lang_key"].to_numpy()
+        for part in stretches(texts, LISTED):
+            runs = Runs([t.translate(PLAIN) for t in texts[part]], langs[part], polynomials)
+            if pairs is not None:
+                first, pair, _ = runs.of(2)
+                slot = pair >> np.uint64(64 - MAP_BITS)
+                known = np.zeros(len(runs.starts) + 1, np.int64)
+                known[first + 1] = pairs[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+                known = np.cumsum(known)
+            for size in sizes:
+                first, one, other = runs.of(size)
+                if pairs is not None:
+                    kept = known[first + size - 1] - known[first] == size - 1
+                    first, one, other = first[kept], one[kept], other[kept]
+                parts.append((one, other, keys[part][runs.text[first]]))
+                held += len(first)
+            if held >= MERGED:
+                yield merged(parts)
+                parts, held = [], 0
+    if parts:
+        yield merged(parts)
+
+
 def count_runs(texts: DataFrame, sizes: range, pairs: np.ndarray | None = None) -> DataFrame:
     """Occurrences of every run of ``sizes`` words per language, by fingerprint.
 
@@ -87,34 +118,8 @@ def count_runs(texts: DataFrame, sizes: range, pairs: np.ndarray | None = None)
     a text with the run points to it.  With ``pairs`` only runs whose neighbours
     are all in that bit map are counted.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        polynomials = [Polynomial(b) for b in BASES]
-        parts, held = [], 0
-        for batch in batches:
-            plain = [t.translate(PLAIN) for t in batch["text"]]
-            keys, langs = batch["text_key"].to_numpy(), batch["lang_key"].to_numpy()
-            for part in stretches(plain):
-                runs = Runs(plain[part], langs[part], polynomials)
-                if pairs is not None:
-                    first, pair, _ = runs.of(2)
-                    slot = pair >> np.uint64(64 - MAP_BITS)
-                    known = np.zeros(len(runs.starts) + 1, np.int64)
-                    known[first + 1] = pairs[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
-                    known = np.cumsum(known)
-                for size in sizes:
-                    first, one, other = runs.of(size)
-                    if pairs is not None:
-                        kept = known[first + size - 1] - known[first] == size - 1
-                        first, one, other = first[kept], one[kept], other[kept]
-                    parts.append((one, other, keys[part][runs.text[first]]))
-                    held += len(first)
-                if held >= MERGED:
-                    yield merged(parts)
-                    parts, held = [], 0
-        if parts:
-            yield merged(parts)
-
-    return (texts.mapInPandas(count, COUNTED).groupBy("fingerprint", "other")
+    return (texts.mapInPandas(lambda batches: runs_of_batches(batches, sizes, pairs), COUNTED)
+            .groupBy("fingerprint", "other")
             .agg(F.sum("occurrences").alias("occurrences"), F.max("text_key").alias("text_key")))
 
 
