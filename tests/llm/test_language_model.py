@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from viewscope.llm import language_model
@@ -94,3 +95,12 @@ def test_without_training_texts_every_bit_is_even(spark, scored):
     got = language_model.score_texts(alone).first()
     assert got["bits_per_byte"] == pytest.approx(8) and got["n_known"] == got["train_tokens"] == 0
     assert language_model.score_texts(scored[1].limit(0)).count() == 0
+
+
+def test_stored_texts_are_packed_tightly(docs, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewscope.session.checkpoint_dir", lambda spark: str(tmp_path))
+    language_model.score_texts(docs, depth=1)
+    files = [f for f in tmp_path.glob("*/part-*.parquet")]
+    assert {f.parent.name.rsplit("-", 1)[0] for f in files} >= {"model-texts", "bundle-counts", "corpus-counts"}
+    assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files
+            if pq.read_metadata(f).num_row_groups} == {"ZSTD"}

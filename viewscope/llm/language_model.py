@@ -40,6 +40,8 @@ EDGE = 0xFF
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Bytes of text in a bundle, about.
 BUNDLE = 1 << 25
+#: Texts, counts and contexts stay on disk to the end, so they are packed tightly.
+CODEC = "zstd"
 
 
 def added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +153,7 @@ def weighted_levels(sequences: DataFrame, depth: int) -> list[DataFrame]:
             nodes = (nodes.withColumn("coded", mixed)
                      .withColumn("trust", F.exp(F.col("alone") - F.col("coded")) / 2))
         nodes = store(nodes.select("key", "zeros", "ones", "coded", "trust",
-                                   ((ones + 0.5) / (zeros + ones + 1)).alias("one")), f"contexts-{length}")
+                                   ((ones + 0.5) / (zeros + ones + 1)).alias("one")), f"contexts-{length}", CODEC)
         levels.append(nodes)
         nodes = nodes.groupBy(F.col("key").bitwiseAND((1 << 8 * length) - 1).alias("key")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("longer"))
@@ -244,10 +246,10 @@ def score_texts(docs: DataFrame, depth: int = 4, folds: int = 7, fold: int = 2,
     whole = F.encode(F.coalesce(text_column, F.lit("")), "UTF-8")
     learnt = ~held_out(F.col(id_column), folds, fold)
     texts = store(bundled(docs.select(F.col(id_column).alias("doc_id"), (~learnt).alias("held_out"), whole.alias("text"),
-                                      F.monotonically_increasing_id().alias("row"))), "model-texts")
+                                      F.monotonically_increasing_id().alias("row"))), "model-texts", CODEC)
     ends = docs.filter(learnt).count()
-    counts = store(count_by_bundle(texts, depth), "bundle-counts")
-    totals = store(counts.groupBy("key").agg(F.sum("seen").alias("seen")), "corpus-counts")
+    counts = store(count_by_bundle(texts, depth), "bundle-counts", CODEC)
+    totals = store(counts.groupBy("key").agg(F.sum("seen").alias("seen")), "corpus-counts", CODEC)
     words = totals.filter("key < 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     scores = sequence_scores(totals.filter("key >= 0"), depth)
