@@ -93,3 +93,18 @@ def test_state_partitions_follow_the_waiting_logs(spark, tmp_path, monkeypatch):
     state = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
     assert len(state) > spark.sparkContext.defaultParallelism
     assert spark.read.parquet(str(tmp_path / "changes")).count() == 100
+
+
+def test_reading_partitions_follow_the_change_log(spark, data_dir, tmp_path, monkeypatch):
+    """Reading a long change log takes more tasks, not larger ones, and gives the same events."""
+    changes = str(tmp_path / "changes")
+    ss.start_search_dedup(spark, str(data_dir / "odd" / "log_search.parquet"), changes,
+                          str(tmp_path / "checkpoint")).awaitTermination()
+    monkeypatch.setattr(ss, "STATE_PARTITION_BYTES", 1000)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = ss.current_search_events(spark, changes)
+        assert got.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert_same_rows(got, str(data_dir / "odd"), core_sql.CLEAN_SEARCH_LOGS_SQL)

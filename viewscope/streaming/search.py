@@ -29,7 +29,8 @@ SEARCH_STREAM_SCHEMA = T.StructType(LOG_SEARCH.fields + [
     T.StructField("source_file", T.StringType())])
 
 
-#: Bytes of log files for each state partition; a task sorts the events of one.
+#: Bytes of files for each partition of the state or of the change log; a task
+#: sorts the events of one.
 STATE_PARTITION_BYTES = 16 << 20
 
 
@@ -86,8 +87,15 @@ def start_search_dedup(spark: SparkSession, src: str, changes: str, checkpoint:
 
 def current_search_events(spark: SparkSession, changes: str,
                           columns: Sequence[str] | None = None) -> DataFrame:
-    """The cleaned current events (all or some columns): latest change per event id, then cleaned."""
+    """The cleaned current events (all or some columns): latest change per event id, then cleaned.
+
+    A long change log is dealt to more partitions than the session's own number.
+    An event id has one change per batch at most, so none fills a partition.
+    """
     log = spark.read.parquet(changes)
+    needed = -(-bytes_present(spark, changes) // STATE_PARTITION_BYTES)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(needed, "eventID")
     latest = keep_first(log, ["eventID"], [F.col("batch_id").desc()]).drop("batch_id")
     return clean_search_logs(latest, columns)
 
