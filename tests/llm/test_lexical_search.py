@@ -2,9 +2,11 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from viewscope.llm import lexical_search
@@ -56,3 +58,23 @@ def test_empty_tables_give_no_rows(spark):
     items = docs.withColumnRenamed("doc_id", "item_id")
     assert lexical_search.rank_documents(docs.limit(0), items).count() == 0
     assert lexical_search.rank_documents(docs, items.limit(0)).count() == 0
+
+
+class OneTask:
+    """In place of documents: gives the step that a task runs."""
+    dtypes = [("doc_id", "bigint")]
+
+    def mapInArrow(self, step, schema):
+        return step
+
+
+def test_reading_texts_takes_bounded_memory():
+    texts = [f"{i} river stones ".encode() * 200 for i in range(1200)]
+    batch = pa.RecordBatch.from_pydict({"row": range(1200), "doc_id": range(1200), "text": texts})
+    read = lexical_search.invert(OneTask(), ["river", "stones"])
+    tracemalloc.start()
+    found = list(read(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0]["times"][1].as_py() == [200] * 1200
+    assert most < 30 * sum(map(len, texts))

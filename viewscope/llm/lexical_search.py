@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewscope.llm import fingerprints
-from viewscope.llm.fingerprints import BASES, Polynomial
+from viewscope.llm.fingerprints import BASES, Polynomial, stretches
 from viewscope.session import ship_by_value, store
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -63,6 +63,18 @@ def term_hashes(plain: bytes, polynomials: list[Polynomial]) -> tuple[np.ndarray
     return edges[::2], [p.hashes(values, edges[::2], edges[1::2]) for p in polynomials]
 
 
+def texts_terms(texts: list[bytes], polynomials: list[Polynomial]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The terms of texts, a stretch at a time: the place of each one's text, and their fingerprints.
+
+    Fingerprints take many times the memory of the text that they are made from.
+    """
+    for near in stretches(texts):
+        own = texts[near]
+        starts = np.cumsum([0] + [len(t) + 1 for t in own])[:-1]
+        places, hashes = term_hashes(b" ".join(own).translate(PLAIN), polynomials)
+        yield near.start + np.searchsorted(starts, places, side="right") - 1, hashes
+
+
 def slices(texts: list[bytes]) -> Iterator[slice]:
     """Cut a list of texts into slices of bounded size."""
     first = size = 0
@@ -92,18 +104,19 @@ def invert(docs: DataFrame, terms: list[str]) -> DataFrame:
         for batch in batches:
             number = pc.min(batch["row"]).as_py()
             batch = batch.take(pc.sort_indices(batch["doc_id"]))
-            texts = [t.translate(PLAIN) for t in batch["text"].to_pylist()]
+            texts = batch["text"].to_pylist()
             for part in slices(texts):
-                own = texts[part]
-                n, starts = len(own), np.cumsum([0] + [len(t) + 1 for t in own])[:-1]
-                places, (one, other) = term_hashes(b" ".join(own), polynomials)
-                doc = np.searchsorted(starts, places, side="right") - 1
-                at = np.minimum(np.searchsorted(known, one), len(known) - 1)
-                hit = (known[at] == one) & (check[at] == other)
-                pairs, times = np.unique(order[at[hit]] * n + doc[hit], return_counts=True)
+                n, found = part.stop - part.start, []
+                lengths = np.zeros(n, np.int64)
+                for doc, (one, other) in texts_terms(texts[part], polynomials):
+                    at = np.minimum(np.searchsorted(known, one), len(known) - 1)
+                    hit = (known[at] == one) & (check[at] == other)
+                    found.append(order[at[hit]] * n + doc[hit])
+                    lengths += np.bincount(doc, minlength=n)
+                pairs, times = np.unique(np.concatenate(found), return_counts=True)
                 term, first = np.unique(pairs // n, return_index=True)
                 ends = np.concatenate([[0, n], n + np.append(first, len(pairs))[1:]]).astype(np.int32)
-                lists = [np.concatenate([np.arange(n), pairs % n]), np.concatenate([np.bincount(doc, minlength=n), times])]
+                lists = [np.concatenate([np.arange(n), pairs % n]), np.concatenate([lengths, times])]
                 ids = batch["doc_id"].slice(part.start, n)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(term) + 1, number + part.start)),
