@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from viewscope.llm import credentials, decontamination, personal_data, quality, toxicity
@@ -118,6 +119,16 @@ def test_copies_in_other_letter_case_are_recognised(spark):
     assert got == {1: (1.0, False), 2: (1.0, False), 3: (1.0, False), 4: (1.0, True)}
 
 
+def test_a_word_is_hashed_once_unless_it_is_a_name(monkeypatch):
+    hashed, digest = [], xxhash.xxh64_intdigest
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", lambda data: hashed.append(data) or digest(data))
+    known = decontamination.WordHashes()
+    hashed.clear()
+    found = decontamination.window_hashes("the river and the Stone run by the stone".split(), known, 2)
+    assert len(hashed) == 7
+    assert found[0, 3] != found[1, 3] and found[1, 3] == found[1, 7]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     random = np.random.default_rng(2)

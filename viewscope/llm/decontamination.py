@@ -58,29 +58,29 @@ def spelled_word(word: str) -> str:
 
 
 class WordHashes(dict):
-    """The column of each word in ``hashes``: of its template, and with names spelled out."""
+    """The hash of each word with names spelled out, doubled; one more if the word is a name."""
 
     def __init__(self) -> None:
+        from xxhash import xxh64_intdigest
         super().__init__()
-        self.hashes = np.zeros((2, 1 << 12), np.uint64)
+        self.digest = xxh64_intdigest
+        self.name = np.uint64(self.digest(NAME) >> 1)
 
     def __missing__(self, word: str) -> int:
-        from xxhash import xxh64_intdigest
-        column = len(self)
-        if column == self.hashes.shape[1]:
-            self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)], axis=1)
-        for form, read in enumerate((template_word, spelled_word)):
-            self.hashes[form, column] = xxh64_intdigest(read(word).encode("utf-8", "replace"))
-        self[word] = column
-        return column
+        template = template_word(word)
+        named = template == NAME
+        read = word.casefold() if named else template
+        value = self[word] = self.digest(read.encode("utf-8", "replace")) >> 1 << 1 | named
+        return value
 
 
 def window_hashes(words: list[str], known: WordHashes, size: int) -> np.ndarray:
     """Two hashes per window of ``size`` words: of its template, and with names spelled out."""
     if len(known) > REMEMBERED:
         known.clear()
-    columns = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
-    hashes = known.hashes[:, columns]
+    read = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+    spelled = read >> np.uint64(1)
+    hashes = np.stack([np.where(read & np.uint64(1), known.name, spelled), spelled])
     total = np.zeros((2, max(0, len(words) - size + 1)), dtype=np.uint64)
     for i in range(size):
         total = total * np.uint64(FACTOR) + hashes[:, i:total.shape[1] + i]
@@ -96,9 +96,10 @@ def windows(text: str | None, known: WordHashes, size: int,
     words = WORD.findall(text) if text else []
     hashes = window_hashes(words, known, size)
     chosen = np.ones(hashes.shape, bool)
+    chosen[1] = hashes[0] != hashes[1]
     if wanted is not None:
-        chosen = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-    chosen[1] &= hashes[0] != hashes[1]
+        own = hashes[chosen]
+        chosen[chosen] = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
     for form, i in zip(*np.nonzero(chosen)):
         own = words[i:i + size]
         read = spelled_word if form else template_word
