@@ -1,6 +1,7 @@
 """The hand-worked case: each rule of the marts shows up once."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,8 @@ def test_refresh_marts_matches_direct_build(spark, golden_root, tmp_path):
     assert len(failing) == 4
     stored = spark.read.parquet(f"{result.folder}/quality/failures/customer_360.not_null.user_id")
     assert stored.count() == 1
+    files = [f.name for layer in ("bronze", "silver") for f in Path(result.folder).glob(f"{layer}/*/part-*.parquet")]
+    assert files and all(".zstd." in name for name in files)
     # A rerun replaces every output instead of adding to it.
     again = refresh_marts(spark, golden_root, str(tmp_path / "out"))
     assert _rows(again.customer_360) == _expected(golden.CUSTOMER_360)
